@@ -84,3 +84,59 @@ def catalog_publish(spark: SparkSession, root: str, publish_time: dt.datetime |
     if fmt != "parquet":
         return messages.withColumn("topic", F.lit(CATALOG_TOPIC)).select("topic", "key", "value")
     return spark.read.parquet(target).select("topic", "key", "value")
+
+
+# Reference SQL (DuckDB) over the same tables.  It follows the text rules
+# directly: join each file's lines with "\n", split the text on "\n\n", drop an
+# empty final piece, and read the fields from each piece's lines.
+_CATALOG_RECORDS_CTE = r"""
+WITH files AS (
+    SELECT file_name, max(file_time) AS file_time,
+           string_agg(line, chr(10) ORDER BY line_no) AS txt
+    FROM catalog_lines GROUP BY file_name),
+pieces AS (
+    SELECT file_name, file_time, string_split(txt, chr(10) || chr(10)) AS parts FROM files),
+records AS (
+    SELECT file_name, file_time, unnest(parts) AS rec,
+           generate_subscripts(parts, 1) AS record_no, len(parts) AS n
+    FROM pieces),
+typed AS (
+    SELECT file_name, file_time, record_no, ls[1] AS first_line,
+           TRY_CAST(nullif(regexp_extract(ls[1], 'ITEM (\d+)', 1), '') AS INTEGER) AS movie_id,
+           substr(list_filter(ls, lambda l: starts_with(l, 'Title='))[1], 7) AS title,
+           substr(list_filter(ls, lambda l: starts_with(l, 'ListPrice='))[1], 11) AS price_text
+    FROM (SELECT *, string_split(rec, chr(10)) AS ls FROM records
+          WHERE NOT (record_no = n AND rec = ''))),
+parsed AS (
+    SELECT *, TRY_CAST(nullif(regexp_extract(price_text, '\$(\d+\.\d+)', 1), '') AS FLOAT) AS parsed_price
+    FROM typed)
+"""
+
+STAGED_CATALOG_SQL = _CATALOG_RECORDS_CTE + """
+SELECT movie_id, title AS "Title", parsed_price FROM parsed
+WHERE movie_id IS NOT NULL AND title IS NOT NULL AND parsed_price IS NOT NULL
+"""
+
+LATEST_CATALOG_SQL = _CATALOG_RECORDS_CTE + """
+SELECT movie_id, title, parsed_price, file_name FROM parsed
+WHERE movie_id IS NOT NULL AND title IS NOT NULL AND parsed_price IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY movie_id
+                           ORDER BY file_time DESC, file_name DESC, record_no) = 1
+"""
+
+CATALOG_REJECTS_SQL = _CATALOG_RECORDS_CTE + """
+SELECT file_name, record_no::INTEGER AS record_no, first_line,
+       CASE WHEN movie_id IS NULL THEN 'no_id'
+            WHEN title IS NULL THEN 'no_title'
+            WHEN price_text IS NULL THEN 'no_price'
+            ELSE 'bad_price' END AS reason
+FROM parsed
+WHERE movie_id IS NULL OR title IS NULL OR parsed_price IS NULL
+"""
+
+ITEM_IDS_SQL = r"""
+SELECT toks[2] AS item_id
+FROM (SELECT regexp_split_to_array(trim(line, ' ' || chr(9) || chr(13)), '[ \t\r]+') AS toks
+      FROM catalog_lines WHERE starts_with(line, 'ITEM'))
+WHERE len(toks) >= 2
+"""

@@ -137,3 +137,36 @@ def decoded_all_topics(spark: SparkSession, root: str) -> DataFrame:
 def late_event_report(spark: SparkSession, root: str) -> DataFrame:
     """Records behind a 10-minute watermark of earlier arrivals, per topic, and by how much."""
     return late_events(decoded_all_topics(spark, root))
+
+
+# Reference SQL (DuckDB) over the same tables, for the jobs that need no body decoding.
+_DISTINCT_RECORDS = 'SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages'
+
+FRAME_PARTS_SQL = f"""
+SELECT topic, "partition", "offset",
+       CASE WHEN octet_length(value) >= 1 THEN ('0x' || substr(hex(value), 1, 2))::INTEGER END AS magic,
+       CASE WHEN octet_length(value) >= 5 THEN ('0x' || substr(hex(value), 3, 8))::BIGINT END AS schema_id,
+       CASE WHEN value IS NOT NULL THEN unhex(substr(hex(value), 11)) END AS body
+FROM ({_DISTINCT_RECORDS})
+"""
+
+SCHEMA_USAGE_SQL = f"""
+WITH r AS (
+    SELECT topic,
+           CASE WHEN octet_length(value) >= 5 THEN ('0x' || substr(hex(value), 3, 8))::BIGINT END AS schema_id
+    FROM ({_DISTINCT_RECORDS}))
+SELECT topic, schema_id, count(*) AS records,
+       EXISTS (SELECT 1 FROM schema_registry s
+               WHERE s.subject = r.topic || '-value' AND s.schema_id = r.schema_id) AS registered
+FROM r GROUP BY topic, schema_id
+"""
+
+DISTINCT_PAYLOADS_SQL = f"""
+SELECT topic, key, value, first_partition, first_offset, copies FROM (
+    SELECT topic, key, value, "partition" AS first_partition, "offset" AS first_offset,
+           count(*) OVER (PARTITION BY topic, key, value) AS copies,
+           row_number() OVER (PARTITION BY topic, key, value
+                              ORDER BY timestamp, "partition", "offset") AS rn
+    FROM ({_DISTINCT_RECORDS}) WHERE value IS NOT NULL)
+WHERE rn = 1
+"""

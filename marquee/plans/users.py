@@ -115,3 +115,45 @@ def sample_carts(spark: SparkSession, root: str, k: int = DEFAULT_K, seed: int =
     """k stored cart ids drawn uniformly."""
     carts = read_table(spark, root, "stored_carts").select("cart_id")
     return sample_rows(carts, ["cart_id"], k, seed)
+
+
+# Reference SQL (DuckDB) over the same tables.
+_MASK_SQL = """CASE WHEN {e} IS NULL THEN NULL
+     WHEN length({e}) - length(replace({e}, '@', '')) = 1 AND NOT starts_with({e}, '@')
+     THEN substring({e}, 1, 1) || '***@' || split_part({e}, '@', 2)
+     ELSE 'invalid_email' END"""
+
+_ISO_SQL = """CASE WHEN strftime({t} AT TIME ZONE 'UTC', '%f') = '000000'
+     THEN strftime({t} AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')
+     ELSE strftime({t} AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f') END"""
+
+MASKED_EMAILS_SQL = f"SELECT signup_id, {_MASK_SQL.format(e='email')} AS masked_email FROM signups"
+
+REGISTRATION_EVENTS_SQL = f"""
+SELECT signup_id, user_id, 'consumer_registration' AS event_name,
+       {_ISO_SQL.format(t='submitted_at')} AS timestamp, age,
+       {_MASK_SQL.format(e='email')} AS masked_email, preferred_language
+FROM signups
+"""
+
+SIGNUP_VIOLATIONS_SQL = f"""
+SELECT signup_id, user_id, reason FROM (
+    SELECT signup_id, user_id,
+           CASE WHEN user_id IS NULL OR email IS NULL OR age IS NULL OR preferred_language IS NULL
+                THEN 'null_field'
+                WHEN {_MASK_SQL.format(e='email')} = 'invalid_email' THEN 'invalid_email'
+                WHEN age < 18 OR age > 70 THEN 'age_out_of_range'
+                WHEN preferred_language NOT IN ('English', 'Spanish', 'French', 'German', 'Chinese')
+                THEN 'unknown_language' END AS reason
+    FROM signups)
+WHERE reason IS NOT NULL
+"""
+
+NEW_USERS_SQL = f"""
+SELECT user_id, age, {_MASK_SQL.format(e='email')} AS masked_email, preferred_language,
+       {_ISO_SQL.format(t='submitted_at')} AS timestamp
+FROM signups s
+WHERE user_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM stored_users u WHERE u.user_id = s.user_id)
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY submitted_at, signup_id) = 1
+"""
