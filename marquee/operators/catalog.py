@@ -170,20 +170,40 @@ def list_item_ids(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
             .select(*keep, F.col("_t")[1].alias("item_id")))
 
 
-def catalog_events(staged: DataFrame, publish_time: Column) -> DataFrame:
+def catalog_events(staged: DataFrame, publish_time: Column, keep: tuple = ()) -> DataFrame:
     """Catalog event rows for staged movie rows, published at ``publish_time``.
 
     A field missing from the input is filled with its type's empty value;
-    a null that is present stays null.
+    a null that is present stays null.  ``keep`` names input columns to carry
+    in front of the event columns.
     """
     cols = set(staged.columns)
     movie_id = F.col("movie_id") if "movie_id" in cols else F.lit(0)
     title = F.col("Title") if "Title" in cols else F.lit("")
     price = F.col("parsed_price") if "parsed_price" in cols else F.lit(0.0)
     return staged.select(
+        *keep,
         F.lit("movies_catalog_enriched").alias("event_name"),
         movie_id.cast("int").alias("movie_id"),
         title.cast("string").alias("title"),
         price.cast("float").alias("parsed_price"),
         F.date_format(publish_time, "yyyy-MM-dd HH:mm:ss").alias("event_time"),
     )
+
+
+def parse_record_text(records: DataFrame, text: str = "value") -> DataFrame:
+    """Typed fields of catalog records given as text (one row per record).
+
+    This is the form a text read with ``lineSep="\\n\\n"`` yields: each
+    record's lines are split on ``\\n`` and the same field rules apply as for
+    records assembled from line rows.
+    """
+    lines = F.split(F.col(text), "\n")
+    title_line = F.get(F.filter(lines, lambda l: l.startswith(TITLE_KEY)), 0)
+    price_line = F.get(F.filter(lines, lambda l: l.startswith(PRICE_KEY)), 0)
+    assembled = records.withColumns({
+        "first_line": F.get(lines, 0),
+        "title_text": F.substring(title_line, len(TITLE_KEY) + 1, INT_MAX),
+        "price_text": F.substring(price_line, len(PRICE_KEY) + 1, INT_MAX),
+    })
+    return typed_records(assembled)

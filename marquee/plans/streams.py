@@ -19,6 +19,7 @@ from marquee.sources.registry import load_subjects
 from marquee.sources.tables import read_table, schema_registry, topic_messages
 from marquee.sources.topics import topic_stream
 from marquee.streaming import ingest, metrics
+from marquee.streaming import sessions as session_state
 from marquee.streaming.sinks import idempotent_writer, latest_per_key, read_batches
 
 TOPIC_FILE = "topic_messages.parquet"
@@ -115,3 +116,37 @@ def topics_to_tables(spark: SparkSession, root: str, run_dir: str | None = None)
     queries = ingest.start_routes(spark, table_source(spark, root), subjects, run, AVAILABLE_NOW)
     ingest.await_all(queries)
     return ingest.route_report(spark, run)
+
+
+def session_events_stream(spark: SparkSession, root: str, watermark: str = metrics.WATERMARK,
+                          source=None) -> DataFrame:
+    """Sign-in and sign-out events of the two topics as one watermarked stream of (user, time, kind)."""
+    topics = [L.SIGN_IN_TOPIC, L.SIGN_OUT_TOPIC]
+    subjects = load_subjects(schema_registry(spark, root), topics)
+    stream = (source or table_source(spark, root))(topics)
+    decoded = L.decode_records(stream.select("topic", "partition", "offset", "value"), subjects,
+                               ["topic", "partition", "offset"])
+    rows = (decoded.withColumn("event_ts", L.event_time(L.SIGN_IN_TOPIC))
+            .where(F.col("event_ts").isNotNull() & F.col("user_id").isNotNull())
+            .withWatermark("event_ts", watermark)
+            .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+    kind = F.when(F.col("topic") == L.SIGN_IN_TOPIC, F.lit(0)).otherwise(F.lit(1))
+    return rows.select("user_id", "event_ts", kind.alias("kind"))
+
+
+def session_metrics_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions kept current from the sign-in and sign-out streams, via a session change table."""
+    use_utc(spark)
+    run = new_run_dir(spark, "streams/sessions")
+    changes = session_state.session_changes(session_events_stream(spark, root))
+    table = f"{run}/session_changes"
+    q = (changes.writeStream.outputMode("append")
+         .foreachBatch(idempotent_writer(table))
+         .option("checkpointLocation", f"{run}/checkpoint").queryName("sessions")
+         .trigger(**AVAILABLE_NOW).start())
+    q.awaitTermination()
+    out = read_batches(spark, table)
+    if out is None:
+        return _empty_like(spark, {"user_id": "bigint", "session_start": "timestamp",
+                                   "session_end": "timestamp"})
+    return session_state.current_sessions(out)

@@ -35,12 +35,15 @@ def append_table(rows: DataFrame, target: str, fmt: str = "parquet", options: di
 
 
 def write_topic(messages: DataFrame, topic: str, target: str | None = None,
-                fmt: str = "parquet", options: dict | None = None) -> None:
+                fmt: str = "parquet", options: dict | None = None,
+                batch_id: int | None = None) -> None:
     """Send keyed messages (key, value and optional headers) to a topic.
 
     With ``fmt="kafka"`` this is Spark's Kafka sink, which fails the job when
-    a message is not acknowledged.  With Parquet the topic is a folder of
-    records appended atomically per job.
+    a message is not acknowledged (delivery is at-least-once).  With Parquet
+    the topic is a folder of records appended atomically per job; given a
+    ``batch_id`` the batch goes to its own partition with overwrite, so a
+    re-run of a micro-batch does not publish twice.
     """
     cols = [c for c in ("key", "value", "headers") if c in messages.columns]
     out = messages.selectExpr(*cols, f"'{topic}' AS topic")
@@ -49,4 +52,20 @@ def write_topic(messages: DataFrame, topic: str, target: str | None = None,
     else:
         if target is None:
             raise ValueError("a Parquet topic needs a target folder")
-        out.write.mode("append").parquet(target)
+        if batch_id is None:
+            out.write.mode("append").parquet(target)
+        else:
+            out.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run (such as a staging area).
+
+    Goes through the Hadoop file system of the path, so it works for any
+    storage Spark writes to.  Never pass a path that came from outside the
+    job.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)

@@ -70,15 +70,19 @@ def route_paths(run_dir: str, route: Route) -> tuple[str, str]:
 
 
 def start_routes(spark: SparkSession, source, subjects: dict[str, SubjectSchemas], run_dir: str,
-                 trigger: dict | None = None, routes: list[Route] | None = None) -> list:
-    """Start one ingest query per route; ``source(topics)`` returns a topic stream."""
+                 trigger: dict | None = None, routes: list[Route] | None = None,
+                 batch_writer=idempotent_writer) -> list:
+    """Start one ingest query per route; ``source(topics)`` returns a topic stream.
+
+    ``batch_writer(table_path)`` makes each route's ``foreachBatch`` function.
+    """
     queries = []
     for route in routes or ROUTES:
         if route.topic not in subjects:
             continue
         table, checkpoint = route_paths(run_dir, route)
         rows = land_stream(source([route.topic]), subjects, route.topic)
-        writer = (rows.writeStream.foreachBatch(idempotent_writer(table))
+        writer = (rows.writeStream.foreachBatch(batch_writer(table))
                   .option("checkpointLocation", checkpoint)
                   .queryName(f"ingest_{route.topic}"))
         writer = writer.trigger(**(trigger or {"processingTime": "1 second"}))
