@@ -126,10 +126,11 @@ def session_events_stream(spark: SparkSession, root: str, watermark: str = metri
     stream = (source or table_source(spark, root))(topics)
     decoded = L.decode_records(stream.select("topic", "partition", "offset", "value"), subjects,
                                ["topic", "partition", "offset"])
+    # Copies of an event need no removal: a repeated sign-in or sign-out
+    # changes no session.
     rows = (decoded.withColumn("event_ts", L.event_time(L.SIGN_IN_TOPIC))
             .where(F.col("event_ts").isNotNull() & F.col("user_id").isNotNull())
-            .withWatermark("event_ts", watermark)
-            .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+            .withWatermark("event_ts", watermark))
     kind = F.when(F.col("topic") == L.SIGN_IN_TOPIC, F.lit(0)).otherwise(F.lit(1))
     return rows.select("user_id", "event_ts", kind.alias("kind"))
 

@@ -29,13 +29,15 @@ def land_stream(stream: DataFrame, subjects: dict[str, SubjectSchemas], topic: s
                 event_watermark: str | None = None) -> DataFrame:
     """Streaming form of ``land_topic``: decoded rows of one topic with ``event_ts``.
 
-    Repeated records (same partition and offset) are dropped with bounded
-    state.  By default the de-duplication watermark is broker time with
+    By default repeated records (same partition and offset) are dropped with
+    bounded state: the the de-duplication watermark is broker time with
     ``dedupe_delay``.  A job that aggregates by event time passes
-    ``event_watermark`` instead: rows without an event time are skipped and the
-    one watermark of the query is event time with that delay (copies of a
-    record share its event time), so window closing follows event time only.
-    ``extra`` carries record columns, renamed with a ``broker_`` prefix.
+    ``event_watermark`` instead: rows without an event time are skipped, the
+    one watermark of the query is event time with that delay, and no
+    de-duplication happens here; such a job removes copies per window (see
+    ``marquee.streaming.metrics``), so a late row still counts in windows that
+    are open.  ``extra`` carries record columns, renamed with a ``broker_``
+    prefix.
     """
     records = stream.where(F.col("topic") == topic)
     if event_watermark is None:
@@ -49,9 +51,7 @@ def land_stream(stream: DataFrame, subjects: dict[str, SubjectSchemas], topic: s
     rows = decoded.select("partition", "offset", *fields,
                           L.event_time(topic).alias("event_ts"), *carry[2:])
     if event_watermark is not None:
-        rows = (rows.where(F.col("event_ts").isNotNull())
-                .withWatermark("event_ts", event_watermark)
-                .dropDuplicatesWithinWatermark(["partition", "offset"]))
+        rows = rows.where(F.col("event_ts").isNotNull()).withWatermark("event_ts", event_watermark)
     return rows
 
 

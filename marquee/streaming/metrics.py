@@ -37,10 +37,22 @@ def _both_window_types(sliding: DataFrame, count_col: str = "registration_count"
                           F.explode(types).alias("window_type"), count_col)
 
 
+def _records_per_window(rows: DataFrame, window, *cols: str) -> DataFrame:
+    """Rows with window ``w``, one per record and window.
+
+    Copies of a record (same partition and offset) are removed per window;
+    the de-duplication state is keyed by the window, so it is dropped when the
+    window closes, and a late row is refused only when its window has closed,
+    exactly as the window aggregation itself refuses it.
+    """
+    return (rows.select(window.alias("w"), "partition", "offset", *cols)
+            .dropDuplicates(["w", "partition", "offset"]))
+
+
 def registration_window_counts(registrations: DataFrame) -> DataFrame:
     """Tumbling and sliding registration counts of a watermarked registration stream."""
-    sliding = (registrations.groupBy(F.window("event_ts", HOUR, QUARTER).alias("w"))
-               .agg(F.count(F.lit(1)).alias("registration_count")))
+    records = _records_per_window(registrations, F.window("event_ts", HOUR, QUARTER))
+    sliding = records.groupBy("w").agg(F.count(F.lit(1)).alias("registration_count"))
     return _both_window_types(sliding)
 
 
@@ -60,7 +72,8 @@ def distinct_registration_window_counts(registrations: DataFrame) -> DataFrame:
 def daily_list_totals(catalog_events: DataFrame) -> DataFrame:
     """Running sum of list prices per movie and UTC day of a watermarked catalog stream."""
     rows = catalog_events.where(F.col("movie_id").isNotNull() & F.col("parsed_price").isNotNull())
-    return (rows.groupBy(F.window("event_ts", DAY).alias("w"), "movie_id")
+    records = _records_per_window(rows, F.window("event_ts", DAY), "movie_id", "parsed_price")
+    return (records.groupBy("w", "movie_id")
             .agg(F.sum(F.col("parsed_price").cast("double")).alias("total_sales"))
             .select(F.col("movie_id").cast("string").alias("movie_id"),
                     F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),

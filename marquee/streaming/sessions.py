@@ -69,7 +69,7 @@ def track_sessions(key, batches, state):
     for pdf in batches:
         for ts, kind in zip(pdf["ts_us"].tolist(), pdf["kind"].tolist()):
             if st["upto"] is None or ts > st["upto"]:
-                st["buf"].append((int(ts), int(kind)))
+                st["buf"].append([int(ts), int(kind)])
     watermark_us = state.getCurrentWatermarkMs() * 1000
     buf = sorted(st["buf"])
     ready = [e for e in buf if e[0] <= watermark_us]
