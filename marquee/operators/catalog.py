@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.ordered import last_non_null, position, previous_value
+from marquee.operators.ordered import position, running_max
 
 LINE_BLOCK = 100_000
 
@@ -46,27 +46,30 @@ def split_records(lines: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
 
     Returns the non-separator lines with ``record_start`` (the line number
     where the record begins) and ``last_line`` (the file's last line number),
-    keeping file_name, file_time, line_no and line.
+    keeping file_name, file_time, line_no and line.  Two running maxima over
+    line numbers do the ordered work: the last non-blank line before a blank
+    line (which fixes the blank line's place in its run, hence whether it
+    separates), and the last separator before a line (the record starts just
+    after it).
     """
     base = lines.select("file_name", "file_time", "line_no", "line")
     keys, order = ["file_name"], ["line_no"]
     bucket = _block(F.col("line_no"), block)
     sizes = base.groupBy("file_name").agg(F.max("line_no").alias("last_line"))
     d = base.withColumn("_content", F.when(F.col("line") != "", F.col("line_no")))
-    d = last_non_null(d, keys, order, "_content", bucket, "_last_content")
+    d = running_max(d, keys, order, "_content", bucket, "_last_content")
     d = d.join(sizes, "file_name")
     blank = F.col("line") == ""
     run_start = F.coalesce(F.col("_last_content") + 1, F.lit(1))
     parity_base = F.when(run_start >= 2, run_start).otherwise(F.lit(0))
     is_sep = (blank & (F.col("line_no") >= 2) & (F.col("line_no") <= F.col("last_line") - 1)
               & (((F.col("line_no") - parity_base) % 2) == 0))
-    d = d.withColumn("_sep", is_sep)
-    d = previous_value(d, keys, order, "_sep", bucket, "_prev_sep")
-    starts = ~F.col("_sep") & (F.col("_prev_sep").isNull() | F.col("_prev_sep"))
-    d = d.withColumn("_start", F.when(starts, F.col("line_no")))
-    d = d.where(~F.col("_sep"))
-    d = last_non_null(d, keys, order, "_start", bucket, "record_start")
-    return d.select("file_name", "file_time", "line_no", "line", "record_start", "last_line")
+    d = d.withColumn("_sep_line", F.when(is_sep, F.col("line_no")))
+    d = running_max(d, keys, order, "_sep_line", bucket, "_last_sep", inclusive=False)
+    d = d.where(F.col("_sep_line").isNull())
+    record_start = F.coalesce(F.col("_last_sep") + 1, F.lit(1))
+    return d.select("file_name", "file_time", "line_no", "line", record_start.alias("record_start"),
+                    "last_line")
 
 
 def assemble_records(record_lines: DataFrame) -> DataFrame:

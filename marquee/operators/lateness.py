@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.ordered import running_max_before
+from marquee.operators.ordered import running_max
 
 WATERMARK_DELAY_SECONDS = 600
 ARRIVAL_BUCKET_SECONDS = 3600
@@ -37,8 +37,8 @@ def late_events(rows: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
     """
     rows = rows.where(F.col("event_ts").isNotNull())
     bucket = F.floor(F.unix_seconds("broker_timestamp") / bucket_seconds)
-    scanned = running_max_before(rows, ["topic"], ["broker_timestamp", "partition", "offset"],
-                                 "event_ts", bucket, "_seen")
+    scanned = running_max(rows, ["topic"], ["broker_timestamp", "partition", "offset"],
+                          "event_ts", bucket, "_seen", inclusive=False)
     wm = _minus_delay(F.col("_seen"), delay_seconds)
     late = scanned.withColumn("watermark", wm).where(F.col("event_ts") < F.col("watermark"))
     lateness = (F.unix_micros("watermark") - F.unix_micros("event_ts")) / 1_000_000

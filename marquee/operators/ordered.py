@@ -7,7 +7,8 @@ task, and one key (user 100, the item-view topic, a full catalog file) may hold
 a large share of the data.  These helpers split every key into buckets of the
 order (an hour of event time, a block of line numbers), scan inside each bucket
 in parallel, and carry each bucket's summary forward through a small table of
-one row per (key, bucket).
+one row per (key, bucket).  The per-bucket table is joined back on (key,
+bucket), the partitioning the in-bucket window already has.
 """
 
 from __future__ import annotations
@@ -58,44 +59,6 @@ def next_value(df: DataFrame, keys: list[str], order: list[str], value: str,
         .drop("_next_in", "_carry", _BUCKET)
 
 
-def last_non_null(df: DataFrame, keys: list[str], order: list[str], value: str,
-                  bucket: Column, out: str) -> DataFrame:
-    """Add ``out``: the last non-null ``value`` at or before each row (fill forward)."""
-    d = _with_bucket(df, bucket)
-    w = (Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    d = d.withColumn("_ff_in", F.last(value, ignorenulls=True).over(w))
-    order_key = F.struct(*order)
-    last = (d.where(F.col(value).isNotNull()).groupBy(*keys, _BUCKET)
-            .agg(F.max_by(F.col(value), order_key).alias("_last")))
-    # Buckets holding no non-null value still need the carry of earlier buckets.
-    buckets = d.select(*keys, _BUCKET).distinct()
-    carry_all = buckets.join(last, [*keys, _BUCKET], "left")
-    wc = (Window.partitionBy(*keys).orderBy(_BUCKET)
-          .rowsBetween(Window.unboundedPreceding, -1))
-    carry_all = carry_all.select(*keys, _BUCKET,
-                                 F.last("_last", ignorenulls=True).over(wc).alias("_carry"))
-    d = d.join(carry_all, [*keys, _BUCKET], "left")
-    return d.withColumn(out, F.coalesce(F.col("_ff_in"), F.col("_carry"))) \
-        .drop("_ff_in", "_carry", _BUCKET)
-
-
-def running_max_before(df: DataFrame, keys: list[str], order: list[str], value: str,
-                       bucket: Column, out: str) -> DataFrame:
-    """Add ``out``: the largest ``value`` among rows strictly before each row."""
-    d = _with_bucket(df, bucket)
-    w = (Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, -1))
-    d = d.withColumn("_max_in", F.max(value).over(w))
-    per_bucket = d.groupBy(*keys, _BUCKET).agg(F.max(value).alias("_bmax"))
-    wb = (Window.partitionBy(*keys).orderBy(_BUCKET)
-          .rowsBetween(Window.unboundedPreceding, -1))
-    carry = per_bucket.select(*keys, _BUCKET, F.max("_bmax").over(wb).alias("_carry"))
-    d = d.join(carry, [*keys, _BUCKET], "left")
-    return d.withColumn(out, F.greatest(F.col("_max_in"), F.col("_carry"))) \
-        .drop("_max_in", "_carry", _BUCKET)
-
-
 def position(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
              out: str) -> DataFrame:
     """Add ``out``: the 1-based position of each row within ``keys`` in ``order``."""
@@ -109,3 +72,24 @@ def position(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
     d = d.join(carry, [*keys, _BUCKET], "left")
     return d.withColumn(out, (F.col("_pos_in") + F.col("_carry")).cast("int")) \
         .drop("_pos_in", "_carry", _BUCKET)
+
+
+def running_max(df: DataFrame, keys: list[str], order: list[str], value: str,
+                bucket: Column, out: str, inclusive: bool = True) -> DataFrame:
+    """Add ``out``: the largest ``value`` over rows at or before (or strictly before) each row.
+
+    One windowed pass per (key, bucket); the maxima of earlier buckets come
+    from a per-bucket aggregate joined back on (key, bucket), which the
+    windowed side is already partitioned by.
+    """
+    d = _with_bucket(df, bucket)
+    last = Window.currentRow if inclusive else -1
+    w = (Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, last))
+    per_bucket = d.groupBy(*keys, _BUCKET).agg(F.max(value).alias("_bmax"))
+    wb = (Window.partitionBy(*keys).orderBy(_BUCKET)
+          .rowsBetween(Window.unboundedPreceding, -1))
+    carry = per_bucket.select(*keys, _BUCKET, F.max("_bmax").over(wb).alias("_carry"))
+    d = d.join(carry, [*keys, _BUCKET], "left").withColumn("_max_in", F.max(value).over(w))
+    return d.withColumn(out, F.greatest(F.col("_max_in"), F.col("_carry"))) \
+        .drop("_max_in", "_carry", _BUCKET)
