@@ -74,16 +74,23 @@ def decode_records(records: DataFrame, subjects: dict[str, SubjectSchemas],
 
 
 def land_topic(messages: DataFrame, subjects: dict[str, SubjectSchemas], topic: str,
-               keep: tuple = ("partition", "offset"), extra: tuple = ()) -> DataFrame:
+               keep: tuple = ("partition", "offset"), extra: tuple = (),
+               dedupe: bool = True) -> DataFrame:
     """Decoded rows of one topic with a parsed ``event_ts``.
 
     One row per record; unreadable records keep their identity with all
     decoded columns null.  ``extra`` names record columns (such as the broker
-    ``timestamp``) to carry along, renamed with a ``broker_`` prefix.
+    ``timestamp``) to carry along, renamed with a ``broker_`` prefix.  A job
+    whose result cannot change when a record appears twice (distinct counts,
+    latest-row picks, session pairing) passes ``dedupe=False`` and saves the
+    shuffle that removes copies.
     """
     subject = {topic: subjects[topic]}
     cols = ["value", *keep, *extra]
-    records = distinct_records(messages, [topic], cols)
+    if dedupe:
+        records = distinct_records(messages, [topic], cols)
+    else:
+        records = messages.where(F.col("topic") == topic).select(*dict.fromkeys(RECORD_ID + cols))
     for c in extra:
         records = records.withColumnRenamed(c, f"broker_{c}")
     carry = [*keep, *(f"broker_{c}" for c in extra)]

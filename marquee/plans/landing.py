@@ -26,10 +26,10 @@ def _inputs(spark: SparkSession, root: str, topics: list[str]):
     return messages, subjects
 
 
-def land(spark: SparkSession, root: str, topic: str, extra: tuple = ()) -> DataFrame:
+def land(spark: SparkSession, root: str, topic: str, extra: tuple = (), dedupe: bool = True) -> DataFrame:
     """Decoded rows of one topic (see ``marquee.operators.landing.land_topic``)."""
     messages, subjects = _inputs(spark, root, [topic])
-    return L.land_topic(messages, subjects, topic, extra=extra)
+    return L.land_topic(messages, subjects, topic, extra=extra, dedupe=dedupe)
 
 
 def land_registrations(spark: SparkSession, root: str) -> DataFrame:

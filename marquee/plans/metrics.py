@@ -9,9 +9,10 @@ from marquee.operators import lateness, windows
 from marquee.plans.landing import land
 
 
-def _registrations(spark: SparkSession, root: str, broker_time: bool = False) -> DataFrame:
+def _registrations(spark: SparkSession, root: str, broker_time: bool = False,
+                   dedupe: bool = True) -> DataFrame:
     extra = ("timestamp",) if broker_time else ()
-    return land(spark, root, L.REGISTRATION_TOPIC, extra=extra)
+    return land(spark, root, L.REGISTRATION_TOPIC, extra=extra, dedupe=dedupe)
 
 
 def registrations_tumbling(spark: SparkSession, root: str) -> DataFrame:
@@ -31,17 +32,20 @@ def registration_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_users_tumbling(spark: SparkSession, root: str) -> DataFrame:
     """Distinct registering users per one-hour tumbling window."""
-    return windows.distinct_users_tumbling(_registrations(spark, root))
+    # A copy of a record adds no distinct user, so copies need no removal.
+    return windows.distinct_users_tumbling(_registrations(spark, root, dedupe=False))
 
 
 def distinct_users_sliding(spark: SparkSession, root: str) -> DataFrame:
     """Distinct registering users per sliding one-hour window."""
-    return windows.distinct_users_sliding(_registrations(spark, root))
+    # A copy of a record adds no distinct user, so copies need no removal.
+    return windows.distinct_users_sliding(_registrations(spark, root, dedupe=False))
 
 
 def approx_distinct_users_sliding(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based distinct registering users per sliding one-hour window."""
-    return windows.approx_distinct_users_sliding(_registrations(spark, root))
+    # A copy of a record adds no distinct user, so copies need no removal.
+    return windows.approx_distinct_users_sliding(_registrations(spark, root, dedupe=False))
 
 
 def daily_item_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,8 @@ from marquee.sources.tables import read_table
 def _pricing_inputs(spark: SparkSession, root: str):
     messages, subjects = _inputs(spark, root, [L.CHECKOUT_TOPIC, L.CART_TOPIC])
     checkouts = L.land_topic(messages, subjects, L.CHECKOUT_TOPIC)
-    adds = L.land_topic(messages, subjects, L.CART_TOPIC, extra=("timestamp",))
+    # The cart table keeps the earliest record per cart, which copies do not change.
+    adds = L.land_topic(messages, subjects, L.CART_TOPIC, extra=("timestamp",), dedupe=False)
     cart_table = S.carts(read_table(spark, root, "stored_carts"), adds)
     latest = C.latest_catalog(read_table(spark, root, "catalog_lines"))
     return checkouts, cart_table, latest
@@ -47,6 +48,7 @@ def orphan_item_refs(spark: SparkSession, root: str) -> DataFrame:
 def catalog_topic_latest(spark: SparkSession, root: str) -> DataFrame:
     """Latest published catalog event per movie on the catalog topic."""
     messages, subjects = _inputs(spark, root, [L.CATALOG_TOPIC])
+    # Copies share broker time, partition and offset, so the latest pick is the same row.
     events = L.land_topic(messages, subjects, L.CATALOG_TOPIC, keep=("partition", "offset"),
-                          extra=("timestamp",))
+                          extra=("timestamp",), dedupe=False)
     return S.catalog_topic_latest(events)

@@ -141,3 +141,95 @@ def test_frame_reports_agree(spark, root):
     expected = [(t, s[0], s[1], s[2], s[3], s[0] - s[1] - s[2] - s[3], len(s[4]))
                 for t, s in recon.items()]
     assert_same_rows(spark_rows(landing.topic_reconciliation(spark, root)), expected)
+
+
+def _latest_catalog(root):
+    from compare import duck
+    from marquee.plans.catalog import LATEST_CATALOG_SQL
+    return {r[0]: r[2] for r in duck(root).execute(LATEST_CATALOG_SQL).fetchall()}
+
+
+def _carts(root):
+    carts = {r["cart_id"]: r["item_id"] for r in B.table(root, "stored_carts")}
+    first = {}
+    for r in B.land(root, "add_to_cart_topic"):
+        if r["cart_id"] is None or r["item_id"] is None:
+            continue
+        k = (r["broker_timestamp"], r["partition"], r["offset"])
+        if r["cart_id"] not in first or k < first[r["cart_id"]][0]:
+            first[r["cart_id"]] = (k, r["item_id"])
+    for c, (_, item) in first.items():
+        carts.setdefault(c, item)
+    return carts
+
+
+def _resolve(item, catalog):
+    if item is None or not item.isdigit() or not item.isascii():
+        return None, "bad_item"
+    m = int(item)
+    return (m, None) if m in catalog else (None, "no_movie")
+
+
+def test_price_and_unmatched_checkouts(spark, root):
+    from marquee.plans import sales
+    catalog, carts = _latest_catalog(root), _carts(root)
+    priced, unmatched = [], []
+    for r in B.land(root, "checkout_to_cart_topic"):
+        c = r["cart_id"]
+        if c is None or c not in carts:
+            unmatched.append((r["partition"], r["offset"], c, "no_cart"))
+            continue
+        movie, reason = _resolve(carts[c], catalog)
+        if reason:
+            unmatched.append((r["partition"], r["offset"], c, reason))
+        else:
+            priced.append((r["partition"], r["offset"], r["user_id"], c, movie, catalog[movie], r["event_ts"]))
+    assert_same_rows(spark_rows(sales.price_checkouts(spark, root)), priced)
+    assert_same_rows(spark_rows(sales.unmatched_checkouts(spark, root)), unmatched)
+    totals = defaultdict(lambda: [0.0, 0])
+    for p in priced:
+        totals[p[4]][0] += p[5]
+        totals[p[4]][1] += 1
+    assert_same_rows(spark_rows(sales.checkout_sales(spark, root)),
+                     [(m, v[0], v[1]) for m, v in totals.items()])
+
+
+def test_orphans_and_topic_latest(spark, root):
+    from marquee.plans import sales
+    catalog = _latest_catalog(root)
+    counts = defaultdict(lambda: [0, 0])
+    for i, topic in enumerate(("item_view_topic", "add_to_cart_topic")):
+        for r in B.land(root, topic):
+            if r["item_id"] is not None and _resolve(r["item_id"], catalog)[1] is not None:
+                counts[r["item_id"]][i] += 1
+    assert_same_rows(spark_rows(sales.orphan_item_refs(spark, root)),
+                     [(k, v[0], v[1]) for k, v in counts.items()])
+    latest = {}
+    for r in B.land(root, "movies_catalog_enriched"):
+        if r["movie_id"] is None:
+            continue
+        k = (r["broker_timestamp"], r["partition"], r["offset"])
+        if r["movie_id"] not in latest or k > latest[r["movie_id"]][0]:
+            latest[r["movie_id"]] = (k, (r["movie_id"], r["title"], r["parsed_price"], r["event_time"]))
+    assert_same_rows(spark_rows(sales.catalog_topic_latest(spark, root)), [v for _, v in latest.values()])
+
+
+def test_cart_statuses_and_segments_inputs(spark, root):
+    from marquee.plans import users
+    stored = {r["cart_id"] for r in B.table(root, "stored_carts")}
+    rows = sorted(B.land(root, "add_to_cart_topic"),
+                  key=lambda r: (r["broker_timestamp"], r["partition"], r["offset"]))
+    seen, expected = set(), []
+    for r in rows:
+        fields = [r[f] for f in ("user_id", "event_name", "timestamp", "item_id", "cart_id")]
+        if any(v is None for v in fields):
+            status = "null_field"
+        elif r["cart_id"] in stored or r["cart_id"] in seen:
+            status = "duplicate_cart"
+        else:
+            status = "inserted"
+        if status != "null_field":
+            seen.add(r["cart_id"])
+        expected.append((r["partition"], r["offset"], r["cart_id"], r["user_id"], r["event_name"],
+                         r["timestamp"], r["item_id"], status))
+    assert_same_rows(spark_rows(users.store_cart_events(spark, root)), expected)
