@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.ordered import running_max
+from marquee.session import materialize
 
 WATERMARK_DELAY_SECONDS = 600
 ARRIVAL_BUCKET_SECONDS = 3600
@@ -35,7 +36,8 @@ def late_events(rows: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
     ``rows`` has topic, partition, offset, broker_timestamp and event_ts.
     Order is broker time, then partition, then offset, within a topic.
     """
-    rows = rows.where(F.col("event_ts").isNotNull())
+    rows = materialize(rows.where(F.col("event_ts").isNotNull())
+                       .select("topic", "partition", "offset", "broker_timestamp", "event_ts"))
     bucket = F.floor(F.unix_seconds("broker_timestamp") / bucket_seconds)
     scanned = running_max(rows, ["topic"], ["broker_timestamp", "partition", "offset"],
                           "event_ts", bucket, "_seen", inclusive=False)

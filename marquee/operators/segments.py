@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import materialize
 from marquee.operators.landing import (CART_TOPIC, CHECKOUT_TOPIC, ITEM_VIEW_TOPIC,
                                        REGISTRATION_TOPIC, SIGN_IN_TOPIC, SIGN_OUT_TOPIC)
 
@@ -53,7 +54,8 @@ def activity_profiles(conformed: DataFrame) -> DataFrame:
 
 def customer_segments(conformed: DataFrame, stored_users: DataFrame) -> DataFrame:
     """One row per known user (active, registered or stored) with profile and segment."""
-    profiles = activity_profiles(conformed)
+    # One row per user, read twice below (the rows and the latest activity of anyone).
+    profiles = materialize(activity_profiles(conformed))
     stored = stored_users.select("user_id", F.col("age").alias("_s_age"),
                                  F.col("preferred_language").alias("_s_lang"),
                                  F.lit(True).alias("_stored"))

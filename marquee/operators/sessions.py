@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.ordered import next_value, previous_value
+from marquee.session import materialize
 
 SIGN_IN, SIGN_OUT = 0, 1
 BUCKET_SECONDS = 3600
@@ -44,11 +45,14 @@ def pair_sessions(events: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> Da
     """One row per session: user_id, session_start and session_end (null while open)."""
     keys, order = ["user_id"], ["event_ts", "kind"]
     bucket = _bucket(F.col("event_ts"), bucket_seconds)
+    # Each ordered scan reads its input twice (rows and per-bucket summary), so
+    # the decoded events and the boundary events are computed once each.
+    events = materialize(events.select("user_id", "event_ts", "kind"))
     ev = previous_value(events, keys, order, "kind", bucket, "prev_kind")
     boundary = (((F.col("kind") == SIGN_IN) & (F.col("prev_kind").isNull() | (F.col("prev_kind") == SIGN_OUT)))
                 | ((F.col("kind") == SIGN_OUT) & (F.col("prev_kind") == SIGN_IN)))
-    bounds = ev.where(boundary).select("user_id", "event_ts", "kind",
-                                       F.struct("event_ts", "kind").alias("at"))
+    bounds = materialize(ev.where(boundary).select("user_id", "event_ts", "kind",
+                                                   F.struct("event_ts", "kind").alias("at")))
     paired = next_value(bounds, keys, order, "at", bucket, "next_at")
     end = F.when(F.col("next_at.kind") == SIGN_OUT, F.col("next_at.event_ts"))
     return (paired.where(F.col("kind") == SIGN_IN)
@@ -71,6 +75,7 @@ def active_sessions(sessions: DataFrame, every_seconds: int = REPORT_EVERY_SECON
     size is bounded by the time span (one row per reporting instant), not by
     the number of sessions.
     """
+    sessions = materialize(sessions.select("session_start", "session_end"))
     starts = sessions.select(_ceil_to(F.col("session_start"), every_seconds).alias("at"),
                              F.lit(1).alias("d"))
     ends = (sessions.where(F.col("session_end").isNotNull())

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators import landing as L
 from marquee.operators import lateness, windows
 from marquee.plans.landing import land
+from marquee.session import materialize
 
 
 def _registrations(spark: SparkSession, root: str, broker_time: bool = False,
@@ -55,7 +56,9 @@ def daily_item_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def registration_windows_minute_batches(spark: SparkSession, root: str) -> DataFrame:
     """Window counts an append stream writes when registrations arrive one broker minute per batch."""
-    rows = _registrations(spark, root, broker_time=True)
+    # Both window types read the rows twice (records and per-minute maxima): decode once.
+    rows = materialize(_registrations(spark, root, broker_time=True)
+                       .select("user_id", "event_ts", "broker_timestamp"))
     tumbling = lateness.replayed_window_counts(rows, windows.HOUR, None, windows.TUMBLING)
     sliding = lateness.replayed_window_counts(rows, windows.HOUR, windows.QUARTER, windows.SLIDING)
     return tumbling.unionByName(sliding)
@@ -63,5 +66,6 @@ def registration_windows_minute_batches(spark: SparkSession, root: str) -> DataF
 
 def movie_daily_totals_minute_batches(spark: SparkSession, root: str) -> DataFrame:
     """Latest update-mode daily totals when catalog events arrive one broker minute per batch."""
-    rows = land(spark, root, L.CATALOG_TOPIC, extra=("timestamp",))
+    rows = materialize(land(spark, root, L.CATALOG_TOPIC, extra=("timestamp",))
+                       .select("movie_id", "parsed_price", "event_ts", "broker_timestamp"))
     return lateness.replayed_daily_totals(rows)

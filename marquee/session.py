@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this package relies on.  Adaptive execution re-plans joins
 # and aggregations from runtime sizes (broadcast only when the measured side is
@@ -28,6 +28,8 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Remove checkpointed intermediate results once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -76,3 +78,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Path of a named Parquet table inside a table folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    For an input that a plan reads in several branches (an ordered scan reads
+    its rows and a per-bucket summary of them): without it each branch would
+    scan and decode the topic again.  The checkpoint survives executor loss,
+    unlike a cache or a local checkpoint.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{shared_dir(spark)}/marquee/checkpoints")
+    return df.checkpoint(eager=True)
