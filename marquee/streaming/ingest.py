@@ -26,7 +26,7 @@ DEDUPE_DELAY = "1 hour"
 
 def land_stream(stream: DataFrame, subjects: dict[str, SubjectSchemas], topic: str,
                 dedupe_delay: str = DEDUPE_DELAY, extra: tuple = (),
-                event_watermark: str | None = None) -> DataFrame:
+                event_watermark: str | None = None, dedupe: bool = True) -> DataFrame:
     """Streaming form of ``land_topic``: decoded rows of one topic with ``event_ts``.
 
     By default repeated records (same partition and offset) are dropped with
@@ -37,10 +37,10 @@ def land_stream(stream: DataFrame, subjects: dict[str, SubjectSchemas], topic: s
     de-duplication happens here; such a job removes copies per window (see
     ``marquee.streaming.metrics``), so a late row still counts in windows that
     are open.  ``extra`` carries record columns, renamed with a ``broker_``
-    prefix.
+    prefix.  ``dedupe=False`` leaves copies to the sink (see ``start_routes``).
     """
     records = stream.where(F.col("topic") == topic)
-    if event_watermark is None:
+    if event_watermark is None and dedupe:
         records = (records.withWatermark("timestamp", dedupe_delay)
                    .dropDuplicatesWithinWatermark(["partition", "offset"]))
     records = records.select("partition", "offset", "value",
@@ -69,19 +69,27 @@ def route_paths(run_dir: str, route: Route) -> tuple[str, str]:
     return (f"{run_dir}/tables/{route.table_name}", f"{run_dir}/checkpoints/{route.topic}")
 
 
+def record_writer(table_path: str):
+    """The route sink: one partition per batch, copies of a record removed within the batch."""
+    return idempotent_writer(table_path, dedupe_keys=["partition", "offset"])
+
+
 def start_routes(spark: SparkSession, source, subjects: dict[str, SubjectSchemas], run_dir: str,
                  trigger: dict | None = None, routes: list[Route] | None = None,
-                 batch_writer=idempotent_writer) -> list:
+                 batch_writer=record_writer) -> list:
     """Start one ingest query per route; ``source(topics)`` returns a topic stream.
 
     ``batch_writer(table_path)`` makes each route's ``foreachBatch`` function.
+    The queries keep no state: a record is delivered twice only when a batch
+    is replayed, and a replayed batch is rewritten over its own partition, so
+    copies are removed within each batch by the writer.
     """
     queries = []
     for route in routes or ROUTES:
         if route.topic not in subjects:
             continue
         table, checkpoint = route_paths(run_dir, route)
-        rows = land_stream(source([route.topic]), subjects, route.topic)
+        rows = land_stream(source([route.topic]), subjects, route.topic, dedupe=False)
         writer = (rows.writeStream.foreachBatch(batch_writer(table))
                   .option("checkpointLocation", checkpoint)
                   .queryName(f"ingest_{route.topic}"))

@@ -22,9 +22,17 @@ def batch_partition(table_path: str, batch_id: int) -> str:
 
 
 def idempotent_writer(table_path: str, skip_empty: bool = True,
-                      with_processing_time: bool = False) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch to its own partition of ``table_path``."""
+                      with_processing_time: bool = False,
+                      dedupe_keys: list[str] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch to its own partition of ``table_path``.
+
+    ``dedupe_keys`` removes rows repeated within the batch (a topic record
+    delivered twice); across batches the per-batch overwrite already keeps a
+    replayed batch from loading twice.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
+        if dedupe_keys:
+            batch = batch.dropDuplicates(dedupe_keys)
         if with_processing_time:
             batch = batch.withColumn("processing_time", F.current_timestamp())
         batch = batch.persist()
