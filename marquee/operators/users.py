@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import INVALID_EMAIL, iso_event_time, mask_email
+from marquee.operators.events import shape_events
+from marquee.operators.landing import REGISTRATION_TOPIC
 
-REGISTRATION_EVENT = "consumer_registration"
 # Accepted values of preferred_language, exactly as typed.
 LANGUAGES = ["English", "Spanish", "French", "German", "Chinese"]
 MIN_AGE, MAX_AGE = 18, 70
@@ -21,10 +22,7 @@ MIN_AGE, MAX_AGE = 18, 70
 
 def registration_events(signups: DataFrame) -> DataFrame:
     """Registration event rows for sign-ups, with a masked email and ISO time text."""
-    return signups.select(
-        "signup_id", "user_id", F.lit(REGISTRATION_EVENT).alias("event_name"),
-        iso_event_time(F.col("submitted_at")).alias("timestamp"), "age",
-        mask_email(F.col("email")).alias("masked_email"), "preferred_language")
+    return shape_events(signups, REGISTRATION_TOPIC, time_col="submitted_at", keep=("signup_id",))
 
 
 def signup_violations(signups: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.avro import encode_frames
+from marquee.operators.events import event_messages
 from marquee.functions.text import mask_email
 from marquee.operators import landing as L
 from marquee.operators import users as U
@@ -77,10 +77,8 @@ def registration_messages(signups: DataFrame, schema_json: str, schema_id: int)
     """Framed registration messages keyed by a fresh random UUID, for complete sign-ups."""
     complete = signups.where(F.col("user_id").isNotNull() & F.col("age").isNotNull()
                              & F.col("email").isNotNull() & F.col("preferred_language").isNotNull())
-    events = U.registration_events(complete)
-    record = F.struct("user_id", "event_name", "timestamp", "age", "masked_email", "preferred_language")
-    return events.select("signup_id", F.expr("uuid()").cast("binary").alias("key"),
-                         encode_frames(record, schema_json, schema_id).alias("value"))
+    return event_messages(U.registration_events(complete), L.REGISTRATION_TOPIC, schema_json, schema_id,
+                          keep=("signup_id",))
 
 
 def registration_publish(spark: SparkSession, root: str, topic_path: str | None = None,
