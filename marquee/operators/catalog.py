@@ -23,7 +23,7 @@ lines per record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.ordered import position, running_max
@@ -210,3 +210,24 @@ def parse_record_text(records: DataFrame, text: str = "value") -> DataFrame:
         "price_text": F.substring(price_line, len(PRICE_KEY) + 1, INT_MAX),
     })
     return typed_records(assembled)
+
+
+def price_changes(lines: DataFrame) -> DataFrame:
+    """Deliveries that change a movie's list price, with the price it had before.
+
+    A movie's price in a delivery is that of its first record in the file.
+    Per movie there is one row per delivery listing it, so ordering a movie's
+    deliveries touches at most as many rows as there are files, however often
+    the movie is repeated inside them.
+    """
+    rows = complete(parse_catalog_lines(lines))
+    per_file = (rows.groupBy("movie_id", "file_name")
+                .agg(F.first("file_time").alias("file_time"),
+                     F.min_by("parsed_price", "record_start").alias("parsed_price")))
+    w = Window.partitionBy("movie_id").orderBy("file_time", "file_name")
+    with_prev = per_file.withColumn("previous_price", F.lag("parsed_price").over(w))
+    return (with_prev.where(F.col("previous_price").isNotNull()
+                            & (F.col("previous_price") != F.col("parsed_price")))
+            .select("movie_id", "file_name", "file_time", "previous_price", "parsed_price",
+                    (F.col("parsed_price").cast("double") - F.col("previous_price").cast("double"))
+                    .alias("change")))

@@ -100,3 +100,35 @@ def catalog_topic_latest(catalog_events: DataFrame) -> DataFrame:
     return (catalog_events.where(F.col("movie_id").isNotNull())
             .groupBy("movie_id").agg(pick.alias("_p"))
             .select("movie_id", "_p.title", "_p.parsed_price", "_p.event_time"))
+
+
+def movie_funnel(item_views: DataFrame, cart_adds: DataFrame, priced: DataFrame,
+                 latest: DataFrame) -> DataFrame:
+    """Per catalog movie: item views, cart adds, priced checkouts, revenue and conversion rates.
+
+    Views and cart adds resolve their item id text to a movie as checkouts
+    do (digits only, leading zeros allowed).  Rows are counted per item id
+    text first, so a hot movie's millions of views reach the join as a few
+    rows; unresolvable ids are left out (see ``orphan_item_refs``).
+    """
+    views = (item_views.where(F.col("item_id").isNotNull())
+             .select("item_id", F.lit(1).alias("v"), F.lit(0).alias("c")))
+    adds = (cart_adds.where(F.col("item_id").isNotNull())
+            .select("item_id", F.lit(0).alias("v"), F.lit(1).alias("c")))
+    per_item = views.unionByName(adds).groupBy("item_id").agg(F.sum("v").alias("v"), F.sum("c").alias("c"))
+    keys = latest.select(F.col("movie_id").cast("string").alias("_movie_key"), "movie_id", "title")
+    interest = (per_item.withColumn("_movie_key", movie_key(F.col("item_id")))
+                .join(keys, "_movie_key")
+                .groupBy("movie_id").agg(F.sum("v").cast("bigint").alias("views"),
+                                         F.sum("c").cast("bigint").alias("cart_adds")))
+    sales = priced.groupBy("movie_id").agg(F.count(F.lit(1)).alias("checkouts"),
+                                           F.sum(F.col("purchase_amount").cast("double")).alias("revenue"))
+    out = (keys.select("movie_id", "title").join(interest, "movie_id", "left").join(sales, "movie_id", "left")
+           .select("movie_id", "title",
+                   *(F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                     for c in ("views", "cart_adds", "checkouts")),
+                   F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue")))
+    return out.withColumns({
+        "view_to_cart": F.when(F.col("views") > 0, F.col("cart_adds") / F.col("views")),
+        "cart_to_checkout": F.when(F.col("cart_adds") > 0, F.col("checkouts") / F.col("cart_adds")),
+    })

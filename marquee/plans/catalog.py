@@ -140,3 +140,20 @@ FROM (SELECT regexp_split_to_array(trim(line, ' ' || chr(9) || chr(13)), '[ \t\r
       FROM catalog_lines WHERE starts_with(line, 'ITEM'))
 WHERE len(toks) >= 2
 """
+
+
+def catalog_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries that change a movie's list price, with the previous price."""
+    return C.price_changes(_lines(spark, root))
+
+PRICE_CHANGES_SQL = _CATALOG_RECORDS_CTE + """
+SELECT movie_id, file_name, file_time, previous_price, parsed_price,
+       parsed_price::DOUBLE - previous_price::DOUBLE AS change
+FROM (
+    SELECT movie_id, file_name, file_time, parsed_price,
+           lag(parsed_price) OVER (PARTITION BY movie_id ORDER BY file_time, file_name) AS previous_price
+    FROM (SELECT * FROM parsed
+          WHERE movie_id IS NOT NULL AND title IS NOT NULL AND parsed_price IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY movie_id, file_name ORDER BY record_no) = 1))
+WHERE previous_price IS NOT NULL AND previous_price <> parsed_price
+"""

@@ -52,3 +52,12 @@ def catalog_topic_latest(spark: SparkSession, root: str) -> DataFrame:
     events = L.land_topic(messages, subjects, L.CATALOG_TOPIC, keep=("partition", "offset"),
                           extra=("timestamp",), dedupe=False)
     return S.catalog_topic_latest(events)
+
+
+def movie_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Views, cart adds, priced checkouts, revenue and conversion rates per catalog movie."""
+    checkouts, cart_table, latest = _pricing_inputs(spark, root)
+    messages, subjects = _inputs(spark, root, [L.ITEM_VIEW_TOPIC, L.CART_TOPIC])
+    views = L.land_topic(messages, subjects, L.ITEM_VIEW_TOPIC)
+    adds = L.land_topic(messages, subjects, L.CART_TOPIC)
+    return S.movie_funnel(views, adds, S.price_checkouts(checkouts, cart_table, latest), latest)

@@ -233,3 +233,20 @@ def test_cart_statuses_and_segments_inputs(spark, root):
         expected.append((r["partition"], r["offset"], r["cart_id"], r["user_id"], r["event_name"],
                          r["timestamp"], r["item_id"], status))
     assert_same_rows(spark_rows(users.store_cart_events(spark, root)), expected)
+
+
+def test_movie_funnel(spark, root):
+    from marquee.plans import sales
+    catalog = _latest_catalog(root)
+    counts = defaultdict(lambda: [0, 0, 0, 0.0])
+    for i, topic in enumerate(("item_view_topic", "add_to_cart_topic")):
+        for r in B.land(root, topic):
+            movie, reason = _resolve(r["item_id"], catalog) if r["item_id"] is not None else (None, "x")
+            if reason is None:
+                counts[movie][i] += 1
+    for r in spark_rows(sales.price_checkouts(spark, root), ["movie_id", "purchase_amount"]):
+        counts[r[0]][2] += 1
+        counts[r[0]][3] += r[1]
+    expected = [(m, *counts[m]) for m in catalog]
+    got = spark_rows(sales.movie_funnel(spark, root), ["movie_id", "views", "cart_adds", "checkouts", "revenue"])
+    assert_same_rows(got, expected)

@@ -19,6 +19,7 @@ CASES = [
     ("split_frames", landing.split_frames, landing.FRAME_PARTS_SQL),
     ("schema_usage", landing.schema_usage, landing.SCHEMA_USAGE_SQL),
     ("dedupe_messages", landing.dedupe_messages, landing.DISTINCT_PAYLOADS_SQL),
+    ("catalog_price_changes", catalog.catalog_price_changes, catalog.PRICE_CHANGES_SQL),
 ]
 
 
