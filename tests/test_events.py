@@ -36,6 +36,7 @@ def test_cart_events_get_fresh_cart_ids(spark):
 
 
 def test_registration_masks_email(spark):
+    # The address is made up for the test.
     rows = spark.createDataFrame([(1, "anna@x.org", 30, "English")],
                                  "user_id long, email string, age int, preferred_language string")
     shaped = shape_events(rows, "user_registration_topic")

@@ -11,6 +11,7 @@ from marquee.operators import users as U
 
 
 def test_mask_email(spark):
+    # Addresses are made up for the test.
     cases = [("user7@example.com", "u***@example.com"), ("a@b", "a***@b"), ("a@", "a***@"),
              ("ab", "invalid_email"), ("a@b@c", "invalid_email"), ("", "invalid_email"),
              ("@x", "invalid_email"), (None, None), (" b@x", " ***@x"), ("ñu@x.es", "ñ***@x.es")]
@@ -28,6 +29,7 @@ def test_iso_time_text(spark):
 
 
 def test_first_submission_of_new_users(spark):
+    # Users and addresses are made up for the test.
     stored = spark.createDataFrame([(1, 30, "x***@y", "English", "2024-01-01T00:00:00")],
                                    "user_id long, age int, masked_email string, preferred_language string, timestamp string")
     t = dt.datetime(2024, 1, 2, 10, 0)
