@@ -15,6 +15,8 @@ each record is then kept or dropped by a column comparison.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,9 +63,10 @@ def minute_batch_watermarks(rows: DataFrame, delay_seconds: int = WATERMARK_DELA
     return batched.join(marks, "batch", "left")
 
 
-def final_watermark(rows: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
-    """One row: the watermark after all records (largest event time minus the delay)."""
-    return rows.agg(_minus_delay(F.max("event_ts"), delay_seconds).alias("final_wm"))
+def final_watermark(rows: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS):
+    """The watermark after all records (largest event time minus the delay), or None."""
+    latest = rows.agg(F.max("event_ts")).collect()[0][0]
+    return None if latest is None else latest - dt.timedelta(seconds=delay_seconds)
 
 
 def replayed_window_counts(rows: DataFrame, size: str, slide: str | None, window_type: str,
@@ -83,8 +86,8 @@ def replayed_window_counts(rows: DataFrame, size: str, slide: str | None, window
     agg = F.count_distinct("user_id") if count_distinct_users else F.count(F.lit(1))
     windows = counted.groupBy("w").agg(agg.alias("registration_count"))
     final = final_watermark(rows, delay_seconds)
-    # ``final`` is a single row, so this join is a broadcast of one row.
-    return windows.join(F.broadcast(final), F.col("w.end") <= F.col("final_wm")) \
+    closed = F.lit(False) if final is None else F.col("w.end") <= F.lit(final)
+    return windows.where(closed) \
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 F.lit(window_type).alias("window_type"), "registration_count")
 

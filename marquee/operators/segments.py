@@ -66,16 +66,16 @@ def customer_segments(conformed: DataFrame, stored_users: DataFrame) -> DataFram
                  F.coalesce(F.col("_reg.age"), F.col("_s_age")).alias("age"),
                  F.coalesce(F.col("_reg.preferred_language"), F.col("_s_lang")).alias("preferred_language"),
                  ((F.col("registrations") > 0) | F.col("_stored").isNotNull()).alias("registered"))
-    horizon = j.agg(F.max("last_active").alias("_horizon"))
+    # The latest activity of anyone: one aggregate value, computed once.
+    horizon = profiles.agg(F.max("last_active")).collect()[0][0]
     segment = (F.when(F.col("checkouts") >= LOYAL_CHECKOUTS, "loyal_buyer")
                .when(F.col("checkouts") > 0, "buyer")
                .when(F.col("cart_adds") > 0, "cart_abandoner")
                .when(F.col("views") > 0, "browser")
                .when(F.col("sign_ins_outs") > 0, "signed_in_only")
                .otherwise("registered_inactive"))
-    lapsed = F.col("last_active").isNull() | (
-        F.col("last_active") < F.col("_horizon") - F.expr(f"INTERVAL {LAPSED_DAYS} DAYS"))
-    # ``horizon`` is a single row, so the join is a broadcast of one row.
-    return (j.crossJoin(F.broadcast(horizon))
-            .select("user_id", "registered", "age", "preferred_language", *counts,
-                    "first_active", "last_active", segment.alias("segment"), lapsed.alias("lapsed")))
+    lapsed = F.col("last_active").isNull()
+    if horizon is not None:
+        lapsed = lapsed | (F.col("last_active") < F.lit(horizon) - F.expr(f"INTERVAL {LAPSED_DAYS} DAYS"))
+    return j.select("user_id", "registered", "age", "preferred_language", *counts,
+                    "first_active", "last_active", segment.alias("segment"), lapsed.alias("lapsed"))

@@ -250,3 +250,24 @@ def test_movie_funnel(spark, root):
     expected = [(m, *counts[m]) for m in catalog]
     got = spark_rows(sales.movie_funnel(spark, root), ["movie_id", "views", "cart_adds", "checkouts", "revenue"])
     assert_same_rows(got, expected)
+
+
+def test_customer_segments(spark, root):
+    from marquee.plans import segments
+    kinds = {"user_registration_topic": 0, "sign_in_topic": 1, "sign_out_topic": 1,
+             "item_view_topic": 2, "add_to_cart_topic": 3, "checkout_to_cart_topic": 4}
+    counts = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for topic, k in kinds.items():
+        for r in B.land(root, topic):
+            if r["user_id"] is not None:
+                counts[r["user_id"]][k] += 1
+    for r in B.table(root, "stored_users"):
+        counts[r["user_id"]]
+    expected = []
+    for user, (reg, sio, views, adds, checkouts) in counts.items():
+        segment = ("loyal_buyer" if checkouts >= 3 else "buyer" if checkouts else
+                   "cart_abandoner" if adds else "browser" if views else
+                   "signed_in_only" if sio else "registered_inactive")
+        expected.append((user, reg, sio, views, adds, checkouts, segment))
+    cols = ["user_id", "registrations", "sign_ins_outs", "views", "cart_adds", "checkouts", "segment"]
+    assert_same_rows(spark_rows(segments.customer_segments(spark, root), cols), expected)
