@@ -44,15 +44,19 @@ def distinct_records(messages: DataFrame, topics: list[str] | None = None,
                      columns: list[str] | None = None) -> DataFrame:
     """One row per record identity, optionally for some topics and columns only.
 
-    The topic filter and the projection run before the de-duplicating
-    shuffle, so only the needed columns of the needed topics move.
+    Records sharing (topic, partition, offset) are whole copies, so a plain
+    ``distinct`` over the kept columns removes them: a hash aggregation with a
+    map-side pass, where ``dropDuplicates`` on the identity alone would carry
+    the binary value through a sort-based aggregate.  The topic filter and the
+    projection run before the shuffle, so only the needed columns of the
+    needed topics move.
     """
     if topics is not None:
         messages = messages.where(F.col("topic").isin(topics))
     if columns is not None:
         keep = list(dict.fromkeys(RECORD_ID + columns))
         messages = messages.select(*keep)
-    return messages.dropDuplicates(RECORD_ID)
+    return messages.distinct()
 
 
 def event_time(topic: str):
