@@ -88,7 +88,13 @@ def movie_daily_list_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def checkout_sales_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Running sales per movie from the checkout stream, priced through carts and the catalog."""
+    """Running sales per movie from the checkout stream, priced through carts and the catalog.
+
+    The cart table and the current catalog are static sides of a
+    stream-static join, read when the query starts; a long-running deployment
+    restarts the query (from its checkpoint) to pick up new catalog
+    deliveries and stored carts.
+    """
     use_utc(spark)
     run = new_run_dir(spark, "streams/checkout_sales")
     subjects = load_subjects(schema_registry(spark, root), [L.CHECKOUT_TOPIC, L.CART_TOPIC])
