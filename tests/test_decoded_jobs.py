@@ -271,3 +271,52 @@ def test_customer_segments(spark, root):
         expected.append((user, reg, sio, views, adds, checkouts, segment))
     cols = ["user_id", "registrations", "sign_ins_outs", "views", "cart_adds", "checkouts", "segment"]
     assert_same_rows(spark_rows(segments.customer_segments(spark, root), cols), expected)
+
+
+CONFORM_COLUMNS = ["topic", "partition", "offset", "user_id", "event_name", "timestamp", "event_ts", "age",
+                   "masked_email", "preferred_language", "item_id", "cart_id", "payment_method"]
+USER_TOPIC_FIELDS = {
+    "user_registration_topic": ["user_id", "event_name", "timestamp", "age", "masked_email", "preferred_language"],
+    "sign_in_topic": ["user_id", "event_name", "timestamp"],
+    "sign_out_topic": ["user_id", "event_name", "timestamp"],
+    "item_view_topic": ["user_id", "event_name", "timestamp", "item_id"],
+    "add_to_cart_topic": ["user_id", "event_name", "timestamp", "item_id", "cart_id"],
+    "checkout_to_cart_topic": ["user_id", "event_name", "timestamp", "cart_id", "payment_method"],
+}
+NAMES = {"user_registration_topic": "consumer_registration", "sign_in_topic": "sign_in",
+         "sign_out_topic": "sign_out", "item_view_topic": "item_view", "add_to_cart_topic": "add_to_cart",
+         "checkout_to_cart_topic": "checkout_to_cart"}
+
+
+def test_conform_and_violations(spark, root):
+    conformed, violations = [], []
+    for topic, fields in USER_TOPIC_FIELDS.items():
+        for r in B.land(root, topic):
+            row = {c: r.get(c) for c in CONFORM_COLUMNS}
+            row["topic"] = topic
+            conformed.append(tuple(row[c] for c in CONFORM_COLUMNS))
+            if all(r.get(f) is None for f in fields):
+                continue
+            if any(r.get(f) is None for f in fields):
+                rule = "null_field"
+            elif r["event_name"] != NAMES[topic]:
+                rule = "wrong_event_name"
+            elif r["event_ts"] is None:
+                rule = "bad_timestamp"
+            elif topic == "checkout_to_cart_topic" and r["payment_method"] not in ("Cash", "Card"):
+                rule = "bad_payment"
+            else:
+                continue
+            violations.append((topic, r["partition"], r["offset"], rule))
+    assert_same_rows(spark_rows(landing.conform_user_events(spark, root)), conformed)
+    assert_same_rows(spark_rows(landing.event_contract_violations(spark, root)), violations)
+
+
+def test_decode_with_latest_schema(spark, root):
+    reg = B.registry(root)
+    names = B.fields_of(reg, "item_view_topic")
+    expected = []
+    for r in B.records(root, "item_view_topic"):
+        rec, _ = B.decode_record(r, reg, use_header=False)
+        expected.append((r["partition"], r["offset"], *[None if rec is None else rec[n] for n in names]))
+    assert_same_rows(spark_rows(landing.decode_with_latest_schema(spark, root)), expected)
