@@ -50,16 +50,22 @@ def late_events(rows: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
                        lateness.cast("double").alias("lateness_seconds"))
 
 
-def minute_batch_watermarks(rows: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+def minute_batch_watermarks(rows: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
+                            seen_before: dt.datetime | None = None) -> DataFrame:
     """Add ``batch`` (broker minute) and ``wm_before`` (watermark in force for that batch).
 
-    The per-minute table has one row per broker minute holding records, so
-    its running maximum is a small global window.
+    ``seen_before`` is the largest event time of records that arrived before
+    these rows (for a replay that continues from saved state).  The
+    per-minute table has one row per broker minute holding records, so its
+    running maximum is a small global window.
     """
     batched = rows.withColumn("batch", F.date_trunc("minute", "broker_timestamp"))
     per_batch = batched.groupBy("batch").agg(F.max("event_ts").alias("_bmax"))
     w = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select("batch", _minus_delay(F.max("_bmax").over(w), delay_seconds).alias("wm_before"))
+    seen = F.max("_bmax").over(w)
+    if seen_before is not None:
+        seen = F.greatest(seen, F.lit(seen_before))
+    marks = per_batch.select("batch", _minus_delay(seen, delay_seconds).alias("wm_before"))
     return batched.join(marks, "batch", "left")
 
 
