@@ -44,7 +44,8 @@ def catalog_keys(latest: DataFrame) -> DataFrame:
 
 def resolve_checkouts(checkouts: DataFrame, cart_table: DataFrame, latest: DataFrame) -> DataFrame:
     """Every checkout with its cart's item, the movie it resolves to and a reason when it does not."""
-    c = checkouts.select("partition", "offset", "user_id", "cart_id", "event_ts")
+    c = checkouts.select("partition", "offset", "user_id", "cart_id", "event_ts",
+                         *(["payment_method"] if "payment_method" in checkouts.columns else []))
     with_cart = c.join(cart_table.select("cart_id", F.lit(True).alias("_has_cart"),
                                          F.col("item_id").alias("_item")), "cart_id", "left")
     with_key = with_cart.withColumn("_movie_key", movie_key(F.col("_item")))
@@ -132,3 +133,21 @@ def movie_funnel(item_views: DataFrame, cart_adds: DataFrame, priced: DataFrame,
         "view_to_cart": F.when(F.col("views") > 0, F.col("cart_adds") / F.col("views")),
         "cart_to_checkout": F.when(F.col("cart_adds") > 0, F.col("checkouts") / F.col("cart_adds")),
     })
+
+
+def payment_mix_daily(checkouts: DataFrame, cart_table: DataFrame, latest: DataFrame) -> DataFrame:
+    """Checkouts per UTC day and payment method as sent, with how many were priced and their revenue.
+
+    Payment methods are reported exactly as sent, so variants such as
+    ``card`` or an empty method show up as their own rows; checkouts without
+    an event time are left out.
+    """
+    r = resolve_checkouts(checkouts.select("partition", "offset", "user_id", "cart_id", "event_ts",
+                                           "payment_method"), cart_table, latest)
+    priced = F.col("reason").isNull()
+    return (r.where(F.col("event_ts").isNotNull())
+            .groupBy(F.to_date("event_ts").alias("day"), "payment_method")
+            .agg(F.count(F.lit(1)).alias("checkouts"),
+                 F.count(F.when(priced, 1)).alias("priced_checkouts"),
+                 F.coalesce(F.sum(F.when(priced, F.col("purchase_amount").cast("double"))), F.lit(0.0))
+                 .alias("revenue")))

@@ -61,3 +61,8 @@ def movie_funnel(spark: SparkSession, root: str) -> DataFrame:
     views = L.land_topic(messages, subjects, L.ITEM_VIEW_TOPIC)
     adds = L.land_topic(messages, subjects, L.CART_TOPIC)
     return S.movie_funnel(views, adds, S.price_checkouts(checkouts, cart_table, latest), latest)
+
+
+def payment_mix_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Checkouts, priced checkouts and revenue per UTC day and payment method as sent."""
+    return S.payment_mix_daily(*_pricing_inputs(spark, root))

@@ -320,3 +320,22 @@ def test_decode_with_latest_schema(spark, root):
         rec, _ = B.decode_record(r, reg, use_header=False)
         expected.append((r["partition"], r["offset"], *[None if rec is None else rec[n] for n in names]))
     assert_same_rows(spark_rows(landing.decode_with_latest_schema(spark, root)), expected)
+
+
+def test_payment_mix_daily(spark, root):
+    from marquee.plans import sales
+    catalog, carts = _latest_catalog(root), _carts(root)
+    mix = defaultdict(lambda: [0, 0, 0.0])
+    for r in B.land(root, "checkout_to_cart_topic"):
+        if r["event_ts"] is None:
+            continue
+        k = (r["event_ts"].date(), r["payment_method"])
+        mix[k][0] += 1
+        c = r["cart_id"]
+        if c is not None and c in carts:
+            movie, reason = _resolve(carts[c], catalog)
+            if reason is None:
+                mix[k][1] += 1
+                mix[k][2] += catalog[movie]
+    assert_same_rows(spark_rows(sales.payment_mix_daily(spark, root)),
+                     [(d, p, *v) for (d, p), v in mix.items()])
