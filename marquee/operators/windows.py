@@ -2,8 +2,9 @@
 
 Windows are half-open, aligned to the Unix epoch in UTC, and only windows
 holding rows appear; these are the rules of Spark's ``window`` function, which
-these aggregations use directly.  Every function accepts a batch or a
-streaming DataFrame.
+these aggregations use directly.  These are the batch forms; exact distinct
+counts cannot run as a streaming aggregation, so the streaming forms (which
+de-duplicate per window first) live in ``marquee.streaming.metrics``.
 """
 
 from __future__ import annotations

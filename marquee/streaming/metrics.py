@@ -3,6 +3,8 @@
 * Registration windows (append mode): counts per one-hour tumbling window and
   per one-hour window sliding by 15 minutes, under a 10-minute event-time
   watermark; each window is written once, after the watermark passes its end.
+  Copies of a record are removed per (window, record), and tumbling hours are
+  the sliding windows that start on the hour, so one aggregation serves both.
 * Distinct registering users (append mode): windows are assigned, (window,
   user) pairs de-duplicated with watermark-bounded state, then counted.
 * Daily list-price totals (update mode): every micro-batch writes the totals
