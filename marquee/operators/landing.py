@@ -67,19 +67,20 @@ def event_time(topic: str):
 
 
 def decode_records(records: DataFrame, subjects: dict[str, SubjectSchemas],
-                   keep: list[str], use_header: bool = True) -> DataFrame:
+                   keep: list[str], use_header: bool = True, only: list[str] | None = None) -> DataFrame:
     """Decode the ``value`` of each record into flat columns after ``keep``.
 
-    Adds every field of the subjects' latest schemas and ``decoded``.
+    Adds the fields of the subjects' latest schemas (all, or those in
+    ``only``) and ``decoded``.
     """
     topic = F.col("topic") if len(subjects) > 1 else None
-    rec = decode_frames(F.col("value"), subjects, topic=topic, use_header=use_header)
+    rec = decode_frames(F.col("value"), subjects, topic=topic, use_header=use_header, only=only)
     return records.select(*keep, rec.alias("_rec")).select(*keep, "_rec.*")
 
 
 def land_topic(messages: DataFrame, subjects: dict[str, SubjectSchemas], topic: str,
                keep: tuple = ("partition", "offset"), extra: tuple = (),
-               dedupe: bool = True) -> DataFrame:
+               dedupe: bool = True, only: list[str] | None = None) -> DataFrame:
     """Decoded rows of one topic with a parsed ``event_ts``.
 
     One row per record; unreadable records keep their identity with all
@@ -87,9 +88,12 @@ def land_topic(messages: DataFrame, subjects: dict[str, SubjectSchemas], topic:
     ``timestamp``) to carry along, renamed with a ``broker_`` prefix.  A job
     whose result cannot change when a record appears twice (distinct counts,
     latest-row picks, session pairing) passes ``dedupe=False`` and saves the
-    shuffle that removes copies.
+    shuffle that removes copies.  ``only`` limits the decoded fields (the
+    event time's source field is always kept).
     """
     subject = {topic: subjects[topic]}
+    if only is not None:
+        only = list(dict.fromkeys([*only, "event_time" if topic == CATALOG_TOPIC else "timestamp"]))
     cols = ["value", *keep, *extra]
     if dedupe:
         records = distinct_records(messages, [topic], cols)
@@ -98,25 +102,31 @@ def land_topic(messages: DataFrame, subjects: dict[str, SubjectSchemas], topic:
     for c in extra:
         records = records.withColumnRenamed(c, f"broker_{c}")
     carry = [*keep, *(f"broker_{c}" for c in extra)]
-    decoded = decode_records(records, subject, carry)
+    decoded = decode_records(records, subject, carry, only=only)
     fields = [c for c in decoded.columns if c not in carry and c != "decoded"]
     return decoded.select(*keep, *fields, event_time(topic).alias("event_ts"),
                           *(f"broker_{c}" for c in extra))
 
 
+CONFORMED_FIELDS = ["user_id", "event_name", "timestamp", "age", "masked_email", "preferred_language",
+                    "item_id", "cart_id", "payment_method"]
+
+
 def conform_user_events(messages: DataFrame, subjects: dict[str, SubjectSchemas],
-                        with_decoded: bool = False) -> DataFrame:
+                        with_decoded: bool = False, fields: list[str] | None = None) -> DataFrame:
     """The six user event kinds in one table with every contract field.
 
     Decodes all six topics in one pass (one decoder call per Arrow batch);
-    fields a kind lacks are null and ``referrer`` is dropped.
+    fields a kind lacks are null and ``referrer`` is dropped.  ``fields``
+    narrows the decoded fields for jobs that need only some of them.
     """
     present = {t: subjects[t] for t in USER_TOPICS if t in subjects}
     records = distinct_records(messages, USER_TOPICS, ["value"])
-    decoded = decode_records(records, present, RECORD_ID)
-    out = ["topic", "partition", "offset", "user_id", "event_name", "timestamp",
-           parse_utc_time(F.col("timestamp"), ISO_EVENT_TIME).alias("event_ts"),
-           "age", "masked_email", "preferred_language", "item_id", "cart_id", "payment_method"]
+    wanted = CONFORMED_FIELDS if fields is None else [f for f in CONFORMED_FIELDS if f in fields or f == "timestamp"]
+    decoded = decode_records(records, present, RECORD_ID, only=wanted)
+    event_ts = parse_utc_time(F.col("timestamp"), ISO_EVENT_TIME).alias("event_ts")
+    out = ["topic", "partition", "offset", *wanted[:3], event_ts, *wanted[3:]] if fields is None else \
+        ["topic", "partition", "offset", *wanted, event_ts]
     if with_decoded:
         out.append("decoded")
     return decoded.select(*out)

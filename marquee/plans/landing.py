@@ -26,10 +26,11 @@ def _inputs(spark: SparkSession, root: str, topics: list[str]):
     return messages, subjects
 
 
-def land(spark: SparkSession, root: str, topic: str, extra: tuple = (), dedupe: bool = True) -> DataFrame:
+def land(spark: SparkSession, root: str, topic: str, extra: tuple = (), dedupe: bool = True,
+         only: list[str] | None = None) -> DataFrame:
     """Decoded rows of one topic (see ``marquee.operators.landing.land_topic``)."""
     messages, subjects = _inputs(spark, root, [topic])
-    return L.land_topic(messages, subjects, topic, extra=extra, dedupe=dedupe)
+    return L.land_topic(messages, subjects, topic, extra=extra, dedupe=dedupe, only=only)
 
 
 def land_registrations(spark: SparkSession, root: str) -> DataFrame:
@@ -128,7 +129,8 @@ def decoded_all_topics(spark: SparkSession, root: str) -> DataFrame:
     messages, subjects = _inputs(spark, root, L.ALL_TOPICS)
     records = L.distinct_records(messages, L.ALL_TOPICS, ["value", "timestamp"]) \
         .withColumnRenamed("timestamp", "broker_timestamp")
-    decoded = L.decode_records(records, subjects, ["topic", "partition", "offset", "broker_timestamp"])
+    decoded = L.decode_records(records, subjects, ["topic", "partition", "offset", "broker_timestamp"],
+                               only=["timestamp", "event_time"])
     event_ts = F.when(F.col("topic") == L.CATALOG_TOPIC, L.event_time(L.CATALOG_TOPIC)) \
         .otherwise(L.event_time(L.SIGN_IN_TOPIC))
     return decoded.withColumn("event_ts", event_ts)

@@ -12,8 +12,9 @@ from marquee.session import materialize
 
 def _registrations(spark: SparkSession, root: str, broker_time: bool = False,
                    dedupe: bool = True) -> DataFrame:
+    """Registration rows with the fields window metrics use (user and event time)."""
     extra = ("timestamp",) if broker_time else ()
-    return land(spark, root, L.REGISTRATION_TOPIC, extra=extra, dedupe=dedupe)
+    return land(spark, root, L.REGISTRATION_TOPIC, extra=extra, dedupe=dedupe, only=["user_id"])
 
 
 def registrations_tumbling(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +52,7 @@ def approx_distinct_users_sliding(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_item_totals(spark: SparkSession, root: str) -> DataFrame:
     """Sum of catalog list prices per movie per UTC day over the catalog topic."""
-    return windows.daily_item_totals(land(spark, root, L.CATALOG_TOPIC))
+    return windows.daily_item_totals(land(spark, root, L.CATALOG_TOPIC, only=["movie_id", "parsed_price"]))
 
 
 def registration_windows_minute_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -66,6 +67,6 @@ def registration_windows_minute_batches(spark: SparkSession, root: str) -> DataF
 
 def movie_daily_totals_minute_batches(spark: SparkSession, root: str) -> DataFrame:
     """Latest update-mode daily totals when catalog events arrive one broker minute per batch."""
-    rows = materialize(land(spark, root, L.CATALOG_TOPIC, extra=("timestamp",))
+    rows = materialize(land(spark, root, L.CATALOG_TOPIC, extra=("timestamp",), only=["movie_id", "parsed_price"])
                        .select("movie_id", "parsed_price", "event_ts", "broker_timestamp"))
     return lateness.replayed_daily_totals(rows)

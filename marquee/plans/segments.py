@@ -13,5 +13,6 @@ from marquee.sources.tables import read_table
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     """Profile and segment per user from the six user topics and the stored users."""
     messages, subjects = _inputs(spark, root, L.USER_TOPICS)
-    conformed = L.conform_user_events(messages, subjects)
+    conformed = L.conform_user_events(messages, subjects,
+                                      fields=["user_id", "age", "preferred_language"])
     return G.customer_segments(conformed, read_table(spark, root, "stored_users"))

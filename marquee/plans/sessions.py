@@ -12,8 +12,8 @@ from marquee.plans.landing import _inputs
 def session_events(spark: SparkSession, root: str) -> DataFrame:
     messages, subjects = _inputs(spark, root, [L.SIGN_IN_TOPIC, L.SIGN_OUT_TOPIC])
     # A repeated sign-in or sign-out changes no session, so copies need no removal.
-    return N.session_events(L.land_topic(messages, subjects, L.SIGN_IN_TOPIC, dedupe=False),
-                            L.land_topic(messages, subjects, L.SIGN_OUT_TOPIC, dedupe=False))
+    return N.session_events(L.land_topic(messages, subjects, L.SIGN_IN_TOPIC, dedupe=False, only=["user_id"]),
+                            L.land_topic(messages, subjects, L.SIGN_OUT_TOPIC, dedupe=False, only=["user_id"]))
 
 
 def pair_sessions(spark: SparkSession, root: str) -> DataFrame:
