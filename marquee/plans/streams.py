@@ -8,13 +8,15 @@ tables live in a fresh folder below ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import catalog as C
 from marquee.operators import landing as L
 from marquee.operators import sales as S
-from marquee.session import new_run_dir, use_utc
+from marquee.session import SESSION_DEFAULTS, new_run_dir, use_utc
 from marquee.sources.registry import load_subjects
 from marquee.sources.tables import read_table, schema_registry, topic_messages
 from marquee.sources.topics import topic_stream
@@ -31,13 +33,41 @@ def table_source(spark: SparkSession, root: str):
     return lambda topics: topic_stream(spark, topics, path=root, glob=TOPIC_FILE)
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def stream_settings(spark: SparkSession, state_partitions: int | None = None):
+    """Settings a stateful stream fixes at its first start: state partitions and store.
+
+    State partitions default to the cluster's parallelism (pass a number
+    sized to the production rate instead); the state store is RocksDB.  The
+    session's own values are restored afterwards.
+    """
+    wanted = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
+              STATE_PROVIDER: SESSION_DEFAULTS[STATE_PROVIDER]}
+    before = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def _run(rows: DataFrame, table: str, checkpoint: str, mode: str, name: str,
-         trigger: dict | None = None) -> None:
-    q = (rows.writeStream.outputMode(mode)
-         .foreachBatch(idempotent_writer(table, with_processing_time=True))
-         .option("checkpointLocation", checkpoint).queryName(name)
-         .trigger(**(trigger or AVAILABLE_NOW)).start())
-    q.awaitTermination()
+         trigger: dict | None = None, state_partitions: int | None = None) -> None:
+    spark = rows.sparkSession
+    with stream_settings(spark, state_partitions):
+        q = (rows.writeStream.outputMode(mode)
+             .foreachBatch(idempotent_writer(table, with_processing_time=True))
+             .option("checkpointLocation", checkpoint).queryName(name)
+             .trigger(**(trigger or AVAILABLE_NOW)).start())
+        q.awaitTermination()
 
 
 def _empty_like(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
@@ -147,11 +177,12 @@ def session_metrics_stream(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "streams/sessions")
     changes = session_state.session_changes(session_events_stream(spark, root))
     table = f"{run}/session_changes"
-    q = (changes.writeStream.outputMode("append")
-         .foreachBatch(idempotent_writer(table))
-         .option("checkpointLocation", f"{run}/checkpoint").queryName("sessions")
-         .trigger(**AVAILABLE_NOW).start())
-    q.awaitTermination()
+    with stream_settings(spark):
+        q = (changes.writeStream.outputMode("append")
+             .foreachBatch(idempotent_writer(table))
+             .option("checkpointLocation", f"{run}/checkpoint").queryName("sessions")
+             .trigger(**AVAILABLE_NOW).start())
+        q.awaitTermination()
     out = read_batches(spark, table)
     if out is None:
         return _empty_like(spark, {"user_id": "bigint", "session_start": "timestamp",
