@@ -151,3 +151,26 @@ def payment_mix_daily(checkouts: DataFrame, cart_table: DataFrame, latest: DataF
                  F.count(F.when(priced, 1)).alias("priced_checkouts"),
                  F.coalesce(F.sum(F.when(priced, F.col("purchase_amount").cast("double"))), F.lit(0.0))
                  .alias("revenue")))
+
+
+def catalog_topic_drift(latest: DataFrame, topic_latest: DataFrame) -> DataFrame:
+    """Movies whose latest catalog event on the topic differs from the current catalog files.
+
+    ``drift`` is missing_on_topic, missing_in_files, title, price or
+    title_and_price.  Both sides hold one row per movie, so the full outer
+    join moves one row per movie and side.
+    """
+    files = latest.select("movie_id", F.col("title").alias("file_title"),
+                          F.col("parsed_price").alias("file_price"), F.lit(True).alias("_f"))
+    topic = topic_latest.select("movie_id", F.col("title").alias("topic_title"),
+                                F.col("parsed_price").alias("topic_price"), F.lit(True).alias("_t"))
+    j = files.join(topic, "movie_id", "full")
+    title_diff = ~F.col("file_title").eqNullSafe(F.col("topic_title"))
+    price_diff = ~F.col("file_price").eqNullSafe(F.col("topic_price"))
+    drift = (F.when(F.col("_t").isNull(), "missing_on_topic")
+             .when(F.col("_f").isNull(), "missing_in_files")
+             .when(title_diff & price_diff, "title_and_price")
+             .when(title_diff, "title")
+             .when(price_diff, "price"))
+    return (j.select("movie_id", "file_title", "file_price", "topic_title", "topic_price", drift.alias("drift"))
+            .where(F.col("drift").isNotNull()))

@@ -66,3 +66,9 @@ def movie_funnel(spark: SparkSession, root: str) -> DataFrame:
 def payment_mix_daily(spark: SparkSession, root: str) -> DataFrame:
     """Checkouts, priced checkouts and revenue per UTC day and payment method as sent."""
     return S.payment_mix_daily(*_pricing_inputs(spark, root))
+
+
+def catalog_topic_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Movies whose latest published catalog event differs from the current catalog files."""
+    return S.catalog_topic_drift(C.latest_catalog(read_table(spark, root, "catalog_lines")),
+                                 catalog_topic_latest(spark, root))

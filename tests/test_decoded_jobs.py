@@ -339,3 +339,31 @@ def test_payment_mix_daily(spark, root):
                 mix[k][2] += catalog[movie]
     assert_same_rows(spark_rows(sales.payment_mix_daily(spark, root)),
                      [(d, p, *v) for (d, p), v in mix.items()])
+
+
+def test_catalog_topic_drift(spark, root):
+    from compare import duck
+    from marquee.plans import sales
+    from marquee.plans.catalog import LATEST_CATALOG_SQL
+    files = {r[0]: (r[1], r[2]) for r in duck(root).execute(LATEST_CATALOG_SQL).fetchall()}
+    topic = {}
+    for r in B.land(root, "movies_catalog_enriched"):
+        if r["movie_id"] is None:
+            continue
+        k = (r["broker_timestamp"], r["partition"], r["offset"])
+        if r["movie_id"] not in topic or k > topic[r["movie_id"]][0]:
+            topic[r["movie_id"]] = (k, (r["title"], r["parsed_price"]))
+    expected = []
+    for m in set(files) | set(topic):
+        f, t = files.get(m), topic.get(m, (None, None))[1]
+        if t is None:
+            drift = "missing_on_topic"
+        elif f is None:
+            drift = "missing_in_files"
+        else:
+            dt_, dp = f[0] != t[0], f[1] != t[1]
+            drift = "title_and_price" if dt_ and dp else "title" if dt_ else "price" if dp else None
+        if drift:
+            expected.append((m, drift))
+    got = spark_rows(sales.catalog_topic_drift(spark, root), ["movie_id", "drift"])
+    assert_same_rows(got, expected)
