@@ -28,8 +28,8 @@ STEP = 0.01
 
 
 def windows_of(text: bytes) -> np.ndarray:
-    """The whole text in rows of ``WINDOW`` bytes, white space runs as one space."""
-    packed = b" ".join(text.split())
+    """The whole text in rows of ``WINDOW`` bytes, A-Z in lower case, white space runs as one space."""
+    packed = b" ".join(text.lower().split())
     rows = max(1, -(-len(packed) // WINDOW))
     return np.frombuffer(packed.ljust(rows * WINDOW, b"\0"), np.uint8).reshape(rows, WINDOW)
 

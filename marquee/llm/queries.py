@@ -6,10 +6,10 @@ page or finding, with the production settings of its operator.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm import quality, simhash, toxicity
+from marquee.llm import language, mixing, quality, simhash, toxicity
 from marquee.sources.tables import read_table
 
 
@@ -47,3 +47,25 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
               .select("doc_id", F.col("quality").alias("label")))
     return quality.score_quality(docs, labels).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def _ranked_weights(docs: DataFrame) -> DataFrame:
+    """Weights 5, 2, 1, 5, ... for the sources in code point order, a null source last."""
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1   # one row per source
+    return docs.select("source").distinct().select(
+        "source", F.element_at(F.array(*map(F.lit, (5.0, 2.0, 1.0))), (place % 3 + 1).cast("int")).alias("weight"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its source's target size and the words that the mix takes from it."""
+    docs = read_table(spark, folder, "documents")
+    return mixing.mix_sources(docs, _ranked_weights(docs)).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its predicted language, learnt from three quarters of the named ones."""
+    docs, held_out = read_table(spark, folder, "documents"), _held_out(4, 2)
+    labels = docs.where(~held_out & F.col("lang").isNotNull()).select("doc_id", F.col("lang").alias("label"))
+    return language.identify_languages(docs, labels).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
