@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.texts import broadcast_if_small
 from marquee.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BITS = 16                # a source's documents are dealt into 2^16 slices by their place
-BROADCAST_SOURCES = 100_000    # plans with more sources are joined by a shuffle
 
 
 def word_count(text: Column) -> Column:
@@ -39,8 +39,7 @@ def water_fill(sources: DataFrame, max_epochs: float) -> DataFrame:
 
 def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """``rows`` with the columns of their source's plan; a null source is a source of its own."""
-    plan = plan.withColumnRenamed("source", "planned_source")
-    plan = F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
+    plan = broadcast_if_small(plan.withColumnRenamed("source", "planned_source"))
     return rows.join(plan, F.col("source").eqNullSafe(F.col("planned_source"))).drop("planned_source")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm import language, mixing, quality, simhash, toxicity
+from marquee.llm import contamination, language, mixing, quality, repeats, simhash, toxicity
 from marquee.sources.tables import read_table
 
 
@@ -69,3 +69,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     labels = docs.where(~held_out & F.col("lang").isNotNull()).select("doc_id", F.col("lang").alias("label"))
     return language.identify_languages(docs, labels).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (document, benchmark item) pair in which the document contains the item."""
+    return contamination.contained_items(read_table(spark, folder, "documents"),
+                                         read_table(spark, folder, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its words, those removed as repeats and a digest of the text that stays."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 100_000     # narrow rows; larger tables are joined by a shuffle
+TEXTS_AT_ONCE = 500
 TextFunction = Callable[[Iterator[bytes | None]], list]
 
 
@@ -25,6 +28,27 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, function: TextFunctio
     return rows.mapInArrow(batches, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, {columns}")
 
 
+def map_lists(docs: DataFrame, id_col: str, text_col: str, function: Callable[[bytes | None], tuple],
+              columns: str) -> DataFrame:
+    """(id_col, *columns), any number of rows for each text: ``function`` returns a number array for each column."""
+    schema = [c.strip().split() for c in columns.split(",")]
+    kinds = [{"long": np.int64, "int": np.int32}[kind] for _, kind in schema]
+
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                lists = [function(text.as_py()) for text in part.column(1)]
+                owners = np.repeat(np.arange(len(lists)), [len(x[0]) for x in lists])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(owners))]
+                    + [pa.array(np.concatenate(x).astype(kind)) for x, kind in zip(zip(*lists), kinds)],
+                    names=[id_col, *(name for name, _ in schema)])
+
+    rows = docs.select(id_col, F.col(text_col).cast("binary").alias("text"))
+    return rows.mapInArrow(batches, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, {columns}")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, longest: int,
                     id_col: str = "doc_id", text_col: str = "text") -> tuple[list[bytes], list]:
     """Texts and labels of about ``per_class`` rows of each class, for training on the driver.
@@ -44,3 +68,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, longest:
             .select("sampled_id", F.col(text_col).cast("binary").alias("text"), "label").collect())
     rows.sort(key=lambda r: (r["sampled_id"], r["text"]))
     return [bytes(r["text"]) for r in rows], [r["label"] for r in rows]
+
+
+def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``table`` marked for a broadcast if a count finds at most ``rows`` rows, else as it is."""
+    return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
