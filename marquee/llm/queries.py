@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm import contamination, language, mixing, quality, repeats, simhash, toxicity
+from marquee.llm import contamination, language, mixing, quality, repeats, simhash, toxicity, versions
+from marquee.llm.neighbours import with_next
 from marquee.sources.tables import read_table
 
 
@@ -82,3 +83,20 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, how near it is to an edited version and to the next document.
+
+    The edited version has the last quarter of the text replaced by as many
+    characters from the start of the next document.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = (with_next(docs, "doc_id", "text", "next_text").withColumn("n_chars", F.length("text").cast("long"))
+            .withColumn("replaced", F.floor(F.col("n_chars") / 4).cast("int"))
+            .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - F.col("replaced")),
+                                           F.substring("next_text", F.lit(1), F.col("replaced"))))
+            .withColumn("edited_sha256", F.sha2("edited", 256)))
+    return versions.compare_versions(
+        rows, "doc_id", {"text": "fingerprint", "edited": "edited_fingerprint", "next_text": None},
+        {"near_edited": ("text", "edited"), "near_next": ("text", "next_text")}, ("n_chars", "edited_sha256"))
