@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm import contamination, language, mixing, quality, repeats, simhash, toxicity, versions
+from marquee.llm import contamination, language, mixing, page_text, quality, repeats, simhash, token_counts, toxicity, versions
 from marquee.llm.neighbours import with_next
 from marquee.sources.tables import read_table
 
@@ -50,7 +50,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
 
 
-def _ranked_weights(docs: DataFrame) -> DataFrame:
+def ranked_weights(docs: DataFrame) -> DataFrame:
     """Weights 5, 2, 1, 5, ... for the sources in code point order, a null source last."""
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1   # one row per source
     return docs.select("source").distinct().select(
@@ -60,7 +60,7 @@ def _ranked_weights(docs: DataFrame) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its source's target size and the words that the mix takes from it."""
     docs = read_table(spark, folder, "documents")
-    return mixing.mix_sources(docs, _ranked_weights(docs)).select(
+    return mixing.mix_sources(docs, ranked_weights(docs)).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
@@ -100,3 +100,14 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return versions.compare_versions(
         rows, "doc_id", {"text": "fingerprint", "edited": "edited_fingerprint", "next_text": None},
         {"near_edited": ("text", "edited"), "near_next": ("text", "next_text")}, ("n_chars", "edited_sha256"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page's main text, without what surrounds the article."""
+    found = page_text.extract_main_text(read_table(spark, folder, "pages"), carried=("url",))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every document with its characters and tokens."""
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), ("text",))

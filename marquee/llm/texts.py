@@ -14,23 +14,29 @@ TEXTS_AT_ONCE = 500
 TextFunction = Callable[[Iterator[bytes | None]], list]
 
 
-def map_texts(docs: DataFrame, id_col: str, text_col: str, function: TextFunction, columns: str) -> DataFrame:
-    """(id_col, *columns) for every row: ``function`` gets the UTF-8 texts of a batch, one
+def map_texts(docs: DataFrame, id_col: str, text_col: str, function: TextFunction, columns: str,
+              carried: tuple[str, ...] = ()) -> DataFrame:
+    """(id_col, *carried, *columns) for every row: ``function`` gets the UTF-8 texts of a batch, one
     after another, and returns an array for each of ``columns`` (a DDL list)."""
     names = [c.strip().split()[0] for c in columns.split(",")]
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             results = function(text.as_py() for text in batch.column(1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, results)], names=[id_col, *names])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], *map(pa.array, results)],
+                                             names=[id_col, *carried, *names])
 
-    rows = docs.select(id_col, F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(batches, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, {columns}")
+    rows = docs.select(id_col, F.col(text_col).cast("binary").alias("utf8"), *carried)
+    schema = docs.select(id_col, *carried).schema
+    for column in columns.split(","):
+        schema = schema.add(*column.split())
+    return rows.mapInArrow(batches, schema)
 
 
 def map_lists(docs: DataFrame, id_col: str, text_col: str, function: Callable[[bytes | None], tuple],
               columns: str) -> DataFrame:
-    """(id_col, *columns), any number of rows for each text: ``function`` returns a number array for each column."""
+    """(id_col, *columns), any number of rows for each text: ``function`` gets it as UTF-8
+    bytes (a column of text arrays: as a list) and returns a number array for each column."""
     schema = [c.strip().split() for c in columns.split(",")]
     kinds = [{"long": np.int64, "int": np.int32}[kind] for _, kind in schema]
 
@@ -45,7 +51,8 @@ def map_lists(docs: DataFrame, id_col: str, text_col: str, function: Callable[[b
                     + [pa.array(np.concatenate(x).astype(kind)) for x, kind in zip(zip(*lists), kinds)],
                     names=[id_col, *(name for name, _ in schema)])
 
-    rows = docs.select(id_col, F.col(text_col).cast("binary").alias("text"))
+    kind = docs.schema[text_col].dataType.simpleString().replace("string", "binary")
+    rows = docs.select(id_col, F.col(text_col).cast(kind).alias("text"))
     return rows.mapInArrow(batches, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, {columns}")
 
 
@@ -73,3 +80,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, longest:
 def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``table`` marked for a broadcast if a count finds at most ``rows`` rows, else as it is."""
     return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
+
+
+def unused_name(table: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``table`` is called so."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

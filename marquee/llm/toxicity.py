@@ -96,8 +96,9 @@ def train(texts: list[bytes | None], toxic: np.ndarray) -> ToxicityModel:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   per_class: int = 2000, longest: int = 20_000) -> DataFrame:
-    """(id_col, score) for every document: the chance, 0 to 1, that it is toxic.
+                   per_class: int = 2000, longest: int = 20_000, carried: tuple[str, ...] = (),
+                   score_col: str = "score") -> DataFrame:
+    """(id_col, ``carried`` columns, score) for every document: the chance, 0 to 1, that it is toxic.
 
     ``labels`` (id_col, label 0 or 1) names the documents to learn from; at
     most about ``per_class`` of each class, none over ``longest`` characters,
@@ -106,4 +107,5 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """
     texts, toxic = labelled_sample(docs, labels, per_class, longest, id_col, text_col)
     model = train(texts, np.array(toxic, np.float64))
-    return map_texts(docs, id_col, text_col, lambda batch: [model.scores(batch)], "score double")
+    return map_texts(docs, id_col, text_col, lambda batch: [model.scores(batch)],
+                     f"{score_col} double", carried)
