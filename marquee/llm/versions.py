@@ -75,7 +75,9 @@ def peel(table: np.ndarray, n_rows: int, cells: int) -> tuple[np.ndarray, np.nda
         digest = np.where(sign < 0, np.uint64(0) - total, total)
         alone = (sign != 0) & (np.where(sign < 0, np.uint64(0) - check, check) == _mix(digest, 0))
         digest, sign, rows = digest[alone], sign[alone], touched[alone] // cells
-        _, once = np.unique(digest + rows.astype(np.uint64) * np.uint64(BASE), return_index=True)
+        order = np.lexsort((digest, rows))   # a digest may be alone in several cells
+        digest, sign, rows = digest[order], sign[order], rows[order]
+        once = np.append(True, (digest[1:] != digest[:-1]) | (rows[1:] != rows[:-1]))[:len(rows)]
         digest, sign, rows = digest[once], sign[once], rows[once]
         found.append((digest, rows, sign))
         change = sign.astype(np.uint64)
