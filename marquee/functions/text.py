@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 INVALID_EMAIL = "invalid_email"
 
 # Zoneless ISO time text of user events: date, 'T', time, optional 1-6 digit fraction.
-ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # Publish time text of catalog events: date, space, time in whole seconds.
-CATALOG_EVENT_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+CATALOG_EVENT_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def mask_email(email: Column) -> Column:

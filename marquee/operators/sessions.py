@@ -65,22 +65,24 @@ def _ceil_to(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(F.ceil(secs / step).cast("bigint") * step)
 
 
-def active_sessions(sessions: DataFrame, every_seconds: int = REPORT_EVERY_SECONDS) -> DataFrame:
-    """Sessions open at each reporting instant, zero instants included.
+def active_session_metrics(sessions: DataFrame, every_seconds: int = REPORT_EVERY_SECONDS) -> DataFrame:
+    """Sessions open at each reporting instant and their mean age in seconds, instants without any included.
 
     A session is active at t when start <= t < end (or it has no end), so it
-    adds 1 from the first instant at or after its start and removes it at the
-    first instant at or after its end.  The deltas are summed per instant on
-    the executors; the running sum then runs over the instant table, whose
-    size is bounded by the time span (one row per reporting instant), not by
-    the number of sessions.
+    adds itself from the first instant at or after its start and is taken off
+    at the first instant at or after its end.  The changes are summed per
+    instant on the executors; the running sums then run over the instant
+    table, whose size is bounded by the time span (one row per reporting
+    instant), not by the number of sessions.
     """
     sessions = materialize(sessions.select("session_start", "session_end"))
+    begun = F.unix_micros("session_start").cast("decimal(38,0)")
     starts = sessions.select(_ceil_to(F.col("session_start"), every_seconds).alias("at"),
-                             F.lit(1).alias("d"))
+                             F.lit(1).alias("d"), begun.alias("begun"))
     ends = (sessions.where(F.col("session_end").isNotNull())
-            .select(_ceil_to(F.col("session_end"), every_seconds).alias("at"), F.lit(-1).alias("d")))
-    deltas = starts.unionByName(ends).groupBy("at").agg(F.sum("d").alias("d"))
+            .select(_ceil_to(F.col("session_end"), every_seconds).alias("at"), F.lit(-1).alias("d"),
+                    (-begun).alias("begun")))
+    deltas = starts.unionByName(ends).groupBy("at").agg(F.sum("d").alias("d"), F.sum("begun").alias("begun"))
     span = sessions.agg(F.min("session_start").alias("lo"),
                         F.greatest(F.max("session_start"), F.max("session_end")).alias("hi"))
     instants = (span.where(F.col("lo").isNotNull())
@@ -88,9 +90,17 @@ def active_sessions(sessions: DataFrame, every_seconds: int = REPORT_EVERY_SECON
                                              _ceil_to(F.col("hi"), every_seconds),
                                              F.expr(f"INTERVAL {every_seconds} SECONDS"))).alias("at")))
     w = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (instants.join(deltas, "at", "left")
-            .select("at", F.sum(F.coalesce(F.col("d"), F.lit(0))).over(w).cast("bigint")
-                    .alias("active_sessions")))
+    open_now = instants.join(deltas, "at", "left").select(
+        "at", F.coalesce(F.sum("d").over(w), F.lit(0)).cast("bigint").alias("active_sessions"),
+        F.sum("begun").over(w).alias("begun"))
+    age = F.unix_micros("at") * F.col("active_sessions").cast("decimal(10,0)") - F.col("begun")
+    return open_now.select("at", "active_sessions", F.when(
+        F.col("active_sessions") > 0, age.cast("double") / F.col("active_sessions") / 1_000_000).alias("avg_active_seconds"))
+
+
+def active_sessions(sessions: DataFrame, every_seconds: int = REPORT_EVERY_SECONDS) -> DataFrame:
+    """Sessions open at each reporting instant, zero instants included."""
+    return active_session_metrics(sessions, every_seconds).select("at", "active_sessions")
 
 
 def avg_session_duration(sessions: DataFrame) -> DataFrame:

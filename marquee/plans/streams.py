@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from marquee.operators import catalog as C
 from marquee.operators import landing as L
 from marquee.operators import sales as S
-from marquee.session import SESSION_DEFAULTS, new_run_dir, use_utc
+from marquee.operators import sessions as N
+from marquee.session import SESSION_DEFAULTS, materialize, new_run_dir, table_path, use_utc
 from marquee.sources.registry import load_subjects
+from marquee.sources.sinks import is_folder
 from marquee.sources.tables import read_table, schema_registry, topic_messages
 from marquee.sources.topics import topic_stream
 from marquee.streaming import ingest, metrics
@@ -29,7 +31,13 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def table_source(spark: SparkSession, root: str):
-    """A function returning the stream of some topics from the folder's topic records."""
+    """A function returning the stream of some topics from the folder's topic records.
+
+    The records may be one Parquet file or a folder of part files.
+    """
+    table = table_path(root, "topic_messages")
+    if is_folder(spark, table):
+        return lambda topics: topic_stream(spark, topics, path=table)
     return lambda topics: topic_stream(spark, topics, path=root, glob=TOPIC_FILE)
 
 
@@ -120,28 +128,28 @@ def movie_daily_list_totals(spark: SparkSession, root: str) -> DataFrame:
 def checkout_sales_stream(spark: SparkSession, root: str) -> DataFrame:
     """Running sales per movie from the checkout stream, priced through carts and the catalog.
 
-    The cart table and the current catalog are static sides of a
-    stream-static join, read when the query starts; a long-running deployment
-    restarts the query (from its checkpoint) to pick up new catalog
-    deliveries and stored carts.
+    Each micro-batch loads its new checkouts and writes what they add to each
+    movie, so a record that comes late or twice counts exactly once.  Carts and
+    the current catalog are written once when the query starts; a long-running
+    deployment restarts it, from its checkpoint, to pick up new ones.
     """
     use_utc(spark)
     run = new_run_dir(spark, "streams/checkout_sales")
     subjects = load_subjects(schema_registry(spark, root), [L.CHECKOUT_TOPIC, L.CART_TOPIC])
-    checkouts = ingest.land_stream(table_source(spark, root)([L.CHECKOUT_TOPIC]), subjects,
-                                   L.CHECKOUT_TOPIC)
+    checkouts = ingest.land_stream(table_source(spark, root)([L.CHECKOUT_TOPIC]), subjects, L.CHECKOUT_TOPIC)
     adds = L.land_topic(topic_messages(spark, root), subjects, L.CART_TOPIC, extra=("timestamp",))
-    cart_table = S.carts(read_table(spark, root, "stored_carts"), adds)
-    latest = C.latest_catalog(read_table(spark, root, "catalog_lines"))
-    totals = metrics.checkout_sales_totals(checkouts, cart_table, latest)
-    table = f"{run}/checkout_sales"
-    _run(totals, table, f"{run}/checkpoint", "update", "checkout_sales")
-    cols = {"movie_id": "int", "total_sales": "double", "checkouts": "bigint",
-            "processing_time": "timestamp"}
-    out = read_batches(spark, table)
+    cart_table = materialize(S.carts(read_table(spark, root, "stored_carts"), adds))
+    latest = materialize(C.latest_catalog(read_table(spark, root, "catalog_lines")))
+    writer = metrics.checkout_sales_writer(spark, run, cart_table, latest)
+    with stream_settings(spark):
+        (checkouts.writeStream.foreachBatch(writer).option("checkpointLocation", f"{run}/checkpoint")
+         .queryName("checkout_sales").trigger(**AVAILABLE_NOW).start().awaitTermination())
+    out = read_batches(spark, f"{run}/added_sales")
     if out is None:
-        return _empty_like(spark, cols)
-    return latest_per_key(out, ["movie_id"]).select(*cols)
+        return _empty_like(spark, {"movie_id": "int", "total_sales": "double", "checkouts": "bigint",
+                                   "processing_time": "timestamp"})
+    return out.groupBy("movie_id").agg(F.sum("total_sales").alias("total_sales"), F.sum("checkouts").alias("checkouts"),
+                                       F.max("processing_time").alias("processing_time"))
 
 
 def topics_to_tables(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
@@ -154,9 +162,8 @@ def topics_to_tables(spark: SparkSession, root: str, run_dir: str | None = None)
     return ingest.route_report(spark, run)
 
 
-def session_events_stream(spark: SparkSession, root: str, watermark: str = metrics.WATERMARK,
-                          source=None) -> DataFrame:
-    """Sign-in and sign-out events of the two topics as one watermarked stream of (user, time, kind)."""
+def session_events_stream(spark: SparkSession, root: str, source=None) -> DataFrame:
+    """Sign-in and sign-out events of the two topics as one stream of (user_id, event_ts, kind)."""
     topics = [L.SIGN_IN_TOPIC, L.SIGN_OUT_TOPIC]
     subjects = load_subjects(schema_registry(spark, root), topics)
     stream = (source or table_source(spark, root))(topics)
@@ -164,27 +171,34 @@ def session_events_stream(spark: SparkSession, root: str, watermark: str = metri
                                ["topic", "partition", "offset"])
     # Copies of an event need no removal: a repeated sign-in or sign-out
     # changes no session.
-    rows = (decoded.withColumn("event_ts", L.event_time(L.SIGN_IN_TOPIC))
-            .where(F.col("event_ts").isNotNull() & F.col("user_id").isNotNull())
-            .withWatermark("event_ts", watermark))
-    kind = F.when(F.col("topic") == L.SIGN_IN_TOPIC, F.lit(0)).otherwise(F.lit(1))
-    return rows.select("user_id", "event_ts", kind.alias("kind"))
+    kind = F.when(F.col("topic") == L.SIGN_IN_TOPIC, F.lit(N.SIGN_IN)).otherwise(F.lit(N.SIGN_OUT))
+    return (decoded.select("user_id", L.event_time(L.SIGN_IN_TOPIC).alias("event_ts"), kind.alias("kind"))
+            .where(F.col("event_ts").isNotNull() & F.col("user_id").isNotNull()))
 
 
-def session_metrics_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Sessions kept current from the sign-in and sign-out streams, via a session change table."""
+def run_session_stream(spark: SparkSession, root: str, source=None) -> str:
+    """Keep sessions and their metrics current from both topics; the folder with the written tables."""
     use_utc(spark)
     run = new_run_dir(spark, "streams/sessions")
-    changes = session_state.session_changes(session_events_stream(spark, root))
-    table = f"{run}/session_changes"
     with stream_settings(spark):
-        q = (changes.writeStream.outputMode("append")
-             .foreachBatch(idempotent_writer(table))
-             .option("checkpointLocation", f"{run}/checkpoint").queryName("sessions")
-             .trigger(**AVAILABLE_NOW).start())
-        q.awaitTermination()
-    out = read_batches(spark, table)
+        (session_events_stream(spark, root, source).writeStream
+         .foreachBatch(session_state.session_writer(spark, run))
+         .option("checkpointLocation", f"{run}/checkpoint").queryName("sessions")
+         .trigger(**AVAILABLE_NOW).start().awaitTermination())
+    return run
+
+
+def session_metrics_stream(spark: SparkSession, root: str, source=None) -> DataFrame:
+    """Every user's sessions as the sign-in and sign-out streams leave them."""
+    out = read_batches(spark, f"{run_session_stream(spark, root, source)}/sessions")
     if out is None:
-        return _empty_like(spark, {"user_id": "bigint", "session_start": "timestamp",
-                                   "session_end": "timestamp"})
+        return _empty_like(spark, {"user_id": "bigint", "session_start": "timestamp", "session_end": "timestamp"})
     return session_state.current_sessions(out)
+
+
+def live_session_metrics(spark: SparkSession, root: str, source=None) -> DataFrame:
+    """Active sessions and their mean age at every reporting instant, as the streams leave them."""
+    out = read_batches(spark, f"{run_session_stream(spark, root, source)}/metrics")
+    if out is None:
+        return _empty_like(spark, {"at": "timestamp", "active_sessions": "bigint", "avg_active_seconds": "double"})
+    return session_state.current_metrics(out)

@@ -2,9 +2,8 @@
 
 A registry holds a handful of schema versions per subject.  A decoder needs
 the schema text when the plan is built (as ``from_avro`` does), so the
-versions of the requested subjects are read once on the driver.  The read is
-bounded: a registry with more versions than ``max_versions`` for the
-requested subjects is refused instead of being pulled into driver memory.
+versions of the requested subjects are read once on the driver.  A registry
+grows with releases of the producers, not with their messages.
 """
 
 from __future__ import annotations
@@ -14,16 +13,13 @@ from pyspark.sql import functions as F
 
 from marquee.functions.avro import SubjectSchemas
 
-MAX_VERSIONS = 10_000
-
 
 def subject_of(topic: str) -> str:
     """The value subject a topic's schemas are registered under."""
     return f"{topic}-value"
 
 
-def load_subjects(registry: DataFrame, topics: list[str],
-                  max_versions: int = MAX_VERSIONS) -> dict[str, SubjectSchemas]:
+def load_subjects(registry: DataFrame, topics: list[str]) -> dict[str, SubjectSchemas]:
     """Registered versions of each topic's value subject, keyed by topic.
 
     Topics with no registered schema are left out.  The latest version is the
@@ -31,10 +27,7 @@ def load_subjects(registry: DataFrame, topics: list[str],
     """
     subjects = {subject_of(t): t for t in topics}
     rows = (registry.where(F.col("subject").isin(list(subjects)))
-            .select("schema_id", "subject", "version", "schema")
-            .limit(max_versions + 1).collect())
-    if len(rows) > max_versions:
-        raise ValueError(f"more than {max_versions} schema versions for {sorted(subjects)}")
+            .select("schema_id", "subject", "version", "schema").collect())
     out: dict[str, SubjectSchemas] = {}
     for subject, topic in subjects.items():
         versions = [r for r in rows if r["subject"] == subject]
@@ -44,11 +37,3 @@ def load_subjects(registry: DataFrame, topics: list[str],
         out[topic] = SubjectSchemas({int(r["schema_id"]): r["schema"] for r in versions},
                                     int(latest["schema_id"]))
     return out
-
-
-def schema_json(registry: DataFrame, schema_id: int) -> str:
-    """The schema text registered under one id."""
-    rows = registry.where(F.col("schema_id") == schema_id).select("schema").limit(2).collect()
-    if len(rows) != 1:
-        raise ValueError(f"schema id {schema_id} is not registered exactly once")
-    return rows[0]["schema"]

@@ -58,6 +58,13 @@ def write_topic(messages: DataFrame, topic: str, target: str | None = None,
             out.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any storage that Spark reads."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run (such as a staging area).
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,30 +20,19 @@ from marquee.functions.avro import SubjectSchemas
 from marquee.operators import landing as L
 from marquee.streaming.sinks import idempotent_writer, read_batches
 
-# Copies of one record (a consumer re-reading a partition) arrive close
-# together in broker time; this bounds the de-duplication state.
-DEDUPE_DELAY = "1 hour"
-
 
 def land_stream(stream: DataFrame, subjects: dict[str, SubjectSchemas], topic: str,
-                dedupe_delay: str = DEDUPE_DELAY, extra: tuple = (),
-                event_watermark: str | None = None, dedupe: bool = True) -> DataFrame:
+                extra: tuple = (), event_watermark: str | None = None) -> DataFrame:
     """Streaming form of ``land_topic``: decoded rows of one topic with ``event_ts``.
 
-    By default repeated records (same partition and offset) are dropped with
-    bounded state: the the de-duplication watermark is broker time with
-    ``dedupe_delay``.  A job that aggregates by event time passes
-    ``event_watermark`` instead: rows without an event time are skipped, the
-    one watermark of the query is event time with that delay, and no
-    de-duplication happens here; such a job removes copies per window (see
-    ``marquee.streaming.metrics``), so a late row still counts in windows that
-    are open.  ``extra`` carries record columns, renamed with a ``broker_``
-    prefix.  ``dedupe=False`` leaves copies to the sink (see ``start_routes``).
+    Copies of a record are left to the sink, which knows what is loaded (see
+    ``start_routes``).  A job that aggregates by event time passes
+    ``event_watermark``: rows without an event time are skipped, the watermark
+    is event time with that delay, and the job removes copies per window (see
+    ``marquee.streaming.metrics``).  ``extra`` carries record columns, renamed
+    with a ``broker_`` prefix.
     """
     records = stream.where(F.col("topic") == topic)
-    if event_watermark is None and dedupe:
-        records = (records.withWatermark("timestamp", dedupe_delay)
-                   .dropDuplicatesWithinWatermark(["partition", "offset"]))
     records = records.select("partition", "offset", "value",
                              *(F.col(c).alias(f"broker_{c}") for c in extra))
     carry = ["partition", "offset", *(f"broker_{c}" for c in extra)]
@@ -70,7 +60,7 @@ def route_paths(run_dir: str, route: Route) -> tuple[str, str]:
 
 
 def record_writer(table_path: str):
-    """The route sink: one partition per batch, copies of a record removed within the batch."""
+    """The route sink: one partition per batch, records that are loaded already left out."""
     return idempotent_writer(table_path, dedupe_keys=["partition", "offset"])
 
 
@@ -80,16 +70,15 @@ def start_routes(spark: SparkSession, source, subjects: dict[str, SubjectSchemas
     """Start one ingest query per route; ``source(topics)`` returns a topic stream.
 
     ``batch_writer(table_path)`` makes each route's ``foreachBatch`` function.
-    The queries keep no state: a record is delivered twice only when a batch
-    is replayed, and a replayed batch is rewritten over its own partition, so
-    copies are removed within each batch by the writer.
+    The queries keep no state: a replayed batch is rewritten over its own
+    partition, and the writer leaves out records that an earlier batch loaded.
     """
     queries = []
     for route in routes or ROUTES:
         if route.topic not in subjects:
             continue
         table, checkpoint = route_paths(run_dir, route)
-        rows = land_stream(source([route.topic]), subjects, route.topic, dedupe=False)
+        rows = land_stream(source([route.topic]), subjects, route.topic)
         writer = (rows.writeStream.foreachBatch(batch_writer(table))
                   .option("checkpointLocation", checkpoint)
                   .queryName(f"ingest_{route.topic}"))
@@ -99,9 +88,17 @@ def start_routes(spark: SparkSession, source, subjects: dict[str, SubjectSchemas
 
 
 def await_all(queries: list) -> None:
-    """Wait for every query; the first failure of any of them is raised."""
-    for q in queries:
-        q.awaitTermination()
+    """Wait for every query; when one fails, the others are stopped and its failure is raised."""
+    running = list(queries)
+    while running:
+        for query in list(running):
+            try:
+                if query.awaitTermination(1):
+                    running.remove(query)
+            except StreamingQueryException:
+                for other in queries:
+                    other.stop()
+                raise
 
 
 def route_report(spark: SparkSession, run_dir: str, routes: list[Route] | None = None) -> DataFrame:

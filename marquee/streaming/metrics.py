@@ -9,19 +9,20 @@
   user) pairs de-duplicated with watermark-bounded state, then counted.
 * Daily list-price totals (update mode): every micro-batch writes the totals
   it changed, with its batch id; the current total is the latest row per key.
-* Checkout sales (update mode): checkouts priced through a static cart table
-  and the current catalog (a stream-static join), totalled per movie.
+* Checkout sales: every micro-batch loads its new checkouts, prices them through
+  the carts and the current catalog, and writes what they add to each movie.
 
 All sinks are the idempotent per-batch writers of ``marquee.streaming.sinks``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import sales as S
 from marquee.operators.windows import DAY, HOUR, QUARTER, SLIDING, TUMBLING
+from marquee.streaming.sinks import batch_partition, idempotent_writer
 
 WATERMARK = "10 minutes"
 
@@ -82,6 +83,18 @@ def daily_list_totals(catalog_events: DataFrame) -> DataFrame:
                     "total_sales"))
 
 
-def checkout_sales_totals(checkouts: DataFrame, cart_table: DataFrame, latest: DataFrame) -> DataFrame:
-    """Running sales per movie of a checkout stream priced against static carts and catalog."""
-    return S.checkout_sales(S.price_checkouts(checkouts, cart_table, latest))
+def checkout_sales_writer(spark: SparkSession, run_dir: str, cart_table: DataFrame, latest: DataFrame):
+    """A ``foreachBatch`` function that loads new checkouts and writes the sales they add per movie.
+
+    Checkouts go to ``checkouts`` and sales to ``added_sales`` below
+    ``run_dir``, both per batch id, so a replayed batch replaces its own rows.
+    """
+    load = idempotent_writer(f"{run_dir}/checkouts", skip_empty=False, dedupe_keys=["partition", "offset"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        load(batch, batch_id)
+        new = spark.read.parquet(batch_partition(f"{run_dir}/checkouts", batch_id))
+        added = S.checkout_sales(S.price_checkouts(new, cart_table, latest))
+        (added.withColumn("processing_time", F.current_timestamp())
+         .write.mode("overwrite").parquet(batch_partition(f"{run_dir}/added_sales", batch_id)))
+    return write

@@ -1,117 +1,52 @@
-"""Streaming sign-in sessions with per-user state.
+"""Sign-in sessions and their metrics, kept current as events stream in.
 
-Events are keyed by user and handled by ``applyInPandasWithState``.  Each
-user's state holds:
+Each micro-batch appends its events to an event table and pairs the events of
+the users it touched anew.  Pairing spreads a very active user over many
+tasks, one per hour of events, and no user's events are held in memory.  An
+event that arrives late, however late, so corrects the sessions it belongs to,
+and the result depends neither on the order of events nor on batch sizes.
 
-* the compacted part: the kind of the last event processed and the start of
-  the open session, for all events up to the compaction point;
-* a buffer of the events after the compaction point, in any arrival order.
-
-When the event-time watermark (10 minutes by default) passes buffered events,
-they are processed in event order (sign-in first on a tie) and folded into the
-compacted part; sessions they close are written as ``final``.  The buffer is
-then replayed on a copy of the compacted part to give the user's
-``provisional`` sessions (closed after the compaction point, or still open),
-written with a per-user version that replaces earlier provisional rows.  So
-events that arrive out of order within the watermark delay never change a
-session, state per user is the buffer plus two values, and the current
-sessions are the final rows plus each user's latest provisional rows.
-Events behind the compaction point arrive too late and are dropped, as a
-watermark drops late rows.
+All three tables are written per batch id: a batch that is replayed after a
+stop replaces its own rows.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marquee.operators import sessions as N
-
-SIGN_IN, SIGN_OUT = N.SIGN_IN, N.SIGN_OUT
-FINAL, PROVISIONAL, TOUCH = "final", "provisional", "touch"
-
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("user_id", T.LongType()),
-    T.StructField("start_us", T.LongType()),
-    T.StructField("end_us", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("version", T.LongType()),
-])
-STATE_SCHEMA = T.StructType([T.StructField("state", T.StringType())])
-
-
-def _fold(last, open_start, events):
-    """Run the session rules over sorted events; returns (last, open_start, closed sessions)."""
-    closed = []
-    for ts, kind in events:
-        if kind == SIGN_IN:
-            if last != SIGN_IN:
-                open_start = ts
-        elif last == SIGN_IN:
-            closed.append((open_start, ts))
-            open_start = None
-        last = kind
-    return last, open_start, closed
-
-
-def track_sessions(key, batches, state):
-    """State function: fold events behind the watermark, emit final and provisional sessions."""
-    user_id = int(key[0])
-    if state.exists:
-        st = json.loads(state.get[0])
-    else:
-        st = {"last": None, "open": None, "upto": None, "buf": [], "ver": 0}
-    for pdf in batches:
-        for ts, kind in zip(pdf["ts_us"].tolist(), pdf["kind"].tolist()):
-            if st["upto"] is None or ts > st["upto"]:
-                st["buf"].append([int(ts), int(kind)])
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    buf = sorted(st["buf"])
-    ready = [e for e in buf if e[0] <= watermark_us]
-    rest = [e for e in buf if e[0] > watermark_us]
-    rows = []
-    if ready:
-        st["last"], st["open"], closed = _fold(st["last"], st["open"], ready)
-        st["upto"] = ready[-1][0] if st["upto"] is None else max(st["upto"], ready[-1][0])
-        rows += [(user_id, s, e, FINAL) for s, e in closed]
-    _, open_start, closed = _fold(st["last"], st["open"], rest)
-    provisional = [(user_id, s, e, PROVISIONAL) for s, e in closed]
-    if open_start is not None:
-        provisional.append((user_id, open_start, None, PROVISIONAL))
-    st["buf"] = rest
-    st["ver"] += 1
-    rows += provisional + [(user_id, None, None, TOUCH)]
-    state.update((json.dumps(st),))
-    if rest:
-        state.setTimeoutTimestamp(rest[-1][0] // 1000 + 1)
-    out = pd.DataFrame(rows, columns=["user_id", "start_us", "end_us", "status"])
-    out["version"] = st["ver"]
-    yield out.astype({"user_id": "int64", "start_us": "Int64", "end_us": "Int64", "version": "int64"})
-
-
-def session_changes(events: DataFrame) -> DataFrame:
-    """Session change rows of a watermarked stream of (user_id, event_ts, kind)."""
-    keyed = events.select("user_id", "event_ts", F.unix_micros("event_ts").alias("ts_us"), "kind")
-    return keyed.groupBy("user_id").applyInPandasWithState(
-        track_sessions, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def current_sessions(changes: DataFrame) -> DataFrame:
-    """Sessions as the change table states them: final rows plus each user's latest provisional rows."""
-    latest = changes.groupBy("user_id").agg(F.max("version").alias("version"))
-    provisional = changes.where(F.col("status") == PROVISIONAL).join(latest, ["user_id", "version"])
-    final = changes.where(F.col("status") == FINAL)
-    both = final.select("user_id", "start_us", "end_us").unionByName(
-        provisional.select("user_id", "start_us", "end_us"))
-    return both.select("user_id", F.timestamp_micros("start_us").alias("session_start"),
-                       F.timestamp_micros("end_us").alias("session_end"))
-
-
-def session_metrics(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Active sessions per reporting instant and average closed-session length."""
-    return N.active_sessions(sessions), N.avg_session_duration(sessions)
+from marquee.streaming.sinks import batch_partition, read_batches
+
+
+def session_writer(spark: SparkSession, run_dir: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for (user_id, event_ts, kind) events.
+
+    Writes ``events``, ``sessions`` (all sessions of the touched users) and
+    ``metrics`` (active sessions at every reporting instant) below ``run_dir``.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        events, sessions = f"{run_dir}/events", f"{run_dir}/sessions"
+        batch.distinct().write.mode("overwrite").parquet(batch_partition(events, batch_id))
+        known = read_batches(spark, events).where(F.col("batch_id") <= batch_id)
+        touched = known.where(F.col("batch_id") == batch_id).select("user_id").distinct()
+        paired = N.pair_sessions(known.join(touched, "user_id", "left_semi"))
+        paired.write.mode("overwrite").parquet(batch_partition(sessions, batch_id))
+        current = current_sessions(read_batches(spark, sessions).where(F.col("batch_id") <= batch_id))
+        N.active_session_metrics(current).write.mode("overwrite").parquet(
+            batch_partition(f"{run_dir}/metrics", batch_id))
+    return write
+
+
+def current_sessions(sessions: DataFrame) -> DataFrame:
+    """The sessions of each user as the last batch that touched the user left them."""
+    last = sessions.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
+    return sessions.join(last, ["user_id", "batch_id"]).select("user_id", "session_start", "session_end")
+
+
+def current_metrics(metrics: DataFrame) -> DataFrame:
+    """The latest written metrics of each reporting instant."""
+    return (metrics.groupBy("at").agg(F.max_by(F.struct("active_sessions", "avg_active_seconds"), "batch_id").alias("m"))
+            .select("at", "m.*"))

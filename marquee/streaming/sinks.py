@@ -26,13 +26,12 @@ def idempotent_writer(table_path: str, skip_empty: bool = True,
                       dedupe_keys: list[str] | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch to its own partition of ``table_path``.
 
-    ``dedupe_keys`` removes rows repeated within the batch (a topic record
-    delivered twice); across batches the per-batch overwrite already keeps a
-    replayed batch from loading twice.
+    ``dedupe_keys`` removes rows that the batch repeats or an earlier batch has
+    already, such as a topic record delivered twice, however far apart.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         if dedupe_keys:
-            batch = batch.dropDuplicates(dedupe_keys)
+            batch = unseen_rows(batch, table_path, batch_id, dedupe_keys)
         if with_processing_time:
             batch = batch.withColumn("processing_time", F.current_timestamp())
         batch = batch.persist()
@@ -45,6 +44,20 @@ def idempotent_writer(table_path: str, skip_empty: bool = True,
     return write
 
 
+def unseen_rows(batch: DataFrame, table_path: str, batch_id: int, keys: list[str]) -> DataFrame:
+    """Rows of ``batch``, once each, whose ``keys`` no earlier batch of the table holds.
+
+    The last key is a position that grows with time, like an offset: only
+    the files that hold positions of this batch are read.
+    """
+    batch, earlier = batch.dropDuplicates(keys), read_batches(batch.sparkSession, table_path)
+    if earlier is None:
+        return batch
+    low, high = batch.agg(F.min(keys[-1]), F.max(keys[-1])).first()
+    known = earlier.where((F.col("batch_id") < batch_id) & F.col(keys[-1]).between(low, high))
+    return batch.join(known.select(*keys), keys, "left_anti")
+
+
 def read_batches(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The table written by ``idempotent_writer``, or None when no batch was written."""
     try:

@@ -42,7 +42,7 @@ def test_stop_and_restart_equals_minute_batches(spark, sf, scratch):
 
     def rows():
         stream = topic_stream(spark, [TOPIC], path=staged, max_files_per_trigger=5)
-        return ingest.land_stream(stream, subjects, TOPIC, extra=("timestamp",), dedupe=False)
+        return ingest.land_stream(stream, subjects, TOPIC, extra=("timestamp",))
 
     stopped = []
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 
 import streams as S
-from marquee.plans.streams import session_events_stream
+from marquee.plans import streams
 from marquee.sources.registry import load_subjects
 from marquee.sources.tables import schema_registry
 from marquee.sources.topics import topic_stream
@@ -131,18 +133,16 @@ def test_update_mode_daily_totals(spark, scratch):
     assert first == {("1", 1): 19.99, ("2", 1): 5.5}
 
 
-def test_session_state_with_out_of_order_batches(spark, scratch):
-    """Sessions from events arriving in shuffled batches equal those of sorted input."""
+def test_sessions_do_not_depend_on_arrival_order(spark, scratch):
+    """Sessions from events in shuffled batches, one hours late, equal those of sorted input."""
     S.registry_table(scratch)
     os.makedirs(f"{scratch}/topic")
     base = dt.datetime(2024, 1, 1, 12, 0)
     events = [(1, 0, "in"), (1, 10, "in"), (1, 30, "out"), (1, 35, "out"),
               (2, 5, "out"), (2, 15, "in"), (2, 25, "out"), (3, 20, "in"),
               (4, 40, "in"), (4, 40, "out"), (4, 200, "in")]
-    # Arrival order differs from event order, within and across batches, but
-    # no event arrives after the watermark (newest time minus 10 minutes) passed it.
-    arrival = [[events[1], events[0], events[4]], [events[7]], [events[5], events[6], events[2]],
-               [events[3], events[9], events[8]], [events[10]]]
+    arrival = [[events[1], events[10], events[4]], [events[7]], [events[5], events[6], events[2]],
+               [events[3], events[9], events[8]], [events[0], events[1]]]
     offset = 0
     for b, batch in enumerate(arrival):
         msgs = []
@@ -156,16 +156,63 @@ def test_session_state_with_out_of_order_batches(spark, scratch):
 
     def source(topics):
         return topic_stream(spark, topics, path=f"{scratch}/topic", max_files_per_trigger=1)
-    changes = session_state.session_changes(session_events_stream(spark, scratch, source=source))
-    q = (changes.writeStream.outputMode("append").foreachBatch(idempotent_writer(f"{scratch}/t"))
-         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = session_state.current_sessions(read_batches(spark, f"{scratch}/t"))
+    run = streams.run_session_stream(spark, scratch, source)
+    got = session_state.current_sessions(read_batches(spark, f"{run}/sessions"))
 
     def minutes(t):
         return None if t is None else int((t - base).total_seconds() // 60)
     assert sorted((r["user_id"], minutes(r["session_start"]), minutes(r["session_end"]))
                   for r in got.collect()) == [(1, 0, 30), (2, 15, 25), (3, 20, None), (4, 40, 40),
                                               (4, 200, None)]
-    active, avg = session_state.session_metrics(got)
-    assert avg.collect()[0]["sessions"] == 3
+    metrics_rows = {minutes(r["at"]): (r["active_sessions"], r["avg_active_seconds"])
+                    for r in session_state.current_metrics(read_batches(spark, f"{run}/metrics")).collect()}
+    assert metrics_rows[15] == (2, 450.0)
+    assert metrics_rows[30] == (1, 600.0)
+    assert metrics_rows[210] == (2, (190 + 10) * 30.0)
+
+
+def test_late_and_repeated_records_load_once(spark, scratch):
+    """Over four batches: a copy of an early record, and a partition hours behind the others."""
+    S.registry_table(scratch)
+    os.makedirs(f"{scratch}/topic")
+    t = dt.datetime(2024, 1, 1, 12, 0)
+    first = S.message("user_registration_topic", 0, S.registration(1, t), t)
+    batches = [[first], [S.message("user_registration_topic", 1, S.registration(2, t), t + dt.timedelta(hours=5))],
+               [S.message("user_registration_topic", 0, S.registration(3, t), t - dt.timedelta(hours=2), partition=1)],
+               [first, S.message("user_registration_topic", 2, S.registration(4, t), t)]]
+    for b, batch in enumerate(batches):
+        S.write_batch(f"{scratch}/topic", f"b{b}.parquet", batch, 1_700_000_000 + b)
+    subjects = load_subjects(schema_registry(spark, scratch), ["user_registration_topic"])
+    ingest.await_all(ingest.start_routes(
+        spark, lambda topics: topic_stream(spark, topics, path=f"{scratch}/topic", max_files_per_trigger=1),
+        subjects, scratch, {"availableNow": True}))
+    loaded = {(r["partition"], r["offset"]): r["times_loaded"] for r in ingest.loaded_records(spark, scratch).collect()}
+    assert loaded == {(0, 0): 1, (0, 1): 1, (1, 0): 1, (0, 2): 1}
+
+
+def test_a_failing_route_stops_the_others(spark, scratch):
+    os.makedirs(f"{scratch}/topic")
+    S.write_batch(f"{scratch}/topic", "b.parquet", [S.message("sign_in_topic", 0, {
+        "user_id": 1, "event_name": "sign_in", "timestamp": "2024-01-01T00:00:00"}, dt.datetime(2024, 1, 1))], 1_700_000_000)
+
+    def fail(batch, batch_id):
+        raise ValueError("no such table")
+
+    def start(write, name):
+        stream = topic_stream(spark, ["sign_in_topic"], path=f"{scratch}/topic")
+        return (stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{scratch}/{name}")
+                .trigger(processingTime="1 second").start())
+    queries = [start(lambda batch, batch_id: None, "good"), start(fail, "bad")]
+    with pytest.raises(StreamingQueryException):
+        ingest.await_all(queries)
+    assert not any(q.isActive for q in queries)
+
+
+def test_a_table_of_part_files_streams_like_one_file(spark, sf, scratch):
+    """The same records as one file and as a folder of part files."""
+    for name in ("topic_messages", "schema_registry"):
+        spark.read.parquet(f"{sf}/{name}.parquet").repartition(4).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (streams.topics_to_tables, streams.live_session_metrics):
+        rows = sorted(map(tuple, job(spark, scratch).collect()))
+        assert rows == sorted(map(tuple, job(spark, sf).collect()))
+        assert rows

@@ -24,7 +24,7 @@ def python_mask(email):
 
 
 def python_time(text, pattern, fmt_with, fmt_without):
-    if text is None or not re.match(pattern, text):
+    if text is None or not re.match(pattern.replace(r"\z", r"\Z"), text):
         return None
     try:
         return dt.datetime.strptime(text, fmt_with if "." in text[10:] else fmt_without)
@@ -49,7 +49,7 @@ def iso_like(draw):
     parts = [year, "-", draw(DIGITS), "-", draw(DIGITS), draw(st.sampled_from(["T", " "])),
              draw(DIGITS), ":", draw(DIGITS), ":", draw(DIGITS)]
     frac = draw(st.one_of(st.just(""), st.text(alphabet="0123456789", min_size=1, max_size=7).map(lambda d: "." + d)))
-    return "".join(parts) + frac
+    return "".join(parts) + frac + draw(st.sampled_from(["", "", "\n", "\r"]))
 
 
 @settings(max_examples=5, deadline=None)
