@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marquee.llm.texts import labelled_sample, map_texts
 
@@ -151,5 +152,6 @@ def identify_languages(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     ``longest`` characters, are used.  A text that is null or has no letter is
     of unknown language (``und``) with score 0.
     """
+    labels = labels.select(id_col, F.col("label").cast("string").alias("label"))
     model = train(*labelled_sample(docs, labels, per_class, longest, id_col, text_col))
     return map_texts(docs, id_col, text_col, model.predict, "lang_pred string, score double")

@@ -58,6 +58,10 @@ LABELLED = """
  0  12 0.0   50 0.0   45 0.0  1
  0   7 0.0    2 1.0   65 0.0  1
  0   9 0.0   40 0.0   30 0.1  1
+ 0  50 0.0   60 0.0    1 1.0  1
+ 0  18 0.0   45 0.0    2 1.0  1
+ 0  33 0.1    3 1.0    4 1.0  1
+ 0  16 0.0    6 0.0    2 1.0  1
  0   2 1.0    1 1.0    2 1.0  0
  0   4 1.0   60 0.0    3 1.0  0
  0   3 0.0    2 1.0    2 1.0  0

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.texts import map_lists
+from marquee.llm.texts import map_lists, unused_name
 from marquee.llm.word_hashes import sequence_hashes, word_hashes
 
 WINDOW = 20
@@ -106,10 +106,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     first = (windows.groupBy("hash").agg(F.min(id_col).alias("first_id"), F.max(id_col).alias("last_id"))
              .where("first_id < last_id").select("hash", "first_id"))
     repeated = (windows.join(first, "hash").where(F.col(id_col) > F.col("first_id"))
-                .groupBy(F.col(id_col).alias("repeating_id")).agg(F.collect_set("start").alias("starts")))
+                .groupBy(id_col).agg(F.collect_set("start").alias("starts")))
 
     new = {"n_words": "long", "n_removed": "long", "kept_text": "string"}
-    rows = docs.drop(*new).join(repeated, F.col(id_col) == F.col("repeating_id"), "left").drop("repeating_id")
+    rows = docs.drop(*new)
+    owner, starts_col = unused_name(rows, "owner"), unused_name(rows, "starts")
+    rows = rows.join(repeated.toDF(owner, starts_col), F.col(id_col) == F.col(owner), "left").drop(owner)
     place = rows.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +129,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     [*batch.columns[:-1], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                      pa.array(texts, pa.binary()).cast(pa.string())], names=[*batch.schema.names[:-1], *new])
 
-    schema = rows.drop("starts").schema
+    schema = rows.drop(starts_col).schema
     for name, kind in new.items():
         schema = schema.add(name, kind)
     return rows.mapInArrow(keep, schema)

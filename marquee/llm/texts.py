@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 100_000     # narrow rows; larger tables are joined by a shuffle
 TEXTS_AT_ONCE = 500
+ARROW_TYPES = {"long": pa.int64(), "double": pa.float64(), "string": pa.string()}
 TextFunction = Callable[[Iterator[bytes | None]], list]
 
 
@@ -18,12 +19,13 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, function: TextFunctio
               carried: tuple[str, ...] = ()) -> DataFrame:
     """(id_col, *carried, *columns) for every row: ``function`` gets the UTF-8 texts of a batch, one
     after another, and returns an array for each of ``columns`` (a DDL list)."""
-    names = [c.strip().split()[0] for c in columns.split(",")]
+    names, kinds = zip(*(column.split() for column in columns.split(",")))
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             results = function(text.as_py() for text in batch.column(1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], *map(pa.array, results)],
+            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:],
+                                              *(pa.array(x, ARROW_TYPES[kind]) for x, kind in zip(results, kinds))],
                                              names=[id_col, *carried, *names])
 
     rows = docs.select(id_col, F.col(text_col).cast("binary").alias("utf8"), *carried)
