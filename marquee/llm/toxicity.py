@@ -68,10 +68,10 @@ def train(texts: list[bytes | None], toxic: np.ndarray) -> ToxicityModel:
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     prior = float(np.log(share / (1 - share)))
     held = [np.unique(ngram_buckets(text)) for text in texts]
-    rows = np.repeat(np.arange(len(held)), [len(x) for x in held])
-    buckets = np.concatenate([np.zeros(0, np.int32), *held])
-    with_toxic = np.bincount(buckets, toxic[rows], size)
-    everywhere = np.bincount(buckets, minlength=size)
+    everywhere, with_toxic = np.zeros(size, np.int32), np.zeros(size, np.int32)
+    for buckets, is_toxic in zip(held, toxic):
+        everywhere[buckets] += 1
+        with_toxic[buckets] += int(is_toxic)
     deviation = np.abs(with_toxic - share * everywhere) / np.sqrt(share * (1 - share) * everywhere + 1e-9)
     strongest = np.argsort(-deviation, kind="stable")[:MOST_FEATURES]
     strongest = strongest[deviation[strongest] >= LEAST_DEVIATION]
@@ -81,8 +81,9 @@ def train(texts: list[bytes | None], toxic: np.ndarray) -> ToxicityModel:
     ratio[1:] = np.log((with_toxic[strongest] + SMOOTHING * share)
                        / (everywhere[strongest] - with_toxic[strongest] + SMOOTHING * (1 - share))) - prior
 
-    known = features[buckets] > 0
-    rows, held = rows[known], features[buckets[known]]
+    held = [known[known > 0] for known in (features[buckets] for buckets in held)]
+    rows = np.repeat(np.arange(len(held)), [len(x) for x in held])
+    held = np.concatenate([np.zeros(0, np.int16), *held])
     weight, bias = np.zeros(len(ratio)), prior
     slope_mean, slope_square = np.zeros(len(ratio) + 1), np.zeros(len(ratio) + 1)
     for turn in range(1, PASSES + 1):   # Adam over all rows at once
