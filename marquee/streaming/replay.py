@@ -7,7 +7,9 @@ give exactly that result while the stream itself takes many minutes per
 micro-batch: inside each micro-batch the rule is applied minute by minute (a
 running maximum over the batch's minutes, seeded with the saved maximum), and
 between micro-batches the open windows and the maximum event time are kept
-in a state table written per batch id.
+in a state table written per batch id.  A minute may go on in the next
+micro-batch: the state names the last minute and what was seen before it, and
+a window that this minute can still change stays open and is written again.
 
 Each ``foreachBatch`` call reads the state of the previous batch id and
 overwrites the state and output partitions of its own batch id, so a batch
@@ -33,33 +35,39 @@ OPEN_SCHEMA = T.StructType([
     T.StructField("window_type", T.StringType()), T.StructField("key", T.StringType()),
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
     T.StructField("value", T.DoubleType()), T.StructField("n", T.LongType())])
-MARK_SCHEMA = T.StructType([T.StructField("seen", T.TimestampType())])
+# The largest event time so far, the last broker minute, and the largest event time before that minute.
+MARK_SCHEMA = T.StructType([T.StructField(c, T.TimestampType()) for c in ("seen", "minute", "seen_before")])
+NO_MARK = (None, None, None)
 
 
 def _read_state(spark: SparkSession, state: str, batch_id: int):
     if batch_id == 0:
-        return spark.createDataFrame([], OPEN_SCHEMA), None
+        return spark.createDataFrame([], OPEN_SCHEMA), NO_MARK
     try:
         open_windows = spark.read.schema(OPEN_SCHEMA).parquet(batch_partition(f"{state}/open", batch_id - 1))
         seen = spark.read.schema(MARK_SCHEMA).parquet(batch_partition(f"{state}/mark", batch_id - 1))
     except AnalysisException as exc:
         raise RuntimeError(f"no saved state for batch {batch_id - 1} in {state}") from exc
-    row = seen.collect()
-    return open_windows, (row[0]["seen"] if row else None)
+    return open_windows, tuple(seen.first() or NO_MARK)
 
 
 def _write_state(spark: SparkSession, state: str, batch_id: int, open_windows: DataFrame,
-                 seen: dt.datetime | None) -> None:
+                 mark: tuple) -> None:
     open_windows.select(*OPEN_SCHEMA.names).write.mode("overwrite").parquet(
         batch_partition(f"{state}/open", batch_id))
-    spark.createDataFrame([(seen,)], MARK_SCHEMA).write.mode("overwrite").parquet(
+    spark.createDataFrame([mark], MARK_SCHEMA).write.mode("overwrite").parquet(
         batch_partition(f"{state}/mark", batch_id))
 
 
-def _counted(rows: DataFrame, seen: dt.datetime | None, windows: list[tuple], delay_seconds: int,
+def _counted(rows: DataFrame, mark: tuple, windows: list[tuple], delay_seconds: int,
              key: str | None, value: str | None) -> DataFrame:
     """Per (window type, key, window): sum and count of the rows that count under the minute rule."""
+    seen, minute, seen_before = mark
     marked = minute_batch_watermarks(rows, delay_seconds, seen_before=seen)
+    if minute is not None:   # the rest of a minute meets the watermark that its start met
+        then = None if seen_before is None else seen_before - dt.timedelta(seconds=delay_seconds)
+        marked = marked.withColumn("wm_before", F.when(F.col("batch") == F.lit(minute), F.lit(then).cast("timestamp"))
+                                   .otherwise(F.col("wm_before")))
     parts = []
     for window_type, size, slide in windows:
         win = F.window("event_ts", size, slide) if slide else F.window("event_ts", size)
@@ -77,23 +85,35 @@ def _counted(rows: DataFrame, seen: dt.datetime | None, windows: list[tuple], de
             .agg(F.sum("_v").alias("value"), F.count(F.lit(1)).alias("n")))
 
 
+def _next_mark(rows: DataFrame, mark: tuple) -> tuple:
+    """The saved times after a batch of ``rows``."""
+    latest = lambda *times: max((t for t in times if t is not None), default=None)
+    seen, minute, seen_before = mark
+    broker_minute = F.date_trunc("minute", "broker_timestamp")
+    last, newest = rows.agg(F.max(broker_minute), F.max("event_ts")).first()
+    if last is not None and (minute is None or last > minute):
+        earlier = rows.where(broker_minute < F.lit(last)).agg(F.max("event_ts")).first()[0]
+        minute, seen_before = last, latest(seen, earlier)
+    return latest(seen, newest), minute, seen_before
+
+
 def minute_rule_writer(spark: SparkSession, state: str, output: str, windows: list[tuple],
                        emit_closed_only: bool, key: str | None = None, value: str | None = None,
                        delay_seconds: int = WATERMARK_DELAY_SECONDS):
     """A ``foreachBatch`` function applying the minute rule and carrying open windows.
 
-    With ``emit_closed_only`` (append mode) a window is written once, in the
-    batch after which the watermark passes its end.  Otherwise (update mode)
+    With ``emit_closed_only`` (append mode) a window is written when the
+    watermark has passed its end, and again while the minute that closed it goes
+    on; the latest row counts.  Otherwise (update mode)
     every window a batch changed is written with the batch's new total.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
         # A record delivered twice within a batch counts once.
         rows = batch.where(F.col("event_ts").isNotNull()).dropDuplicates(["partition", "offset"]).persist()
         try:
-            previous, seen = _read_state(spark, state, batch_id)
-            batch_max = rows.agg(F.max("event_ts")).collect()[0][0]
-            now_seen = max(v for v in (seen, batch_max) if v is not None) if (seen or batch_max) else None
-            new = _counted(rows, seen, windows, delay_seconds, key, value)
+            previous, mark = _read_state(spark, state, batch_id)
+            now = _next_mark(rows, mark)
+            new = _counted(rows, mark, windows, delay_seconds, key, value)
             keys = ["window_type", "key", "window_start", "window_end"]
             merged = (previous.withColumnRenamed("value", "_pv").withColumnRenamed("n", "_pn")
                       .join(new, keys, "full")
@@ -101,11 +121,12 @@ def minute_rule_writer(spark: SparkSession, state: str, output: str, windows: li
                               (F.coalesce("_pv", F.lit(0.0)) + F.coalesce("value", F.lit(0.0))).alias("value"),
                               (F.coalesce("_pn", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("n"),
                               F.col("n").isNotNull().alias("_changed"))).persist()
-            wm_after = None if now_seen is None else now_seen - dt.timedelta(seconds=delay_seconds)
-            closed = F.lit(False) if wm_after is None else F.col("window_end") <= F.lit(wm_after)
+            closed, settled = (
+                F.lit(False) if seen is None else F.col("window_end") <= F.lit(seen - dt.timedelta(seconds=delay_seconds))
+                for seen in (now[0], now[2]))
             emitted = merged.where(closed) if emit_closed_only else merged.where("_changed")
             emitted.drop("_changed").write.mode("overwrite").parquet(batch_partition(output, batch_id))
-            _write_state(spark, state, batch_id, merged.where(~closed).drop("_changed"), now_seen)
+            _write_state(spark, state, batch_id, merged.where(~settled).drop("_changed"), now)
             merged.unpersist()
         finally:
             rows.unpersist()
@@ -117,9 +138,9 @@ DAY_WINDOWS = [("day", "1 day", None)]
 
 
 def window_count_rows(output_table: DataFrame) -> DataFrame:
-    """The registration metric rows of an append-mode minute-rule output table."""
-    return output_table.select("window_start", "window_end", "window_type",
-                               F.col("n").alias("registration_count"))
+    """The registration metric rows of an append-mode minute-rule output table, the latest of each window."""
+    latest = output_table.groupBy("window_start", "window_end", "window_type").agg(F.max_by("n", "batch_id").alias("n"))
+    return latest.select("window_start", "window_end", "window_type", F.col("n").alias("registration_count"))
 
 
 def daily_total_rows(output_table: DataFrame) -> DataFrame:

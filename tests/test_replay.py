@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+import streams as S
 from compare import assert_same_rows, spark_rows
 from marquee.plans import metrics
 from marquee.sources.registry import load_subjects
@@ -67,3 +68,30 @@ def test_stop_and_restart_equals_minute_batches(spark, sf, scratch):
     q.awaitTermination()
     got = replay.window_count_rows(spark.read.parquet(f"{run}/output"))
     assert_same_rows(spark_rows(got), spark_rows(metrics.registration_windows_minute_batches(spark, sf)))
+
+
+def test_a_minute_split_over_two_batches(spark, scratch):
+    """Two files of one broker minute, then a later one: as if the minute had come at once."""
+    day = dt.datetime(2024, 1, 1)
+    minutes = [[(9, 30, 0), (12, 0, 0)], [(9, 40, 0), (11, 10, 0)], [(9, 50, 1), (12, 30, 1)]]
+    S.registry_table(scratch)
+    offset, folders = 0, {"split": [[0], [1], [2]], "whole": [[0, 1], [2]]}
+    messages = []
+    for part in minutes:
+        messages.append([])
+        for hour, minute, late in part:
+            event = day.replace(hour=hour, minute=minute)
+            messages[-1].append(S.message(TOPIC, offset, S.registration(offset, event), day.replace(hour=13, minute=late)))
+            offset += 1
+    subjects, results = load_subjects(schema_registry(spark, scratch), [TOPIC]), {}
+    for name, files in folders.items():
+        os.makedirs(f"{scratch}/{name}")
+        for i, parts in enumerate(files):
+            S.write_batch(f"{scratch}/{name}", f"{i}.parquet", [m for p in parts for m in messages[p]], 1_700_000_000 + i)
+        stream = topic_stream(spark, [TOPIC], path=f"{scratch}/{name}", max_files_per_trigger=1)
+        rows = ingest.land_stream(stream, subjects, TOPIC, extra=("timestamp",))
+        replay.start_minute_rule_stream(spark, rows, f"{scratch}/run-{name}", replay.REGISTRATION_WINDOWS, True,
+                                        trigger={"availableNow": True}).awaitTermination()
+        results[name] = spark_rows(replay.window_count_rows(spark.read.parquet(f"{scratch}/run-{name}/output")))
+    assert len(results["whole"]) >= 5
+    assert_same_rows(results["split"], results["whole"])
