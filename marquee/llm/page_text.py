@@ -42,6 +42,16 @@ LABELLED = """
  1   2 1.0   40 0.0    3 1.0  1
  1  12 0.0    0 0.0    0 0.0  1
  1  60 0.0    2 0.0    8 0.4  1
+ 1   9 0.0    0 0.0    9 0.0  1
+ 1   9 0.0    9 0.0    1 0.0  1
+ 1   8 0.1    4 0.0    0 0.0  1
+ 1   5 0.0   70 0.0    1 1.0  1
+ 1   6 0.0    3 1.0    4 0.5  1
+ 1   3 0.0    2 1.0    2 1.0  1
+ 1   4 1.0   60 0.0    3 1.0  1
+ 1  30 0.9   12 0.8   25 0.9  1
+ 1  22 0.7    5 1.0    4 1.0  1
+ 1   2 1.0    1 1.0    2 1.0  1
 -1   1 1.0    0 0.0    1 1.0  0
 -1   1 1.0    1 1.0    1 1.0  0
 -1  14 0.0    1 1.0    6 0.0  0
