@@ -113,23 +113,30 @@ CONFORMED_FIELDS = ["user_id", "event_name", "timestamp", "age", "masked_email",
 
 
 def conform_user_events(messages: DataFrame, subjects: dict[str, SubjectSchemas],
-                        with_decoded: bool = False, fields: list[str] | None = None) -> DataFrame:
+                        with_decoded: bool = False, fields: list[str] | None = None,
+                        extra: tuple = (), dedupe: bool = True) -> DataFrame:
     """The six user event kinds in one table with every contract field.
 
     Decodes all six topics in one pass (one decoder call per Arrow batch);
     fields a kind lacks are null and ``referrer`` is dropped.  ``fields``
-    narrows the decoded fields for jobs that need only some of them.
+    narrows the decoded fields for jobs that need only some of them; ``extra``
+    and ``dedupe`` are those of ``land_topic``.
     """
     present = {t: subjects[t] for t in USER_TOPICS if t in subjects}
-    records = distinct_records(messages, USER_TOPICS, ["value"])
+    if dedupe:
+        records = distinct_records(messages, USER_TOPICS, ["value", *extra])
+    else:
+        records = messages.where(F.col("topic").isin(USER_TOPICS)).select(*RECORD_ID, "value", *extra)
+    records = records.withColumnsRenamed({c: f"broker_{c}" for c in extra})
+    broker = [f"broker_{c}" for c in extra]
     wanted = CONFORMED_FIELDS if fields is None else [f for f in CONFORMED_FIELDS if f in fields or f == "timestamp"]
-    decoded = decode_records(records, present, RECORD_ID, only=wanted)
+    decoded = decode_records(records, present, [*RECORD_ID, *broker], only=wanted)
     event_ts = parse_utc_time(F.col("timestamp"), ISO_EVENT_TIME).alias("event_ts")
     out = ["topic", "partition", "offset", *wanted[:3], event_ts, *wanted[3:]] if fields is None else \
         ["topic", "partition", "offset", *wanted, event_ts]
     if with_decoded:
         out.append("decoded")
-    return decoded.select(*out)
+    return decoded.select(*out, *broker)
 
 
 # Fields of each user event kind, in contract order.

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.text import ISO_EVENT_TIME, parse_utc_time
+
 DIGITS = r"^[0-9]+\z"
 
 
@@ -23,16 +25,17 @@ def movie_key(item_id: Column) -> Column:
     return F.when(item_id.rlike(DIGITS), F.regexp_replace(item_id, "^0+(?=[0-9])", ""))
 
 
-def carts(stored_carts: DataFrame, cart_adds: DataFrame) -> DataFrame:
-    """cart_id to item_id: a stored cart wins, else the earliest cart-add record.
+def carts(stored_carts: DataFrame, cart_adds: DataFrame, columns: tuple[str, ...] = ("item_id",)) -> DataFrame:
+    """cart_id with ``columns`` of its one row: a stored cart wins, else the earliest cart-add record.
 
     ``cart_adds`` rows carry broker_timestamp, partition and offset; the
     earliest per cart is found with ``min_by`` (map-side partial aggregation).
     """
-    stored = stored_carts.select("cart_id", "item_id")
+    stored = stored_carts.select("cart_id", *columns)
     adds = (cart_adds.where(F.col("cart_id").isNotNull() & F.col("item_id").isNotNull())
             .groupBy("cart_id")
-            .agg(F.min_by("item_id", F.struct("broker_timestamp", "partition", "offset")).alias("item_id")))
+            .agg(F.min_by(F.struct(*columns), F.struct("broker_timestamp", "partition", "offset")).alias("_cart"))
+            .select("cart_id", "_cart.*"))
     return stored.unionByName(adds.join(stored.select("cart_id"), "cart_id", "left_anti"))
 
 
@@ -153,6 +156,29 @@ def payment_mix_daily(checkouts: DataFrame, cart_table: DataFrame, latest: DataF
                  .alias("revenue")))
 
 
+def cart_abandonment(cart_table: DataFrame, checkouts: DataFrame, latest: DataFrame,
+                     limit_hours: float = 24) -> DataFrame:
+    """Carts per movie and UTC day they were filled, and how many were not checked out in time.
+
+    ``cart_table`` has cart_id, item_id and timestamp text.  Carts without a
+    readable time or a catalog movie are left out.  Only the first checkout of
+    a cart matters, so checkouts are reduced to one time per cart before the
+    join, and repeated records change nothing.
+    """
+    added_at = parse_utc_time(F.col("timestamp"), ISO_EVENT_TIME)
+    filled = (cart_table.select("cart_id", movie_key(F.col("item_id")).alias("_movie_key"), added_at.alias("added_at"))
+              .where(F.col("added_at").isNotNull() & F.col("_movie_key").isNotNull())
+              .join(catalog_keys(latest).select("_movie_key", "movie_id"), "_movie_key"))
+    first_checkout = (checkouts.where(F.col("cart_id").isNotNull() & F.col("event_ts").isNotNull())
+                      .groupBy("cart_id").agg(F.min("event_ts").alias("checked_out_at")))
+    until = F.timestamp_micros(F.unix_micros("added_at") + round(limit_hours * 3_600_000_000))
+    abandoned = F.coalesce(F.col("checked_out_at") > until, F.lit(True))
+    return (filled.join(first_checkout, "cart_id", "left")
+            .groupBy("movie_id", F.to_date("added_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("carts"), F.count(F.when(abandoned, 1)).alias("abandoned"))
+            .withColumn("abandoned_share", F.col("abandoned") / F.col("carts")))
+
+
 def catalog_topic_drift(latest: DataFrame, topic_latest: DataFrame) -> DataFrame:
     """Movies whose latest catalog event on the topic differs from the current catalog files.
 

@@ -52,6 +52,60 @@ def activity_profiles(conformed: DataFrame) -> DataFrame:
     )
 
 
+def customer_profiles(events: DataFrame, stored_users: DataFrame, priced: DataFrame) -> DataFrame:
+    """One row per user of ``events`` or ``stored_users``: details, activity counts, spending, last activity.
+
+    ``events`` are conformed user events with broker_timestamp.  Age and
+    language are those of the stored user, nulls included, else of the user's
+    earliest registration record.  ``priced`` are priced checkouts; their
+    amounts count for the user who checked out.
+    """
+    topic = F.col("topic")
+    counted = {"sign_ins": SIGN_IN_TOPIC, "item_views": ITEM_VIEW_TOPIC, "cart_adds": CART_TOPIC,
+               "checkouts": CHECKOUT_TOPIC}
+    details = F.struct("age", "preferred_language")
+    arrival = F.when(topic == REGISTRATION_TOPIC, F.struct("broker_timestamp", "partition", "offset"))
+    activity = (events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        *(F.count(F.when(topic == t, 1)).alias(name) for name, t in counted.items()),
+        F.max("event_ts").alias("last_seen"), F.min_by(details, arrival).alias("_registered")))
+    stored = stored_users.select("user_id", details.alias("_stored"))
+    spent = (priced.where(F.col("user_id").isNotNull()).groupBy("user_id")
+             .agg(F.sum(F.col("purchase_amount").cast("double")).alias("amount_spent")))
+    known = F.coalesce("_stored", "_registered")
+    return (activity.join(stored, "user_id", "full").join(spent, "user_id", "left")
+            .select("user_id", known["age"].alias("age"), known["preferred_language"].alias("preferred_language"),
+                    *(F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name) for name in counted),
+                    F.coalesce("amount_spent", F.lit(0.0)).alias("amount_spent"), "last_seen"))
+
+
+def retention_cohorts(events: DataFrame) -> DataFrame:
+    """Users of each registration week who are active in the weeks from it on.
+
+    ``events`` are conformed user events.  They are first reduced to one row
+    per user and week with the earliest registration and the latest activity,
+    which is all that tells whether a user was active after registering.
+    """
+    topic = F.col("topic")
+    week = F.to_date(F.date_trunc("week", "event_ts"))
+    weekly = materialize(
+        events.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
+        .groupBy("user_id", week.alias("week"))
+        .agg(F.min(F.when(topic == REGISTRATION_TOPIC, F.col("event_ts"))).alias("registered_at"),
+             F.max(F.when(topic != REGISTRATION_TOPIC, F.col("event_ts"))).alias("last_active")))
+    users = (weekly.where(F.col("registered_at").isNotNull())
+             .groupBy("user_id").agg(F.min("registered_at").alias("joined_at"))
+             .withColumn("cohort_week", F.to_date(F.date_trunc("week", "joined_at"))))
+    cohorts = users.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
+    back = (weekly.join(users, "user_id").where(F.col("last_active") >= F.col("joined_at"))
+            .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"))
+            .agg(F.count(F.lit(1)).alias("active_users")))
+    first_week = cohorts.select("cohort_week", F.lit(0).alias("weeks_since"), F.lit(0).cast("bigint").alias("active_users"))
+    return (back.unionByName(first_week).groupBy("cohort_week", "weeks_since")
+            .agg(F.max("active_users").alias("active_users")).join(cohorts, "cohort_week")
+            .select("cohort_week", "weeks_since", "cohort_users", "active_users",
+                    (F.col("active_users") / F.col("cohort_users")).alias("retention")))
+
+
 def customer_segments(conformed: DataFrame, stored_users: DataFrame) -> DataFrame:
     """One row per known user (active, registered or stored) with profile and segment."""
     # One row per user, read twice below (the rows and the latest activity of anyone).

@@ -103,6 +103,37 @@ def active_sessions(sessions: DataFrame, every_seconds: int = REPORT_EVERY_SECON
     return active_session_metrics(sessions, every_seconds).select("at", "active_sessions")
 
 
+def session_activity_hourly(sessions: DataFrame, languages: DataFrame) -> DataFrame:
+    """Sessions started, closed and active per UTC hour and preferred language, hours without any left out.
+
+    ``languages`` has one preferred_language per user_id; a user it lacks has
+    none.  Sessions are counted per hour of their start and end first.  The
+    running counts then go over one row per language and hour with a change,
+    and the quiet hours up to the next change repeat what is open.
+    """
+    known = sessions.join(languages, "user_id", "left")
+    hour = lambda ts: F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+    marks = known.select("preferred_language", F.explode(F.array(
+        F.struct(hour(F.col("session_start")).alias("hour_start"), F.lit(1).alias("started"), F.lit(0).alias("closed")),
+        F.struct(hour(F.col("session_end")).alias("hour_start"), F.lit(0).alias("started"), F.lit(1).alias("closed"))
+    )).alias("m")).select("preferred_language", "m.*").where(F.col("hour_start").isNotNull())
+    changes = materialize(marks.groupBy("preferred_language", "hour_start")
+                          .agg(F.sum("started").alias("started"), F.sum("closed").alias("closed")))
+    last_hour = changes.agg(F.unix_seconds(F.max("hour_start"))).first()[0]
+    order = Window.partitionBy("preferred_language").orderBy("hour_start")
+    open_after = F.sum(F.col("started") - F.col("closed")).over(order)
+    rows = changes.withColumns({"open_after": open_after, "next_change": F.lead("hour_start").over(order)})
+    an_hour = F.expr("INTERVAL 1 HOUR")
+    quiet_until = F.coalesce(F.col("next_change") - an_hour, F.timestamp_seconds(F.lit(last_hour).cast("long")))
+    until = F.when(F.col("open_after") > 0, quiet_until).otherwise(F.col("hour_start"))
+    at_change = F.col("place") == 0
+    return (rows.select("preferred_language", "started", "closed", "open_after",
+                        F.posexplode(F.sequence("hour_start", until, an_hour)).alias("place", "hour_start"))
+            .select("hour_start", "preferred_language",
+                    *(F.when(at_change, F.col(c)).otherwise(0).cast("bigint").alias(c) for c in ("started", "closed")),
+                    (F.col("open_after") + F.when(at_change, F.col("closed")).otherwise(0)).cast("bigint").alias("active")))
+
+
 def avg_session_duration(sessions: DataFrame) -> DataFrame:
     """Number of closed sessions and their mean length in seconds (null when none)."""
     closed = sessions.where(F.col("session_end").isNotNull())

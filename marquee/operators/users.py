@@ -50,6 +50,16 @@ def new_users(signups: DataFrame, stored_users: DataFrame) -> DataFrame:
                         iso_event_time(F.col("_s.submitted_at")).alias("timestamp"))
 
 
+def first_registrations(registrations: DataFrame, *columns: str) -> DataFrame:
+    """user_id with ``columns`` of the user's earliest registration record, nulls kept.
+
+    Rows carry broker_timestamp, partition and offset, which order them.
+    """
+    first = F.min_by(F.struct(*columns), F.struct("broker_timestamp", "partition", "offset"))
+    return (registrations.where(F.col("user_id").isNotNull())
+            .groupBy("user_id").agg(first.alias("_first")).select("user_id", "_first.*"))
+
+
 CART_FIELDS = ["user_id", "event_name", "timestamp", "item_id", "cart_id"]
 
 

@@ -68,6 +68,15 @@ def payment_mix_daily(spark: SparkSession, root: str) -> DataFrame:
     return S.payment_mix_daily(*_pricing_inputs(spark, root))
 
 
+def cart_abandonment(spark: SparkSession, root: str, limit_hours: float = 24) -> DataFrame:
+    """Carts and abandoned carts per movie and day, a cart being abandoned without a checkout in ``limit_hours``."""
+    messages, subjects = _inputs(spark, root, [L.CHECKOUT_TOPIC, L.CART_TOPIC])
+    checkouts = L.land_topic(messages, subjects, L.CHECKOUT_TOPIC, dedupe=False, only=["cart_id"])
+    adds = L.land_topic(messages, subjects, L.CART_TOPIC, extra=("timestamp",), dedupe=False, only=["cart_id", "item_id"])
+    filled = S.carts(read_table(spark, root, "stored_carts"), adds, ("item_id", "timestamp"))
+    return S.cart_abandonment(filled, checkouts, C.latest_catalog(read_table(spark, root, "catalog_lines")), limit_hours)
+
+
 def catalog_topic_drift(spark: SparkSession, root: str) -> DataFrame:
     """Movies whose latest published catalog event differs from the current catalog files."""
     return S.catalog_topic_drift(C.latest_catalog(read_table(spark, root, "catalog_lines")),

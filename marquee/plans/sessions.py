@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import landing as L
 from marquee.operators import sessions as N
+from marquee.operators.users import first_registrations
 from marquee.plans.landing import _inputs
 
 
@@ -26,6 +27,15 @@ def active_sessions(spark: SparkSession, root: str) -> DataFrame:
     return N.active_sessions(pair_sessions(spark, root))
 
 
+def session_activity_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions started, closed and active per hour and the language their user first registered with."""
+    messages, subjects = _inputs(spark, root, [L.REGISTRATION_TOPIC])
+    registrations = L.land_topic(messages, subjects, L.REGISTRATION_TOPIC, extra=("timestamp",), dedupe=False,
+                                 only=["user_id", "preferred_language"])
+    return N.session_activity_hourly(pair_sessions(spark, root),
+                                     first_registrations(registrations, "preferred_language"))
+
+
 def avg_session_duration(spark: SparkSession, root: str) -> DataFrame:
     """Number and mean length in seconds of closed sessions."""
     return N.avg_session_duration(pair_sessions(spark, root))
