@@ -8,6 +8,7 @@ from marquee.operators import catalog as C
 from marquee.operators import landing as L
 from marquee.operators import sales as S
 from marquee.plans.landing import _inputs
+from marquee.session import materialize
 from marquee.sources.tables import read_table
 
 
@@ -57,6 +58,7 @@ def catalog_topic_latest(spark: SparkSession, root: str) -> DataFrame:
 def movie_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Views, cart adds, priced checkouts, revenue and conversion rates per catalog movie."""
     checkouts, cart_table, latest = _pricing_inputs(spark, root)
+    latest = materialize(latest)   # one row per movie, read three times below
     messages, subjects = _inputs(spark, root, [L.ITEM_VIEW_TOPIC, L.CART_TOPIC])
     views = L.land_topic(messages, subjects, L.ITEM_VIEW_TOPIC)
     adds = L.land_topic(messages, subjects, L.CART_TOPIC)
