@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from marquee.llm.texts import map_texts
@@ -22,14 +23,23 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
              "samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("script style title template noscript svg object iframe audio video canvas".split())
-AROUND = set("nav aside footer form menu dialog button select textarea fieldset".split())
+AROUND = set("nav aside footer menu dialog button select textarea fieldset".split())
 MAIN = {"article", "main"}
+#: Where even an article is not the page's own: teasers, comments and the like.
+ASIDE = set("nav aside footer menu dialog".split())
 #: Words in class, id or role that tell what an element holds.
 AROUND_NAMES = set("ad ads advert advertisement advertising sponsored promo banner nav navbar navigation menu breadcrumb "
                    "breadcrumbs sidebar aside widget footer header masthead cookie cookies consent notice notices alert "
                    "popup modal newsletter subscribe signup login share sharing social related recommended comment "
                    "comments disqus replies respond search form contentinfo complementary".split())
 MAIN_NAMES = set("article main content post entry story".split())
+ASIDE_NAMES = set("ad ads advert advertisement aside complementary related recommended comment comments disqus replies "
+                  "respond".split())
+#: A name with one of these tells how a page is laid out, not what the element holds: has-sidebar, comments-open.
+LAYOUT_NAMES = set("has with without no layout open closed enabled disabled".split())
+WRAPPER_NAMES = set("wrap wrapper container".split())
+#: A form with this share of the words that may be main text wraps the page and is no form to fill in.
+PAGE_FORM = 0.8
 
 #: Labelled blocks: surroundings (1 article, -1 around it, 0 unknown), words and link density of the
 #: block, then of the block before and the block after; the last column is 1 for main text.
@@ -98,20 +108,40 @@ class Block:
 class _Element:
     tag: str
     surroundings: int = 0
+    aside: bool = False
     unseen: bool = False
     linked: bool = False
 
 
+@dataclass
+class _Form:
+    """The blocks from ``start`` to ``end`` lie in a form; ``wraps`` an article or not."""
+
+    start: int
+    end: int | None = None
+    wraps: bool = False
+
+
+def element_names(attrs: list) -> list[set[str]]:
+    """The words of each name in class, id and role, without names of a layout (content-sidebar-wrap)."""
+    names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split()
+    words = [set(re.findall(r"[a-z]+", name)) for name in names]
+    return [w for w in words if not (w & AROUND_NAMES and (w & LAYOUT_NAMES or (
+        "sidebar" in w and w & MAIN_NAMES and w & WRAPPER_NAMES)))]
+
+
 @dataclass
 class _Reader(HTMLParser):
     """Collects the text blocks of a page; unclosed and misplaced tags are tolerated."""
 
     blocks: list[Block] = field(default_factory=list)
+    forms: list[_Form] = field(default_factory=list)
 
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open, self.parts, self.links = [_Element("")], [], []
         self.tags: Counter = Counter()
+        self.open_forms: list[_Form] = []
 
     def end_block(self) -> None:
         words = "".join(self.parts).split()
@@ -128,25 +158,39 @@ class _Reader(HTMLParser):
         if tag in VOID:
             return
         outer = self.open[-1]
-        says = outer.surroundings
-        if says >= 0:
-            names = set(re.findall(r"[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
-            if tag in AROUND or (tag == "header" and not says):
+        says, aside = outer.surroundings, outer.aside
+        if not aside:
+            each = element_names(attrs) if attrs and tag not in MAIN and tag not in ("html", "body") else []
+            names = set().union(*each)
+            aside = tag in ASIDE or bool(names & ASIDE_NAMES) or {"sidebar"} in each
+            if tag in MAIN:   # also inside an element that is named like something around an article
+                says = 1
+                for form in self.open_forms:
+                    form.wraps = True
+            elif tag in AROUND or (tag == "header" and not says) or names & AROUND_NAMES:
                 says = -1
-            elif tag in MAIN:
+            elif names & MAIN_NAMES and not says:
                 says = 1
-            elif names and tag not in ("html", "body"):
-                says = -1 if names & AROUND_NAMES else 1 if names & MAIN_NAMES else says
+        if tag == "form":
+            self.open_forms.append(_Form(len(self.blocks)))
         self.tags[tag] += 1
-        self.open.append(_Element(tag, says, outer.unseen or tag in UNSEEN, tag == "a" or (outer.linked and tag in INLINE)))
+        self.open.append(_Element(tag, says, aside, outer.unseen or tag in UNSEEN,
+                                  tag == "a" or (outer.linked and tag in INLINE)))
+
+    def close_element(self) -> str:
+        """Closes the innermost element and returns its tag."""
+        tag = self.open.pop().tag
+        self.tags[tag] -= 1
+        if tag == "form":
+            self.forms.append(self.open_forms.pop())
+            self.forms[-1].end = len(self.blocks)
+        return tag
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
         while self.tags[tag]:   # closes what is still open inside it as well
-            last = self.open.pop().tag
-            self.tags[last] -= 1
-            if last == tag:
+            if self.close_element() == tag:
                 break
 
     def handle_data(self, data: str) -> None:
@@ -165,9 +209,21 @@ def text_blocks(html: str) -> list[Block]:
     reader.feed(html.replace("<![", "<! ["))   # a marked section then ends at the next >, as in browsers
     reader.close()
     reader.end_block()
+    mark_forms(reader.blocks, reader.forms + reader.open_forms)
     return reader.blocks
 
 
+def mark_forms(blocks: list[Block], forms: list[_Form]) -> None:
+    """Forms to fill in are around an article; one that wraps the page says nothing about its blocks."""
+    best = max((block.surroundings for block in blocks), default=0)
+    words = np.cumsum([0] + [block.words * (block.surroundings == best) for block in blocks])
+    for form in forms:
+        end = len(blocks) if form.end is None else form.end
+        if not form.wraps and words[end] - words[form.start] < PAGE_FORM * words[-1]:
+            for block in blocks[form.start:end]:
+                block.surroundings = -1
+
+
 def describe(blocks: list[Block]) -> list[tuple]:
     """(surroundings, words, links, words before, links before, words after, links after) of each block."""
     sizes = [(0, 0.0), *((b.words, min(1.0, b.linked / b.words)) for b in blocks), (0, 0.0)]
