@@ -27,6 +27,18 @@ AROUND = set("nav aside footer menu dialog button select textarea fieldset".spli
 MAIN = {"article", "main"}
 #: Where even an article is not the page's own: teasers, comments and the like.
 ASIDE = set("nav aside footer menu dialog".split())
+#: Elements whose end tag may be left out, by the kind that a start tag ends.
+KINDS = {"p": "p", "li": "li", "dd": "term", "dt": "term", "option": "option", "optgroup": "options",
+         "caption": "caption", "colgroup": "caption", "thead": "rows", "tbody": "rows", "tfoot": "rows", "tr": "row",
+         "td": "cell", "th": "cell"}
+TABLE_KINDS = {"caption", "rows", "row", "cell"}
+#: Start tags that end an open paragraph.
+BLOCKS = set("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 "
+             "h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section summary table ul li dd dt caption "
+             "colgroup thead tbody tfoot tr td th".split())
+#: What a start tag ends besides its own kind and a paragraph.
+ENDS = {"optgroup": {"option"}, "td": {"caption"}, "th": {"caption"}, "tr": {"caption", "cell"},
+        **dict.fromkeys(("caption", "colgroup", "thead", "tbody", "tfoot"), {"caption", "rows", "row", "cell"})}
 #: Words in class, id or role that tell what an element holds.
 AROUND_NAMES = set("ad ads advert advertisement advertising sponsored promo banner nav navbar navigation menu breadcrumb "
                    "breadcrumbs sidebar aside widget footer header masthead cookie cookies consent notice notices alert "
@@ -111,6 +123,7 @@ class _Element:
     aside: bool = False
     unseen: bool = False
     linked: bool = False
+    endable: dict[str, int] = field(default_factory=dict)   # kind: place of the open element that a start tag in here ends
 
 
 @dataclass
@@ -155,6 +168,7 @@ class _Reader(HTMLParser):
             self.end_block()
         elif tag == "br":
             self.parts.append(" ")
+        self.end_siblings(tag)
         if tag in VOID:
             return
         outer = self.open[-1]
@@ -175,7 +189,25 @@ class _Reader(HTMLParser):
             self.open_forms.append(_Form(len(self.blocks)))
         self.tags[tag] += 1
         self.open.append(_Element(tag, says, aside, outer.unseen or tag in UNSEEN,
-                                  tag == "a" or (outer.linked and tag in INLINE)))
+                                  tag == "a" or (outer.linked and tag in INLINE), self.endable_in(tag)))
+
+    def end_siblings(self, tag: str) -> None:
+        """Closes the elements without an end tag that the start of ``tag`` ends."""
+        endable = self.open[-1].endable
+        if endable and tag not in INLINE:
+            kinds = {KINDS.get(tag), "p" if tag in BLOCKS else None, *ENDS.get(tag, ())}
+            place = min((at for kind, at in endable.items() if kind in kinds), default=len(self.open))
+            while len(self.open) > place:
+                self.close_element()
+
+    def endable_in(self, tag: str) -> dict[str, int]:
+        """What start tags inside a new ``tag`` can end: a list in an item hides the item, a table all around it."""
+        endable = self.open[-1].endable
+        if tag == "table" or tag in UNSEEN:
+            endable = {}
+        elif endable and tag in BLOCKS and tag not in ("address", "div", "p"):
+            endable = {kind: at for kind, at in endable.items() if kind in TABLE_KINDS}
+        return {**endable, KINDS[tag]: len(self.open)} if tag in KINDS else endable
 
     def close_element(self) -> str:
         """Closes the innermost element and returns its tag."""
