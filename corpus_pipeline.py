@@ -32,9 +32,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, distance=3)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    """The document with the smallest id of each near-duplicate group; rows without an id stay.
+
+    A document is known by its id and text, so one that was delivered several
+    times stays once, and so does one delivered with small changes.
+    """
+    key = unused_name(docs, "document")
+    keyed = docs.withColumn(key, F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text"))))
+    groups = simhash.near_duplicates(keyed, key, shingle_words=3, distance=3)
+    found = materialize(groups.where(F.col(key).isNotNull()).groupBy(key, "component_id").agg(F.count("*").alias("n"))
+                        .where((F.col("n") > 1) | (F.col(key) != F.col("component_id"))))
+    kept = keyed.join(broadcast_if_small(found.select(key)), key, "left_anti")
+    repeated = found.where(F.col(key) == F.col("component_id")).select(key)
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(broadcast_if_small(repeated), key, "left_semi").dropDuplicates([key]))
+    return kept.select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
