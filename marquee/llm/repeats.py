@@ -1,10 +1,11 @@
-"""Passages that an earlier text has already, found by seed and extension.
+"""Passages that an earlier text has already, found by their windows of words.
 
 Every window of ``WINDOW`` words holds an anchor: the ten-word sequence with
 the smallest hash in it.  Equal windows hold equal anchors, so a passage can
-repeat only where documents share an anchor.  From a shared anchor the match
-is extended both ways, window by window, as far as the windows are known from
-an earlier text; together they are the maximal repeats over the length limit.
+repeat only where documents share an anchor.  Only windows with a shared anchor
+are grouped by their hash, which tells those known from an earlier text;
+together they are the maximal repeats over the length limit.  No two texts are
+compared, so a passage in many texts costs a row for each and not for each pair.
 """
 
 from __future__ import annotations
