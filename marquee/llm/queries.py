@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm import contamination, language, mixing, page_text, quality, repeats, simhash, token_counts, toxicity, versions
+from marquee.llm import byte_repeats, contamination, language, mixing, page_text, quality, repeats, simhash, token_counts, toxicity, versions
 from marquee.llm.neighbours import with_next
 from marquee.sources.tables import read_table
 
@@ -85,6 +85,12 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its bytes, those removed because they occur elsewhere too, and a digest of the rest."""
+    return byte_repeats.remove_byte_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, how near it is to an edited version and to the next document.
 
