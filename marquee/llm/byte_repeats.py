@@ -25,14 +25,14 @@ from marquee.session import materialize
 
 WINDOW = 200
 ANCHOR = 64
-BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = 1 << 18
 SORTED_AT_ONCE = 1 << 19
 BUCKET_PASSAGES = 4096        # passages of one anchor that a task sorts; beyond that strings are compared by digest
 POSITION_BITS = np.uint64(24)
 
 
 def _pieces(texts: list[bytes | None]) -> Iterator[list[tuple[int, int, bytes]]]:
-    """(text number, start, bytes) in groups of a few megabytes; long texts are cut so that each window is in one piece."""
+    """(text number, start, bytes) in small groups; long texts are cut so that each window is in one piece."""
     group, size = [], 0
     for number, text in enumerate(texts):
         for start in range(0, max(0, len(text or b"") - WINDOW + 1), BYTES_AT_ONCE):
