@@ -6,7 +6,8 @@ bytes in it with the smallest hash, wherever they stand.  Consecutive strings
 of a text with one anchor are a passage, one row.  A passage whose anchor
 occurs nowhere else repeats nothing, and equal passages repeat wholly.  The
 others are read from their texts and sorted by the difference-cover algorithm,
-and neighbours are compared byte by byte.
+neighbours are compared byte by byte, and what is left names the strings that
+occur once.
 """
 
 from __future__ import annotations
@@ -104,16 +105,17 @@ def _read_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _sort_bucket(rows: list[tuple]) -> pa.RecordBatch:
-    """(doc, start, count) of the repeated windows among passages (doc, start, copies, bytes)."""
+    """(doc, start, count) of the windows that occur once among passages (doc, start, copies, bytes)."""
     docs, begins, copies, parts = zip(*rows)
     sizes = np.array([len(part) for part in parts])
     counts, offsets = sizes - WINDOW + 1, np.cumsum(sizes) - sizes
     owner = np.repeat(np.arange(len(rows)), counts)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    found = repeated_windows(np.frombuffer(b"".join(parts), np.uint8), offsets[owner] + within, WINDOW)
-    found &= np.array(copies)[owner] == 1               # copies are known to repeat
-    run = np.flatnonzero(found & ~np.concatenate([[False], found[:-1] & (owner[1:] == owner[:-1])]))
-    stop = np.flatnonzero(found & ~np.concatenate([found[1:] & (owner[1:] == owner[:-1]), [False]]))
+    once = ~repeated_windows(np.frombuffer(b"".join(parts), np.uint8), offsets[owner] + within, WINDOW)
+    once &= np.array(copies)[owner] == 1
+    together = once[1:] & once[:-1] & (owner[1:] == owner[:-1])
+    run = np.flatnonzero(once & ~np.concatenate([[False], together]))
+    stop = np.flatnonzero(once & ~np.concatenate([together, [False]]))
     return pa.RecordBatch.from_arrays(
         [pa.array(np.array(docs)[owner[run]]), pa.array(np.array(begins)[owner[run]] + within[run]), pa.array(stop - run + 1)],
         names=["doc", "start", "count"])
@@ -135,27 +137,29 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _digest_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc, start, data in zip(*(batch.column(c).to_pylist() for c in ("doc", "start", "bytes"))):
+        for doc, start, copies, data in zip(*(batch.column(c).to_pylist() for c in ("doc", "start", "copies", "bytes"))):
             values = np.frombuffer(data, np.uint8)
             at = np.arange(len(values) - WINDOW + 1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(at), doc)), pa.array(start + at),
+                [pa.array(np.full(len(at), doc)), pa.array(start + at), pa.array(np.full(len(at), copies)),
                  *(pa.array(span_hashes(table[values], at, at + WINDOW).view(np.int64)) for table in (BYTE_VALUES, BYTE_VALUES[::-1]))],
-                names=["doc", "start", "a", "b"])
+                names=["doc", "start", "copies", "a", "b"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the bytes of the windows listed beside them."""
+    """Texts without the bytes of the windows listed beside them; runs marked ``once`` are taken off the list."""
     for batch in batches:
         results = []
         for text, runs in zip(batch.column("utf8"), batch.column("runs")):
             data = np.frombuffer(text.as_py() or b"", np.uint8)
-            steps = np.zeros(len(data) + 1, np.int32)
+            steps, gone = np.zeros(len(data) + 1, np.int32), np.zeros(len(data), bool)
             if runs.is_valid:
-                start, count = (runs.values.field(c).to_numpy() for c in ("start", "count"))
-                np.add.at(steps, start, 1)
-                np.subtract.at(steps, start + count + WINDOW - 1, 1)
-            gone = np.cumsum(steps[:-1]) > 0
+                start, count, once = (runs.values.field(c).to_numpy(zero_copy_only=False) for c in ("start", "count", "once"))
+                np.add.at(steps, start, np.where(once, -1, 1))
+                np.add.at(steps, start + count, np.where(once, 1, -1))
+                repeated = np.cumsum(steps[:-1]) > 0
+                before = np.concatenate([np.zeros(WINDOW, np.int64), np.cumsum(repeated)])
+                gone = before[WINDOW:] > before[:-WINDOW]
             spans = int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum())
             results.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
         columns = [pa.array(c, kind) for c, kind in zip(zip(*results), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
@@ -182,8 +186,6 @@ def remove_byte_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     distinct = materialize(candidates.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "start", "count")).alias("one")))
-    equal = (candidates.join(distinct.where("copies > 1").select("anchor", "content"), ["anchor", "content"])
-             .select("doc", "start", "count"))
     buckets = distinct.groupBy("anchor").agg(F.count("*").alias("passages"), F.min("copies").alias("fewest")).where(
         "passages > 1 and fewest = 1")
     unsure = distinct.join(buckets, "anchor").select("one.*", "anchor", "copies", "passages")
@@ -193,15 +195,17 @@ def remove_byte_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return texts.join(wanted, "doc").select("id", "doc", "utf8", "wanted").mapInArrow(
             _read_passages, "doc long, start long, anchor long, copies long, bytes binary")
 
-    repeated = equal.unionByName(
-        read(unsure.where(F.col("passages") <= BUCKET_PASSAGES)).repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(_sort_buckets, "doc long, start long, count long"))
+    once = (read(unsure.where(F.col("passages") <= BUCKET_PASSAGES)).repartition("anchor").sortWithinPartitions("anchor")
+            .mapInArrow(_sort_buckets, "doc long, start long, count long"))
     crowded = unsure.where(F.col("passages") > BUCKET_PASSAGES)
     if not crowded.isEmpty():
-        windows = materialize(read(crowded).mapInArrow(_digest_windows, "doc long, start long, a long, b long"))
-        again = windows.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b")
-        repeated = repeated.unionByName(windows.join(again, ["a", "b"]).select("doc", "start", F.lit(1).cast("long").alias("count")))
-    runs = repeated.groupBy("doc").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+        windows = read(crowded).mapInArrow(_digest_windows, "doc long, start long, copies long, a long, b long")
+        once = once.unionByName(
+            windows.groupBy("a", "b").agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("doc", "start", "copies")))
+            .where("n = 1 and copies = 1").select("doc", "start", F.lit(1).cast("long").alias("count")))
+    repeated = candidates.select("doc", "start", "count", F.lit(False).alias("once")).unionByName(
+        once.withColumn("once", F.lit(True)))
+    runs = repeated.groupBy("doc").agg(F.collect_list(F.struct("start", "count", "once")).alias("runs"))
     return texts.join(runs, "doc", "left").select("id", "doc", "utf8", "runs").mapInArrow(_remove, StructType([
         StructField(id_col, docs.schema[id_col].dataType), *(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")),
         StructField("kept", BinaryType())]))

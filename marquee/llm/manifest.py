@@ -85,7 +85,7 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
                              "digest": [_inner_nodes(digests, _levels(size))[-1][0]]})
 
     rounds, size = [nodes], nodes.agg(F.max("group_size")).first()[0] or 0
-    while size > 1:
+    while size > 1 or len(rounds) == 1:
         rounds.append(materialize(_superblock(rounds[-1].select("tree", "place", "group_size", "digest"))
                                   .applyInPandas(top, NODE)))
         size = -(-size // BLOCK)
