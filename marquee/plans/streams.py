@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from marquee.operators import catalog as C
 from marquee.operators import landing as L
-from marquee.operators import sales as S
 from marquee.operators import sessions as N
 from marquee.session import SESSION_DEFAULTS, materialize, new_run_dir, table_path, use_utc
 from marquee.sources.registry import load_subjects
@@ -23,6 +22,7 @@ from marquee.sources.sinks import is_folder
 from marquee.sources.tables import read_table, schema_registry, topic_messages
 from marquee.sources.topics import topic_stream
 from marquee.streaming import ingest, metrics
+from marquee.streaming import sales as live_sales_tables
 from marquee.streaming import sessions as session_state
 from marquee.streaming.sinks import idempotent_writer, latest_per_key, read_batches
 
@@ -125,31 +125,50 @@ def movie_daily_list_totals(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_key(out, ["movie_id", "window_start"]).select(*cols)
 
 
-def checkout_sales_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Running sales per movie from the checkout stream, priced through carts and the catalog.
+def stored_cart_source(spark: SparkSession, root: str) -> DataFrame:
+    """The carts stored before the streams began, as a stream that ends with them."""
+    table = table_path(root, "stored_carts")
+    reader = spark.readStream.schema(spark.read.parquet(table).schema)
+    return reader.parquet(table) if is_folder(spark, table) else reader.option(
+        "pathGlobFilter", "stored_carts.parquet").parquet(root)
 
-    Each micro-batch loads its new checkouts and writes what they add to each
-    movie, so a record that comes late or twice counts exactly once.  Carts and
-    the current catalog are written once when the query starts; a long-running
-    deployment restarts it, from its checkpoint, to pick up new ones.
+
+def run_sales_stream(spark: SparkSession, root: str, source=None, run_dir: str | None = None) -> DataFrame | None:
+    """Match the checkout and cart streams until both are read; the table of changes so far.
+
+    A run in the ``run_dir`` of an earlier one goes on from its checkpoint.
+    The current catalog is read once when the query starts.
     """
     use_utc(spark)
-    run = new_run_dir(spark, "streams/checkout_sales")
+    run = run_dir or new_run_dir(spark, "streams/sales")
+    source = source or table_source(spark, root)
     subjects = load_subjects(schema_registry(spark, root), [L.CHECKOUT_TOPIC, L.CART_TOPIC])
-    checkouts = ingest.land_stream(table_source(spark, root)([L.CHECKOUT_TOPIC]), subjects, L.CHECKOUT_TOPIC)
-    adds = L.land_topic(topic_messages(spark, root), subjects, L.CART_TOPIC, extra=("timestamp",))
-    cart_table = materialize(S.carts(read_table(spark, root, "stored_carts"), adds))
+    checkouts, adds = (ingest.land_stream(source([topic]), subjects, topic, extra=("timestamp",))
+                       for topic in (L.CHECKOUT_TOPIC, L.CART_TOPIC))
+    rows = live_sales_tables.checkouts_with_carts(checkouts, adds, stored_cart_source(spark, root))
     latest = materialize(C.latest_catalog(read_table(spark, root, "catalog_lines")))
-    writer = metrics.checkout_sales_writer(spark, run, cart_table, latest)
     with stream_settings(spark):
-        (checkouts.writeStream.foreachBatch(writer).option("checkpointLocation", f"{run}/checkpoint")
-         .queryName("checkout_sales").trigger(**AVAILABLE_NOW).start().awaitTermination())
-    out = read_batches(spark, f"{run}/added_sales")
-    if out is None:
+        (rows.writeStream.foreachBatch(live_sales_tables.sales_writer(spark, run, latest))
+         .option("checkpointLocation", f"{run}/checkpoint").queryName("sales")
+         .trigger(**AVAILABLE_NOW).start().awaitTermination())
+    return read_batches(spark, f"{run}/changes")
+
+
+def checkout_sales_stream(spark: SparkSession, root: str, source=None, run_dir: str | None = None) -> DataFrame:
+    """Running sales per movie; a checkout counts as soon as its cart is known, in whichever order they come."""
+    changes = run_sales_stream(spark, root, source, run_dir)
+    if changes is None:
         return _empty_like(spark, {"movie_id": "int", "total_sales": "double", "checkouts": "bigint",
                                    "processing_time": "timestamp"})
-    return out.groupBy("movie_id").agg(F.sum("total_sales").alias("total_sales"), F.sum("checkouts").alias("checkouts"),
-                                       F.max("processing_time").alias("processing_time"))
+    return live_sales_tables.sales_by_movie(changes)
+
+
+def live_sales(spark: SparkSession, root: str, source=None, run_dir: str | None = None) -> DataFrame:
+    """Sales, their total and the checkouts that wait for a cart, as they stood at the end of every hour."""
+    changes = run_sales_stream(spark, root, source, run_dir)
+    if changes is None:
+        return _empty_like(spark, {"hour_start": "timestamp", "sales": "bigint", "total_sales": "double", "waiting": "bigint"})
+    return live_sales_tables.sales_by_hour(changes)
 
 
 def topics_to_tables(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
