@@ -59,7 +59,7 @@ def pair_sessions(events: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> Da
             .select("user_id", F.col("event_ts").alias("session_start"), end.alias("session_end")))
 
 
-def _ceil_to(ts: Column, seconds: int) -> Column:
+def ceil_to(ts: Column, seconds: int) -> Column:
     secs = F.unix_micros(ts)
     step = seconds * 1_000_000
     return F.timestamp_micros(F.ceil(secs / step).cast("bigint") * step)
@@ -77,17 +77,17 @@ def active_session_metrics(sessions: DataFrame, every_seconds: int = REPORT_EVER
     """
     sessions = materialize(sessions.select("session_start", "session_end"))
     begun = F.unix_micros("session_start").cast("decimal(38,0)")
-    starts = sessions.select(_ceil_to(F.col("session_start"), every_seconds).alias("at"),
+    starts = sessions.select(ceil_to(F.col("session_start"), every_seconds).alias("at"),
                              F.lit(1).alias("d"), begun.alias("begun"))
     ends = (sessions.where(F.col("session_end").isNotNull())
-            .select(_ceil_to(F.col("session_end"), every_seconds).alias("at"), F.lit(-1).alias("d"),
+            .select(ceil_to(F.col("session_end"), every_seconds).alias("at"), F.lit(-1).alias("d"),
                     (-begun).alias("begun")))
     deltas = starts.unionByName(ends).groupBy("at").agg(F.sum("d").alias("d"), F.sum("begun").alias("begun"))
     span = sessions.agg(F.min("session_start").alias("lo"),
                         F.greatest(F.max("session_start"), F.max("session_end")).alias("hi"))
     instants = (span.where(F.col("lo").isNotNull())
-                .select(F.explode(F.sequence(_ceil_to(F.col("lo"), every_seconds),
-                                             _ceil_to(F.col("hi"), every_seconds),
+                .select(F.explode(F.sequence(ceil_to(F.col("lo"), every_seconds),
+                                             ceil_to(F.col("hi"), every_seconds),
                                              F.expr(f"INTERVAL {every_seconds} SECONDS"))).alias("at")))
     w = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     open_now = instants.join(deltas, "at", "left").select(

@@ -9,7 +9,7 @@ de-duplicate per window first) live in ``marquee.streaming.metrics``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOUR = "1 hour"
@@ -41,14 +41,31 @@ def registrations_tumbling(registrations: DataFrame) -> DataFrame:
     return window_counts(registrations.where(F.col("event_ts").isNotNull()), TUMBLING)
 
 
+def _hours_of_pane(pane: str) -> Column:
+    """The four sliding hours that a quarter-hour starting at ``pane`` belongs to, one row each."""
+    starts = F.sequence(F.col(pane) - F.expr("INTERVAL 45 MINUTES"), F.col(pane), F.expr(f"INTERVAL {QUARTER}"))
+    return F.explode(starts).alias("window_start")
+
+
 def registrations_sliding(registrations: DataFrame) -> DataFrame:
-    """Registration records per one-hour window starting every 15 minutes."""
-    return window_counts(registrations.where(F.col("event_ts").isNotNull()), SLIDING, slide=QUARTER)
+    """Registration records per one-hour window starting every 15 minutes.
+
+    Records are counted once per quarter-hour; only those counts are added up
+    into the windows.
+    """
+    panes = (registrations.where(F.col("event_ts").isNotNull())
+             .groupBy(F.window("event_ts", QUARTER)["start"].alias("pane")).agg(F.count(F.lit(1)).alias("n")))
+    return (panes.select(_hours_of_pane("pane"), "n").groupBy("window_start")
+            .agg(F.sum("n").alias("registration_count"))
+            .select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {HOUR}")).alias("window_end"),
+                    F.lit(SLIDING).alias("window_type"), "registration_count"))
 
 
 def registration_metrics(registrations: DataFrame) -> DataFrame:
-    """Tumbling then sliding counts stacked into one metric table."""
-    return registrations_tumbling(registrations).unionByName(registrations_sliding(registrations))
+    """Tumbling and sliding counts in one metric table; a tumbling hour is the sliding one that starts on the hour."""
+    sliding = registrations_sliding(registrations)
+    types = F.when(F.minute("window_start") == 0, F.array(F.lit(TUMBLING), F.lit(SLIDING))).otherwise(F.array(F.lit(SLIDING)))
+    return sliding.withColumn("window_type", F.explode(types))
 
 
 def distinct_user_counts(rows: DataFrame, window_type: str, size: str = HOUR,
@@ -71,7 +88,20 @@ def distinct_users_tumbling(registrations: DataFrame) -> DataFrame:
 
 
 def distinct_users_sliding(registrations: DataFrame) -> DataFrame:
-    return distinct_user_counts(registrations, SLIDING, slide=QUARTER)
+    """Distinct users per sliding hour.
+
+    The users of each quarter-hour are the bits of bitmaps of 4 KB, one per
+    range of 32,768 ids, and those of four quarter-hours are merged into an
+    hour.  The count is exact, and no row per user and window is shuffled.
+    """
+    users = registrations.where(F.col("event_ts").isNotNull() & F.col("user_id").isNotNull())
+    panes = (users.groupBy(F.window("event_ts", QUARTER)["start"].alias("pane"), F.bitmap_bucket_number("user_id").alias("ids"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("user_id")).alias("users")))
+    hours = (panes.select(_hours_of_pane("pane"), "ids", "users").groupBy("window_start", "ids")
+             .agg(F.bitmap_count(F.bitmap_or_agg("users")).alias("n")))
+    return (hours.groupBy("window_start").agg(F.sum("n").alias("registration_count"))
+            .select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {HOUR}")).alias("window_end"),
+                    F.lit(SLIDING).alias("window_type"), "registration_count"))
 
 
 def approx_distinct_users_sliding(registrations: DataFrame,

@@ -195,29 +195,32 @@ def session_events_stream(spark: SparkSession, root: str, source=None) -> DataFr
             .where(F.col("event_ts").isNotNull() & F.col("user_id").isNotNull()))
 
 
-def run_session_stream(spark: SparkSession, root: str, source=None) -> str:
-    """Keep sessions and their metrics current from both topics; the folder with the written tables."""
+def run_session_stream(spark: SparkSession, root: str, source=None, run_dir: str | None = None) -> str:
+    """Keep sessions and their metrics current from both topics; the folder with the written tables.
+
+    A run in the ``run_dir`` of an earlier one goes on from its checkpoint.
+    """
     use_utc(spark)
-    run = new_run_dir(spark, "streams/sessions")
+    run = run_dir or new_run_dir(spark, "streams/sessions")
     with stream_settings(spark):
-        (session_events_stream(spark, root, source).writeStream
+        (session_state.session_changes(session_events_stream(spark, root, source)).writeStream.outputMode("update")
          .foreachBatch(session_state.session_writer(spark, run))
          .option("checkpointLocation", f"{run}/checkpoint").queryName("sessions")
          .trigger(**AVAILABLE_NOW).start().awaitTermination())
     return run
 
 
-def session_metrics_stream(spark: SparkSession, root: str, source=None) -> DataFrame:
+def session_metrics_stream(spark: SparkSession, root: str, source=None, run_dir: str | None = None) -> DataFrame:
     """Every user's sessions as the sign-in and sign-out streams leave them."""
-    out = read_batches(spark, f"{run_session_stream(spark, root, source)}/sessions")
+    out = read_batches(spark, f"{run_session_stream(spark, root, source, run_dir)}/sessions")
     if out is None:
         return _empty_like(spark, {"user_id": "bigint", "session_start": "timestamp", "session_end": "timestamp"})
     return session_state.current_sessions(out)
 
 
-def live_session_metrics(spark: SparkSession, root: str, source=None) -> DataFrame:
+def live_session_metrics(spark: SparkSession, root: str, source=None, run_dir: str | None = None) -> DataFrame:
     """Active sessions and their mean age at every reporting instant, as the streams leave them."""
-    out = read_batches(spark, f"{run_session_stream(spark, root, source)}/metrics")
+    out = read_batches(spark, f"{run_session_stream(spark, root, source, run_dir)}/metrics")
     if out is None:
         return _empty_like(spark, {"at": "timestamp", "active_sessions": "bigint", "avg_active_seconds": "double"})
     return session_state.current_metrics(out)

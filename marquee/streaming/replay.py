@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from marquee.operators.lateness import WATERMARK_DELAY_SECONDS, minute_batch_watermarks
 from marquee.operators.windows import HOUR, QUARTER, SLIDING, TUMBLING
-from marquee.streaming.sinks import batch_partition
+from marquee.streaming.sinks import batch_partition, unseen_rows
 
 OPEN_SCHEMA = T.StructType([
     T.StructField("window_type", T.StringType()), T.StructField("key", T.StringType()),
@@ -59,9 +59,9 @@ def _write_state(spark: SparkSession, state: str, batch_id: int, open_windows: D
         batch_partition(f"{state}/mark", batch_id))
 
 
-def _counted(rows: DataFrame, mark: tuple, windows: list[tuple], delay_seconds: int,
-             key: str | None, value: str | None) -> DataFrame:
-    """Per (window type, key, window): sum and count of the rows that count under the minute rule."""
+def _in_windows(rows: DataFrame, mark: tuple, windows: list[tuple], delay_seconds: int,
+                key: str | None, value: str | None) -> DataFrame:
+    """Every row in each of its windows, with the watermark it met (``wm_before``) and whether the window was closed."""
     seen, minute, seen_before = mark
     marked = minute_batch_watermarks(rows, delay_seconds, seen_before=seen)
     if minute is not None:   # the rest of a minute meets the watermark that its start met
@@ -74,13 +74,17 @@ def _counted(rows: DataFrame, mark: tuple, windows: list[tuple], delay_seconds:
         parts.append(marked.select(
             F.lit(window_type).alias("window_type"),
             (F.col(key).cast("string") if key else F.lit("")).alias("key"),
-            win.alias("w"), "wm_before",
+            win.alias("w"), "wm_before", "partition", "offset", "event_ts",
             (F.col(value).cast("double") if value else F.lit(0.0)).alias("_v")))
     expanded = parts[0]
     for p in parts[1:]:
         expanded = expanded.unionByName(p)
-    kept = expanded.where(F.col("wm_before").isNull() | (F.col("w.end") > F.col("wm_before")))
-    return (kept.groupBy("window_type", "key", F.col("w.start").alias("window_start"),
+    return expanded.withColumn("refused", F.coalesce(F.col("w.end") <= F.col("wm_before"), F.lit(False)))
+
+
+def _counted(placed: DataFrame) -> DataFrame:
+    """Per (window type, key, window): sum and count of the rows that came in time."""
+    return (placed.where(~F.col("refused")).groupBy("window_type", "key", F.col("w.start").alias("window_start"),
                          F.col("w.end").alias("window_end"))
             .agg(F.sum("_v").alias("value"), F.count(F.lit(1)).alias("n")))
 
@@ -105,15 +109,24 @@ def minute_rule_writer(spark: SparkSession, state: str, output: str, windows: li
     With ``emit_closed_only`` (append mode) a window is written when the
     watermark has passed its end, and again while the minute that closed it goes
     on; the latest row counts.  Otherwise (update mode)
-    every window a batch changed is written with the batch's new total.
+    every window a batch changed is written with the batch's new total.  Rows
+    that came after a window of theirs had closed go to ``refused`` beside the
+    state, one for each such window, with the watermark they met.
     """
+    records, late = f"{state}/records", f"{state}/refused"
+
     def step(batch: DataFrame, batch_id: int) -> None:
-        # A record delivered twice within a batch counts once.
-        rows = batch.where(F.col("event_ts").isNotNull()).dropDuplicates(["partition", "offset"]).persist()
+        # A record delivered twice counts once, also when its copy comes in a later batch.
+        rows = unseen_rows(batch.where(F.col("event_ts").isNotNull()), records, batch_id, ["partition", "offset"]).persist()
         try:
+            rows.select("partition", "offset").write.mode("overwrite").parquet(batch_partition(records, batch_id))
             previous, mark = _read_state(spark, state, batch_id)
             now = _next_mark(rows, mark)
-            new = _counted(rows, mark, windows, delay_seconds, key, value)
+            placed = _in_windows(rows, mark, windows, delay_seconds, key, value)
+            new = _counted(placed)
+            (placed.where("refused").select("partition", "offset", "event_ts", "window_type", F.col("w.start").alias("window_start"),
+                                            F.col("w.end").alias("window_end"), F.col("wm_before").alias("watermark"))
+             .write.mode("overwrite").parquet(batch_partition(late, batch_id)))
             keys = ["window_type", "key", "window_start", "window_end"]
             merged = (previous.withColumnRenamed("value", "_pv").withColumnRenamed("n", "_pn")
                       .join(new, keys, "full")
@@ -137,6 +150,11 @@ REGISTRATION_WINDOWS = [(TUMBLING, HOUR, None), (SLIDING, HOUR, QUARTER)]
 DAY_WINDOWS = [("day", "1 day", None)]
 
 
+def refused_rows(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The rows that a minute-rule stream refused, once for every window that was closed when they came."""
+    return spark.read.parquet(f"{run_dir}/state/refused").drop("batch_id")
+
+
 def window_count_rows(output_table: DataFrame) -> DataFrame:
     """The registration metric rows of an append-mode minute-rule output table, the latest of each window."""
     latest = output_table.groupBy("window_start", "window_end", "window_type").agg(F.max_by("n", "batch_id").alias("n"))

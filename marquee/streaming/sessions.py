@@ -1,52 +1,153 @@
 """Sign-in sessions and their metrics, kept current as events stream in.
 
-Each micro-batch appends its events to an event table and pairs the events of
-the users it touched anew.  Pairing spreads a very active user over many
-tasks, one per hour of events, and no user's events are held in memory.  An
-event that arrives late, however late, so corrects the sessions it belongs to,
-and the result depends neither on the order of events nor on batch sizes.
-
-All three tables are written per batch id: a batch that is replayed after a
-stop replaces its own rows.
+The state store keeps each user's events by the hour.  An event changes only
+the sessions around it: from the last hour before it that ended signed out to
+the next hour with a sign-out.  Those hours are paired again, and what differs
+is passed on as sessions that go and sessions that come.  So an event that
+arrives late, however late, corrects its sessions; the result depends neither
+on the order of events nor on batch sizes, and no batch reads older data than
+the hours it changes.
+
+Each micro-batch writes its changes, to the sessions and to the reporting
+instants, under its batch id: a batch that is replayed after a stop replaces
+its own rows.  Current sessions and metrics are sums of changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from bisect import bisect_left, insort
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from marquee.operators import sessions as N
-from marquee.streaming.sinks import batch_partition, read_batches
+from marquee.operators.sessions import REPORT_EVERY_SECONDS, SIGN_IN, SIGN_OUT, ceil_to
+from marquee.streaming.sinks import batch_partition
 
+HOUR_MICROS = 3_600_000_000
+CHANGES = "user_id long, session_start long, session_end long, sessions int"
 
-def session_writer(spark: SparkSession, run_dir: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function for (user_id, event_ts, kind) events.
 
-    Writes ``events``, ``sessions`` (all sessions of the touched users) and
-    ``metrics`` (active sessions at every reporting instant) below ``run_dir``.
-    """
+def paired(events: list[int]) -> list[tuple[int, int | None]]:
+    """(start, end) of the sessions in sorted events, each twice its time plus its kind; no session is open before them."""
+    found, start = [], None
+    for event in events:
+        at, kind = divmod(event, 2)
+        if kind == SIGN_IN and start is None:
+            start = at
+        elif kind == SIGN_OUT and start is not None:
+            found.append((start, at))
+            start = None
+    return found + ([(start, None)] if start is not None else [])
+
+
+class SessionChanges(StatefulProcessor):
+    """Turns a user's new events into the sessions they end (-1) and begin (1)."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.hours = handle.getMapState("hours", "hour long", "events array<long>")
+        self.index = handle.getValueState("index", "hours array<long>")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        for part in rows:        # a very active user's events come in several parts
+            new = defaultdict(set)
+            for at, kind in zip(part["micros"].tolist(), part["kind"].tolist()):
+                new[at // HOUR_MICROS].add(2 * at + kind)
+            changed = self.changes(new)
+            if changed:
+                yield pd.DataFrame([(key[0], start, end, n) for (start, end), n in changed.items()],
+                                   columns=["user_id", "session_start", "session_end", "sessions"]).astype(
+                    {"session_end": "Int64"})
+
+    def changes(self, new: dict[int, set[int]]) -> Counter:
+        known = list(self.index.get()[0]) if self.index.exists() else []
+        read: dict[int, list[int]] = {}
+
+        def events(hour: int) -> list[int]:
+            if hour not in read:
+                read[hour] = list(self.hours.getValue((hour,))[0])
+            return read[hour]
+
+        changed, written = Counter(), set()
+        for hour, added in sorted(new.items()):
+            place = bisect_left(known, hour)
+            before = events(hour) if known[place:place + 1] == [hour] else []
+            after = sorted(added.union(before))
+            if after == before:
+                continue
+            first, last = place, place + bool(before)
+            while first > 0 and events(known[first - 1])[-1] % 2 == SIGN_IN:
+                first -= 1
+            while last < len(known) and (last == place + bool(before) or all(e % 2 == SIGN_IN for e in events(known[last - 1]))):
+                last += 1
+            earlier, later = ([e for h in known[a:b] for e in events(h)] for a, b in ((first, place), (place + bool(before), last)))
+            changed.update(paired(earlier + after + later))
+            changed.subtract(paired(earlier + before + later))
+            if not before:
+                insort(known, hour)
+            read[hour] = after
+            written.add(hour)
+        for hour in written:
+            self.hours.updateValue((hour,), (read[hour],))
+        if written:
+            self.index.update((known,))
+        return Counter({session: n for session, n in changed.items() if n})
+
+    def close(self) -> None:
+        """Nothing to release."""
+
+
+def session_changes(events: DataFrame) -> DataFrame:
+    """The changes to sessions from a stream of (user_id, event_ts, kind)."""
+    return events.select("user_id", F.unix_micros("event_ts").alias("micros"), "kind").groupBy("user_id").transformWithStateInPandas(
+        statefulProcessor=SessionChanges(), outputStructType=CHANGES, outputMode="Update", timeMode="None").select(
+        "user_id", *(F.timestamp_micros(c).alias(c) for c in ("session_start", "session_end")), "sessions")
+
+
+def instant_changes(changes: DataFrame, every_seconds: int = REPORT_EVERY_SECONDS) -> DataFrame:
+    """Per reporting instant: sessions that have begun and ended since the one before, and the start times they add."""
+    begun = F.unix_micros("session_start").cast("decimal(38,0)") * F.col("sessions")
+    starts = changes.select(ceil_to(F.col("session_start"), every_seconds).alias("at"), F.col("sessions").alias("started"),
+                            F.lit(0).alias("ended"), begun.alias("begun"))
+    ends = changes.where(F.col("session_end").isNotNull()).select(
+        ceil_to(F.col("session_end"), every_seconds).alias("at"), F.lit(0).alias("started"), F.col("sessions").alias("ended"),
+        (-begun).alias("begun"))
+    return starts.unionByName(ends).groupBy("at").agg(*(F.sum(c).alias(c) for c in ("started", "ended", "begun")))
+
+
+def session_writer(spark: SparkSession, run_dir: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing the ``session_changes`` of a batch, and what they change per instant."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        events, sessions = f"{run_dir}/events", f"{run_dir}/sessions"
-        batch.distinct().write.mode("overwrite").parquet(batch_partition(events, batch_id))
-        known = read_batches(spark, events).where(F.col("batch_id") <= batch_id)
-        touched = known.where(F.col("batch_id") == batch_id).select("user_id").distinct()
-        paired = N.pair_sessions(known.join(touched, "user_id", "left_semi"))
-        paired.write.mode("overwrite").parquet(batch_partition(sessions, batch_id))
-        current = current_sessions(read_batches(spark, sessions).where(F.col("batch_id") <= batch_id))
-        N.active_session_metrics(current).write.mode("overwrite").parquet(
+        sessions = batch_partition(f"{run_dir}/sessions", batch_id)
+        batch.write.mode("overwrite").parquet(sessions)
+        instant_changes(spark.read.schema(batch.schema).parquet(sessions)).write.mode("overwrite").parquet(
             batch_partition(f"{run_dir}/metrics", batch_id))
     return write
 
 
-def current_sessions(sessions: DataFrame) -> DataFrame:
-    """The sessions of each user as the last batch that touched the user left them."""
-    last = sessions.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return sessions.join(last, ["user_id", "batch_id"]).select("user_id", "session_start", "session_end")
+def current_sessions(changes: DataFrame) -> DataFrame:
+    """The sessions that all written changes leave."""
+    session = ["user_id", "session_start", "session_end"]
+    return changes.groupBy(*session).agg(F.sum("sessions").alias("n")).where("n > 0").select(*session)
 
 
-def current_metrics(metrics: DataFrame) -> DataFrame:
-    """The latest written metrics of each reporting instant."""
-    return (metrics.groupBy("at").agg(F.max_by(F.struct("active_sessions", "avg_active_seconds"), "batch_id").alias("m"))
-            .select("at", "m.*"))
+def current_metrics(changes: DataFrame, every_seconds: int = REPORT_EVERY_SECONDS) -> DataFrame:
+    """Active sessions and their mean age in seconds at every reporting instant, from all written changes.
+
+    Instants run from the first session's start to the last start or end.  The
+    running sums go over one row an instant.
+    """
+    known = changes.groupBy("at").agg(*(F.sum(c).alias(c) for c in ("started", "ended", "begun")))
+    span = known.agg(F.min(F.when(F.col("started") > 0, F.col("at"))).alias("first"),
+                     F.max(F.when((F.col("started") > 0) | (F.col("ended") > 0), F.col("at"))).alias("last"))
+    instants = span.where("first is not null").select(
+        F.explode(F.sequence("first", "last", F.expr(f"INTERVAL {every_seconds} SECONDS"))).alias("at"))
+    so_far = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    active = F.sum(F.coalesce(F.col("started") - F.col("ended"), F.lit(0))).over(so_far)
+    open_now = instants.join(known, "at", "left").select("at", active.alias("active_sessions"), F.sum("begun").over(so_far).alias("begun"))
+    age = F.unix_micros("at") * F.col("active_sessions").cast("decimal(10,0)") - F.col("begun")
+    return open_now.select("at", "active_sessions", F.when(
+        F.col("active_sessions") > 0, age.cast("double") / F.col("active_sessions") / 1_000_000).alias("avg_active_seconds"))

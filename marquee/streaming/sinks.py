@@ -16,6 +16,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: No folder, or one whose first batch was stopped before it wrote a file.
+NO_TABLE_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 def batch_partition(table_path: str, batch_id: int) -> str:
     return f"{table_path.rstrip('/')}/batch_id={batch_id}"
@@ -62,8 +65,10 @@ def read_batches(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The table written by ``idempotent_writer``, or None when no batch was written."""
     try:
         return spark.read.parquet(table_path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in NO_TABLE_YET:
+            return None
+        raise
 
 
 def latest_per_key(table: DataFrame, keys: list[str]) -> DataFrame:

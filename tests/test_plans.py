@@ -40,6 +40,12 @@ def test_catalog_text_parsing_has_no_shuffle(spark, scratch):
     assert df.count() == 2
 
 
+@pytest.mark.parametrize("job, topics", [(metrics.registration_metrics, 1), (metrics.registrations_tumbling, 1),
+                                         (metrics.daily_item_totals, 1), (landing.conform_user_events, 1)])
+def test_records_are_decoded_once(spark, sf, job, topics):
+    assert plan_text(job(spark, sf)).count("ArrowEvalPython") == topics
+
+
 def test_hot_key_aggregations_combine_map_side(spark, sf):
     """Per-key picks and counts aggregate partially before their shuffle."""
     plan = plan_text(sales.checkout_sales(spark, sf))
