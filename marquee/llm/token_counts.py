@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +22,8 @@ from marquee.llm.texts import map_lists
 
 #: How these vocabularies split a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A run of white space longer than this is encoded by itself; the pattern would need a stack as deep as the run.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 VOCABULARY = "byte_bpe_50k.tiktoken"
 RULES = ("first", "last")
 
@@ -34,6 +37,21 @@ def _encoder(vocabulary: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+def encode(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a text, whatever runs of white space it has.
+
+    The pattern takes all of a run but its last character as one piece, or the
+    whole run at the end of the text, so cutting there changes no token.
+    """
+    tokens, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        tokens += encoder.encode_ordinary(text[at:run.start()])
+        tokens += encoder._encode_single_piece(text[run.start():end])
+        at = end
+    return tokens + encoder.encode_ordinary(text[at:])
+
+
 def section_tokens(fields: list[bytes | None], vocabulary: bytes, rule: str) -> tuple[np.ndarray, ...]:
     """(field, section, start, end, tokens) of every line of every field; offsets count characters of the field."""
     encoder, sizes = _encoder(vocabulary)
@@ -44,7 +62,7 @@ def section_tokens(fields: list[bytes | None], vocabulary: bytes, rule: str) ->
     whole = b"\n".join(line for _, _, line in lines)
     lengths = np.array([len(line) + 1 for _, _, line in lines])   # a line's break belongs to it
     starts = np.cumsum(lengths) - lengths
-    ends = np.cumsum(sizes[np.array(encoder.encode_ordinary(whole.decode()), np.int64)])
+    ends = np.cumsum(sizes[np.array(encode(encoder, whole.decode()), np.int64)])
     decides = ends - 1 if rule == "last" else np.concatenate([[0], ends])[:-1]
     tokens = np.bincount(np.searchsorted(starts, decides, "right") - 1, minlength=len(lines))
     characters = np.cumsum(np.append(0, (np.frombuffer(whole, np.uint8) & 0xC0) != 0x80))
