@@ -212,6 +212,12 @@ def parse_record_text(records: DataFrame, text: str = "value") -> DataFrame:
     return typed_records(assembled)
 
 
+def delivered_prices(lines: DataFrame) -> DataFrame:
+    """A movie's price in each file that lists it, that of its first record there."""
+    return (complete(parse_catalog_lines(lines)).groupBy("movie_id", "file_name")
+            .agg(F.first("file_time").alias("file_time"), F.min_by("parsed_price", "record_start").alias("parsed_price")))
+
+
 def price_changes(lines: DataFrame) -> DataFrame:
     """Deliveries that change a movie's list price, with the price it had before.
 
@@ -220,10 +226,7 @@ def price_changes(lines: DataFrame) -> DataFrame:
     deliveries touches at most as many rows as there are files, however often
     the movie is repeated inside them.
     """
-    rows = complete(parse_catalog_lines(lines))
-    per_file = (rows.groupBy("movie_id", "file_name")
-                .agg(F.first("file_time").alias("file_time"),
-                     F.min_by("parsed_price", "record_start").alias("parsed_price")))
+    per_file = delivered_prices(lines)
     w = Window.partitionBy("movie_id").orderBy("file_time", "file_name")
     with_prev = per_file.withColumn("previous_price", F.lag("parsed_price").over(w))
     return (with_prev.where(F.col("previous_price").isNotNull()

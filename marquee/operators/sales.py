@@ -66,6 +66,23 @@ def price_checkouts(checkouts: DataFrame, cart_table: DataFrame, latest: DataFra
             .select("partition", "offset", "user_id", "cart_id", "movie_id", "purchase_amount", "event_ts"))
 
 
+def checkout_prices_at_sale(priced: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Priced checkouts with the list price in force when they happened, and the catalog file that set it.
+
+    ``deliveries`` has a movie's price in each catalog file that lists it.  A
+    movie's deliveries are gathered into one short sorted list (a row per file
+    over the years), and each checkout takes the last entry at or before its
+    event time: no window over a movie's checkouts, however many it has.
+    Price and file are null where no delivery came by then.
+    """
+    entry = F.struct("file_time", "file_name", "parsed_price")
+    history = deliveries.groupBy("movie_id").agg(F.collect_list(entry).alias("_prices"))
+    in_force = F.array_max(F.filter("_prices", lambda p: p["file_time"] <= F.col("event_ts")))
+    return (priced.join(history, "movie_id", "left").withColumn("_price", in_force)
+            .select("partition", "offset", "movie_id", "event_ts", F.col("_price.parsed_price").alias("purchase_amount"),
+                    F.col("_price.file_name").alias("file_name")))
+
+
 def unmatched_checkouts(checkouts: DataFrame, cart_table: DataFrame, latest: DataFrame) -> DataFrame:
     """Checkouts that cannot be priced, with the first reason: no_cart, bad_item, no_movie."""
     r = resolve_checkouts(checkouts, cart_table, latest)

@@ -27,6 +27,11 @@ def price_checkouts(spark: SparkSession, root: str) -> DataFrame:
     return S.price_checkouts(*_pricing_inputs(spark, root))
 
 
+def checkout_prices_at_sale(spark: SparkSession, root: str) -> DataFrame:
+    """Checkouts at the price of the catalog in force when they happened, so later changes leave past sales alone."""
+    return S.checkout_prices_at_sale(price_checkouts(spark, root), C.delivered_prices(read_table(spark, root, "catalog_lines")))
+
+
 def unmatched_checkouts(spark: SparkSession, root: str) -> DataFrame:
     """Checkouts that cannot be priced, with the reason."""
     return S.unmatched_checkouts(*_pricing_inputs(spark, root))

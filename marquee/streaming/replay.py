@@ -122,7 +122,7 @@ def minute_rule_writer(spark: SparkSession, state: str, output: str, windows: li
             rows.select("partition", "offset").write.mode("overwrite").parquet(batch_partition(records, batch_id))
             previous, mark = _read_state(spark, state, batch_id)
             now = _next_mark(rows, mark)
-            placed = _in_windows(rows, mark, windows, delay_seconds, key, value)
+            placed = _in_windows(rows, mark, windows, delay_seconds, key, value).persist()
             new = _counted(placed)
             (placed.where("refused").select("partition", "offset", "event_ts", "window_type", F.col("w.start").alias("window_start"),
                                             F.col("w.end").alias("window_end"), F.col("wm_before").alias("watermark"))
@@ -141,6 +141,7 @@ def minute_rule_writer(spark: SparkSession, state: str, output: str, windows: li
             emitted.drop("_changed").write.mode("overwrite").parquet(batch_partition(output, batch_id))
             _write_state(spark, state, batch_id, merged.where(~settled).drop("_changed"), now)
             merged.unpersist()
+            placed.unpersist()
         finally:
             rows.unpersist()
     return step

@@ -62,15 +62,57 @@ def unseen_rows(batch: DataFrame, table_path: str, batch_id: int, keys: list[str
 
 
 def read_batches(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The table written by ``idempotent_writer``, or None when no batch was written."""
+    """The table written by ``idempotent_writer``, or None when no batch was written.
+
+    Where ``marquee.streaming.compaction`` has merged batches, these are read
+    from the merged files.
+    """
+    table_path = table_path.rstrip("/")
+    merged = max((f for f in _folders(spark, f"{table_path}_merged") if _complete(spark, f"{table_path}_merged/{f}")), default=None)
+    if merged is None:
+        return _read(spark, table_path, [table_path])
+    upto = int(merged.split("-")[0])
+    copy = spark.read.parquet(f"{table_path}_merged/{merged}")
+    later = [f"{table_path}/{f}" for f in _folders(spark, table_path)
+             if f.startswith("batch_id=") and int(f.removeprefix("batch_id=")) > upto]
+    rest = _read(spark, table_path, later) if later else None
+    return copy if rest is None else copy.unionByName(rest, allowMissingColumns=True)
+
+
+def _read(spark: SparkSession, base: str, paths: list[str]) -> DataFrame | None:
     try:
-        return spark.read.parquet(table_path)
+        return spark.read.option("basePath", base).parquet(*paths)
     except AnalysisException as error:
         if error.getCondition() in NO_TABLE_YET:
             return None
         raise
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; a missing one is empty."""
+    fs, folder = _file_system(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    fs, mark = _file_system(spark, f"{path}/_SUCCESS")
+    return fs.exists(mark)
+
+
+def data_bytes(spark: SparkSession, table: DataFrame) -> dict[str, int]:
+    """The size of every data file that ``table`` reads."""
+    found = {}
+    for file in table.inputFiles():
+        fs, path = _file_system(spark, file)
+        found[file] = fs.getFileStatus(path).getLen()
+    return found
+
+
 def latest_per_key(table: DataFrame, keys: list[str]) -> DataFrame:
     """Latest written row per key of an update-mode table (greatest batch_id)."""
     cols = [c for c in table.columns if c not in keys and c != "batch_id"]

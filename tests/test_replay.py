@@ -95,3 +95,26 @@ def test_a_minute_split_over_two_batches(spark, scratch):
         results[name] = spark_rows(replay.window_count_rows(spark.read.parquet(f"{scratch}/run-{name}/output")))
     assert len(results["whole"]) >= 5
     assert_same_rows(results["split"], results["whole"])
+
+
+def test_a_copy_in_a_later_batch_counts_once_and_late_rows_are_kept(spark, scratch):
+    """Three batches: a record, a later one that closes its window, then a copy of the first and a late one."""
+    at = lambda hour, minute: dt.datetime(2024, 1, 1, hour, minute)
+    S.registry_table(scratch)
+    os.makedirs(f"{scratch}/topic")
+    record = lambda offset, event, broker: S.message(TOPIC, offset, S.registration(offset, event), broker)
+    first = record(0, at(9, 10), at(9, 10))
+    batches = [[first], [record(1, at(9, 40), at(9, 41)), first], [record(2, at(12, 0), at(12, 0))],
+               [first, record(3, at(9, 20), at(12, 5)), record(4, at(13, 0), at(14, 0))], [record(5, at(18, 0), at(18, 0))]]
+    for number, messages in enumerate(batches):
+        S.write_batch(f"{scratch}/topic", f"{number}.parquet", messages, 1_700_000_000 + number)
+    subjects = load_subjects(schema_registry(spark, scratch), [TOPIC])
+    stream = topic_stream(spark, [TOPIC], path=f"{scratch}/topic", max_files_per_trigger=1)
+    rows = ingest.land_stream(stream, subjects, TOPIC, extra=("timestamp",))
+    replay.start_minute_rule_stream(spark, rows, f"{scratch}/run", [("tumbling", "1 hour", None)], True,
+                                    trigger={"availableNow": True}).awaitTermination()
+    counts = {r["window_start"].hour: r["registration_count"]
+              for r in replay.window_count_rows(spark.read.parquet(f"{scratch}/run/output")).collect()}
+    assert counts == {9: 2, 12: 1, 13: 1}
+    refused = [(r["offset"], r["window_start"], r["watermark"]) for r in replay.refused_rows(spark, f"{scratch}/run").collect()]
+    assert refused == [(3, at(9, 0), at(11, 50))]

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from compare import assert_same_rows, spark_rows
+from marquee.operators import catalog as C
 from marquee.operators import sales as S
+from marquee.plans import sales
 
 T0 = dt.datetime(2025, 3, 3, 10, 0)
 
@@ -47,3 +50,18 @@ def test_orphan_item_refs(spark):
     adds = spark.createDataFrame([("7",), ("10",)], "item_id string")
     got = {r["item_id"]: (r["views"], r["cart_adds"]) for r in S.orphan_item_refs(views, adds, latest).collect()}
     assert got == {"7": (1, 1), "07": (1, 0), "x1": (1, 0)}
+
+
+def test_checkouts_take_the_price_in_force(spark, sf):
+    """Each checkout against a search through all deliveries of its movie; later prices never fill a gap."""
+    deliveries = C.delivered_prices(spark.read.parquet(f"{sf}/catalog_lines.parquet")).collect()
+    prices = {}
+    for d in deliveries:
+        prices.setdefault(d["movie_id"], []).append((d["file_time"], d["file_name"], d["parsed_price"]))
+    want = []
+    for r in sales.price_checkouts(spark, sf).collect():
+        in_force = max((p for p in prices[r["movie_id"]] if r["event_ts"] and p[0] <= r["event_ts"]), default=(None,) * 3)
+        want.append((r["partition"], r["offset"], r["movie_id"], r["event_ts"], in_force[2], in_force[1]))
+    got = spark_rows(sales.checkout_prices_at_sale(spark, sf))
+    assert_same_rows(got, want)
+    assert any(r[4] is None for r in got) and len({r[5] for r in got}) > 2
