@@ -181,6 +181,19 @@ def topics_to_tables(spark: SparkSession, root: str, run_dir: str | None = None)
     return ingest.route_report(spark, run)
 
 
+def ingest_batch_log(spark: SparkSession, root: str, source=None, run_dir: str | None = None) -> DataFrame:
+    """What the topic load brought in per topic and hour of broker time, so that a silent topic shows at once.
+
+    A run in the ``run_dir`` of an earlier one goes on from its checkpoints.
+    """
+    use_utc(spark)
+    run = run_dir or new_run_dir(spark, "streams/logged_ingest")
+    subjects = load_subjects(schema_registry(spark, root), L.ALL_TOPICS)
+    ingest.await_all(ingest.start_routes(spark, source or table_source(spark, root), subjects, run, AVAILABLE_NOW,
+                                         batch_writer=ingest.logged_writer, extra=("timestamp",)))
+    return ingest.load_log(spark, run)
+
+
 def session_events_stream(spark: SparkSession, root: str, source=None) -> DataFrame:
     """Sign-in and sign-out events of the two topics as one stream of (user_id, event_ts, kind)."""
     topics = [L.SIGN_IN_TOPIC, L.SIGN_OUT_TOPIC]

@@ -11,14 +11,15 @@ own partition, so every record is loaded exactly once.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.avro import SubjectSchemas
 from marquee.operators import landing as L
-from marquee.streaming.sinks import idempotent_writer, read_batches
+from marquee.streaming.sinks import batch_partition, idempotent_writer, read_batches
 
 
 def land_stream(stream: DataFrame, subjects: dict[str, SubjectSchemas], topic: str,
@@ -66,19 +67,20 @@ def record_writer(table_path: str):
 
 def start_routes(spark: SparkSession, source, subjects: dict[str, SubjectSchemas], run_dir: str,
                  trigger: dict | None = None, routes: list[Route] | None = None,
-                 batch_writer=record_writer) -> list:
+                 batch_writer=record_writer, extra: tuple = ()) -> list:
     """Start one ingest query per route; ``source(topics)`` returns a topic stream.
 
     ``batch_writer(table_path)`` makes each route's ``foreachBatch`` function.
     The queries keep no state: a replayed batch is rewritten over its own
     partition, and the writer leaves out records that an earlier batch loaded.
+    ``extra`` record columns are loaded as well (see ``land_stream``).
     """
     queries = []
     for route in routes or ROUTES:
         if route.topic not in subjects:
             continue
         table, checkpoint = route_paths(run_dir, route)
-        rows = land_stream(source([route.topic]), subjects, route.topic)
+        rows = land_stream(source([route.topic]), subjects, route.topic, extra)
         writer = (rows.writeStream.foreachBatch(batch_writer(table))
                   .option("checkpointLocation", checkpoint)
                   .queryName(f"ingest_{route.topic}"))
@@ -87,6 +89,45 @@ def start_routes(spark: SparkSession, source, subjects: dict[str, SubjectSchemas
     return queries
 
 
+def _no_field(table: DataFrame) -> Column:
+    """Whether a loaded row is an unreadable record, with all its decoded columns null."""
+    fields = [c for c in table.columns if c not in ("partition", "offset", "event_ts", "batch_id", "broker_timestamp")]
+    return reduce(lambda a, b: a & b, [F.col(c).isNull() for c in fields], F.lit(True))
+
+
+def logged_writer(table_path: str):
+    """The route sink with a log of what each batch brought in, per hour of broker time, in ``<table>_log``.
+
+    The log is counted from the rows just written, so copies and records that
+    an earlier batch loaded are not in it, and a batch that runs again replaces
+    its entries.  The rows need broker_timestamp.
+    """
+    load = record_writer(table_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        load(batch, batch_id)
+        rows = read_batches(batch.sparkSession, batch_partition(table_path, batch_id))
+        if rows is not None:
+            (rows.groupBy(F.date_trunc("hour", "broker_timestamp").alias("batch_start"))
+             .agg(F.count(F.lit(1)).alias("rows_loaded"), F.count_if(_no_field(rows)).alias("null_records"),
+                  F.max("event_ts").alias("newest_event_ts"))
+             .write.mode("overwrite").parquet(batch_partition(f"{table_path}_log", batch_id)))
+    return write
+
+
+def load_log(spark: SparkSession, run_dir: str, routes: list[Route] | None = None) -> DataFrame:
+    """topic, batch_start, rows_loaded, null_records and newest_event_ts of every hour with records."""
+    parts = [spark.createDataFrame([], "topic string, batch_start timestamp, rows_loaded bigint, null_records bigint, "
+                                       "newest_event_ts timestamp")]
+    for route in routes or ROUTES:
+        log = read_batches(spark, f"{route_paths(run_dir, route)[0]}_log")
+        if log is not None:      # an hour may be spread over several micro-batches
+            parts.append(log.groupBy(F.lit(route.topic).alias("topic"), "batch_start").agg(
+                F.sum("rows_loaded").alias("rows_loaded"), F.sum("null_records").alias("null_records"),
+                F.max("newest_event_ts").alias("newest_event_ts")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def await_all(queries: list) -> None:
     """Wait for every query; when one fails, the others are stopped and its failure is raised."""
     running = list(queries)
@@ -110,13 +151,7 @@ def route_report(spark: SparkSession, run_dir: str, routes: list[Route] | None =
             counts = spark.range(1).select(F.lit(0).cast("bigint").alias("rows_loaded"),
                                            F.lit(0).cast("bigint").alias("null_records"))
         else:
-            fields = [c for c in table.columns
-                      if c not in ("partition", "offset", "event_ts", "batch_id")]
-            all_null = F.lit(True)
-            for c in fields:
-                all_null = all_null & F.col(c).isNull()
-            counts = table.agg(F.count(F.lit(1)).alias("rows_loaded"),
-                               F.count(F.when(all_null, 1)).alias("null_records"))
+            counts = table.agg(F.count(F.lit(1)).alias("rows_loaded"), F.count_if(_no_field(table)).alias("null_records"))
         parts.append(counts.select(F.lit(route.topic).alias("topic"),
                                    F.lit(route.table_name).alias("table_name"),
                                    "rows_loaded", "null_records"))
