@@ -59,8 +59,14 @@ def register_users(spark: SparkSession, root: str, users_table: str | None = Non
     return rows
 
 
-def store_cart_events(spark: SparkSession, root: str, carts_table: str | None = None) -> DataFrame:
-    """Status of every add-to-cart record; inserted rows are appended to the cart table."""
+def store_cart_events(spark: SparkSession, root: str, carts_table: str | None = None,
+                      rejects_table: str | None = None) -> DataFrame:
+    """Status of every add-to-cart record.
+
+    Inserted rows are appended to the cart table.  Rejected ones go to a
+    quarantine table with their reason: ``rejects_table``, or a fresh folder
+    below the shared folder.
+    """
     messages, subjects = _inputs(spark, root, [L.CART_TOPIC])
     adds = L.land_topic(messages, subjects, L.CART_TOPIC, extra=("timestamp",))
     existing = read_table(spark, root, "stored_carts") if carts_table is None else spark.read.parquet(carts_table)
@@ -70,6 +76,7 @@ def store_cart_events(spark: SparkSession, root: str, carts_table: str | None =
     rows = spark.read.parquet(staged)
     append_table(rows.where(F.col("status") == "inserted")
                  .select("cart_id", "user_id", "event_name", "timestamp", "item_id"), target)
+    append_table(rows.where(F.col("status") != "inserted"), rejects_table or new_run_dir(spark, "quarantine/cart_events"))
     return rows
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from marquee.functions.text import iso_event_time, mask_email
 from marquee.operators import users as U
+from marquee.plans import users
 
 
 def test_mask_email(spark):
@@ -70,3 +72,15 @@ def test_signup_violations(spark):
     got = {r["signup_id"]: r["reason"] for r in U.signup_violations(signups).collect()}
     assert got == {2: "null_field", 3: "invalid_email", 4: "age_out_of_range", 5: "age_out_of_range",
                    6: "unknown_language", 7: "unknown_language"}
+
+
+def test_rejected_cart_events_are_kept_apart(spark, data_dir, scratch):
+    """Every record is in the cart table or in quarantine; a second run inserts nothing."""
+    root, carts, rejects = f"{data_dir}/odd", f"{scratch}/carts", f"{scratch}/rejects"
+    spark.read.parquet(f"{root}/stored_carts.parquet").write.parquet(carts)
+    stored = spark.read.parquet(carts).count()
+    first = Counter(r["status"] for r in users.store_cart_events(spark, root, carts, rejects).collect())
+    assert spark.read.parquet(carts).count() == stored + first["inserted"]
+    assert Counter(r["status"] for r in spark.read.parquet(rejects).collect()) == first - Counter(inserted=first["inserted"])
+    again = Counter(r["status"] for r in users.store_cart_events(spark, root, carts, rejects).collect())
+    assert again["inserted"] == 0 and again["null_field"] == first["null_field"]
