@@ -8,7 +8,9 @@ tables live in a fresh folder below ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from marquee.sources.registry import load_subjects
 from marquee.sources.sinks import is_folder
 from marquee.sources.tables import read_table, schema_registry, topic_messages
 from marquee.sources.topics import topic_stream
-from marquee.streaming import ingest, metrics
+from marquee.streaming import erasure, ingest, metrics
 from marquee.streaming import sales as live_sales_tables
 from marquee.streaming import sessions as session_state
 from marquee.streaming.sinks import idempotent_writer, latest_per_key, read_batches
@@ -29,6 +31,9 @@ from marquee.streaming.sinks import idempotent_writer, latest_per_key, read_batc
 TOPIC_FILE = "topic_messages.parquet"
 AVAILABLE_NOW = {"availableNow": True}
 
+# Stored tables with personal data, beside the loaded event tables.
+PERSONAL_TABLES = ["signups", "stored_users", "stored_carts"]
+
 
 def table_source(spark: SparkSession, root: str):
     """A function returning the stream of some topics from the folder's topic records.
@@ -181,6 +186,32 @@ def topics_to_tables(spark: SparkSession, root: str, run_dir: str | None = None)
     return ingest.route_report(spark, run)
 
 
+def erase_users(spark: SparkSession, root: str, user_ids: Iterable[int] = (100,), run_dir: str | None = None) -> DataFrame:
+    """Erase users from the six loaded event tables and the sign-up, user and cart tables; rows removed and kept.
+
+    The topics are loaded first, or what is new in them when ``run_dir`` is
+    that of an earlier run.  The tables of ``root`` stay as they are; their
+    copies without the users go to a fresh folder below the shared folder.
+    """
+    run = run_dir or new_run_dir(spark, "streams/ingest")
+    topics_to_tables(spark, root, run)
+    users = spark.createDataFrame([(u,) for u in sorted(set(user_ids))], "user_id bigint")
+    erasure.list_erased(users, run)
+    reports = []
+    for route in ingest.ROUTES:
+        if route.topic in L.USER_TOPICS:
+            table, _ = ingest.route_paths(run, route)
+            before = read_batches(spark, table)
+            erasure.erase_from_batches(spark, table, users)
+            reports.append(erasure.erasure_report(route.table_name, before, read_batches(spark, table), users))
+    copies = new_run_dir(spark, "tables/without_erased_users")
+    for name in PERSONAL_TABLES:
+        before = read_table(spark, root, name)
+        after = erasure.erase_from_table(before, users, f"{copies}/{name}.parquet")
+        reports.append(erasure.erasure_report(name, before, after, users))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def ingest_batch_log(spark: SparkSession, root: str, source=None, run_dir: str | None = None) -> DataFrame:
     """What the topic load brought in per topic and hour of broker time, so that a silent topic shows at once.
 

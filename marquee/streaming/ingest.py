@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.avro import SubjectSchemas
 from marquee.operators import landing as L
+from marquee.streaming.erasure import without_erased
 from marquee.streaming.sinks import batch_partition, idempotent_writer, read_batches
 
 
@@ -73,15 +74,18 @@ def start_routes(spark: SparkSession, source, subjects: dict[str, SubjectSchemas
     ``batch_writer(table_path)`` makes each route's ``foreachBatch`` function.
     The queries keep no state: a replayed batch is rewritten over its own
     partition, and the writer leaves out records that an earlier batch loaded.
-    ``extra`` record columns are loaded as well (see ``land_stream``).
+    ``extra`` record columns are loaded as well (see ``land_stream``).  Rows of
+    erased users stay out (see ``marquee.streaming.erasure``).
     """
+    def without_erased_users(write):
+        return lambda batch, batch_id: write(without_erased(batch, run_dir), batch_id)
     queries = []
     for route in routes or ROUTES:
         if route.topic not in subjects:
             continue
         table, checkpoint = route_paths(run_dir, route)
         rows = land_stream(source([route.topic]), subjects, route.topic, extra)
-        writer = (rows.writeStream.foreachBatch(batch_writer(table))
+        writer = (rows.writeStream.foreachBatch(without_erased_users(batch_writer(table)))
                   .option("checkpointLocation", checkpoint)
                   .queryName(f"ingest_{route.topic}"))
         writer = writer.trigger(**(trigger or {"processingTime": "1 second"}))

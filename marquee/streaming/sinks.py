@@ -68,7 +68,7 @@ def read_batches(spark: SparkSession, table_path: str) -> DataFrame | None:
     from the merged files.
     """
     table_path = table_path.rstrip("/")
-    merged = max((f for f in _folders(spark, f"{table_path}_merged") if _complete(spark, f"{table_path}_merged/{f}")), default=None)
+    merged = newest_copy(spark, table_path)
     if merged is None:
         return _read(spark, table_path, [table_path])
     upto = int(merged.split("-")[0])
@@ -79,6 +79,17 @@ def read_batches(spark: SparkSession, table_path: str) -> DataFrame | None:
     return copy if rest is None else copy.unionByName(rest, allowMissingColumns=True)
 
 
+def newest_copy(spark: SparkSession, table_path: str) -> str | None:
+    """Name of the newest complete merged copy of a table: its last batch, the copy's number and a unique part."""
+    copies = f"{table_path.rstrip('/')}_merged"
+    return max((f for f in _folders(spark, copies) if _complete(spark, f"{copies}/{f}")), default=None)
+
+
+def read_folder(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet rows of a folder, or None when nothing was written there."""
+    return _read(spark, path, [path])
+
+
 def _read(spark: SparkSession, base: str, paths: list[str]) -> DataFrame | None:
     try:
         return spark.read.option("basePath", base).parquet(*paths)
