@@ -15,10 +15,9 @@ below decide, line by line, which blank lines are separators:
   starts with an empty first line (such records have no id and are dropped).
 * An empty piece at the very end of a file is no record.
 
-The line-level work is a few ordered scans per file, split into blocks of
-line numbers (see ``marquee.operators.ordered``), so one huge file does not
-land in one task; the per-record work is a grouped aggregation of a handful of
-lines per record.
+The line-level work is an ordered scan per file, split into blocks of line
+numbers, so one huge file does not land in one task; the per-record work is a
+grouped aggregation of a handful of lines per record.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.ordered import position, running_max
+from marquee.operators.ordered import position
 
 LINE_BLOCK = 100_000
 
@@ -41,35 +40,55 @@ def _block(line_no: Column, block: int) -> Column:
     return F.floor((line_no - 1) / block)
 
 
+def _separates(last_content: Column) -> Column:
+    """Whether a blank line is a 1st, 3rd... of its run, or a 2nd, 4th... where no content came before it."""
+    return (F.col("line_no") - F.coalesce(last_content + 1, F.lit(0))) % 2 == 0
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """What each block of lines needs to know of its file: one row per file and block.
+
+    ``content_before`` and ``separator_before`` are the last non-blank line
+    and the last separator ahead of the block.  Which blank lines separate at
+    the begin of a block depends on the blocks before it, so a block reports
+    the last even and the last odd one, and its predecessors decide.
+    """
+    blank, no = F.col("content").isNull(), F.col("line_no")
+    known, open_run = F.col("last_content").isNotNull(), F.col("last_content").isNull()
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.max("content").alias("content"), F.max("line_no").alias("end"),
+        F.max(F.when(blank & known & _separates(F.col("last_content")), no)).alias("separator"),
+        F.max(F.when(open_run & (no % 2 == 0), no)).alias("even"), F.max(F.when(open_run & (no % 2 == 1), no)).alias("odd"))
+    file = Window.partitionBy("file_name")
+    earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumns({"content_before": F.max("content").over(earlier), "last_line": F.max("end").over(file)})
+    at_begin = F.when(F.coalesce(F.col("content_before") + 1, F.lit(0)) % 2 == 0, F.col("even")).otherwise(F.col("odd"))
+    return (blocks.withColumn("separator", F.coalesce("separator", at_begin))
+            .select("file_name", "block", "content_before", "last_line", F.max("separator").over(earlier).alias("separator_before")))
+
+
 def split_records(lines: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
     """Assign every line to its record.
 
     Returns the non-separator lines with ``record_start`` (the line number
     where the record begins) and ``last_line`` (the file's last line number),
-    keeping file_name, file_time, line_no and line.  Two running maxima over
-    line numbers do the ordered work: the last non-blank line before a blank
-    line (which fixes the blank line's place in its run, hence whether it
-    separates), and the last separator before a line (the record starts just
-    after it).
+    keeping file_name, file_time, line_no and line.  The last non-blank line
+    before a blank line fixes the blank line's place in its run, hence whether
+    it separates; a record starts just after the last separator before it.
+    Both are looked up within a block of lines, and ``_block_starts`` brings
+    what lies ahead of the block, so the lines are read twice in all.
     """
-    base = lines.select("file_name", "file_time", "line_no", "line")
-    keys, order = ["file_name"], ["line_no"]
-    bucket = _block(F.col("line_no"), block)
-    sizes = base.groupBy("file_name").agg(F.max("line_no").alias("last_line"))
-    d = base.withColumn("_content", F.when(F.col("line") != "", F.col("line_no")))
-    d = running_max(d, keys, order, "_content", bucket, "_last_content")
-    d = d.join(sizes, "file_name")
-    blank = F.col("line") == ""
-    run_start = F.coalesce(F.col("_last_content") + 1, F.lit(1))
-    parity_base = F.when(run_start >= 2, run_start).otherwise(F.lit(0))
-    is_sep = (blank & (F.col("line_no") >= 2) & (F.col("line_no") <= F.col("last_line") - 1)
-              & (((F.col("line_no") - parity_base) % 2) == 0))
-    d = d.withColumn("_sep_line", F.when(is_sep, F.col("line_no")))
-    d = running_max(d, keys, order, "_sep_line", bucket, "_last_sep", inclusive=False)
-    d = d.where(F.col("_sep_line").isNull())
-    record_start = F.coalesce(F.col("_last_sep") + 1, F.lit(1))
-    return d.select("file_name", "file_time", "line_no", "line", record_start.alias("record_start"),
-                    "last_line")
+    in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
+    d = (lines.select("file_name", "file_time", "line_no", "line", _block(F.col("line_no"), block).alias("block"),
+                      F.when(F.col("line") != "", F.col("line_no")).alias("content"))
+         .withColumn("last_content", F.max("content").over(in_block)))
+    d = d.join(_block_starts(d), ["file_name", "block"])
+    separates = (F.col("content").isNull() & (F.col("line_no") < F.col("last_line"))
+                 & _separates(F.coalesce("last_content", "content_before")))
+    d = d.withColumn("separator", F.when(separates, F.col("line_no")))
+    last_separator = F.coalesce(F.max("separator").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), "separator_before")
+    return (d.withColumn("record_start", F.coalesce(last_separator + 1, F.lit(1))).where(F.col("separator").isNull())
+            .select("file_name", "file_time", "line_no", "line", "record_start", "last_line"))
 
 
 def assemble_records(record_lines: DataFrame) -> DataFrame:

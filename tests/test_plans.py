@@ -50,3 +50,7 @@ def test_hot_key_aggregations_combine_map_side(spark, sf):
     """Per-key picks and counts aggregate partially before their shuffle."""
     plan = plan_text(sales.checkout_sales(spark, sf))
     assert "partial_sum" in plan and "partial_count" in plan
+
+
+def test_catalog_lines_are_read_twice_at_most(spark, sf):
+    assert plan_text(catalog.latest_catalog(spark, sf)).count("FileScan parquet") <= 2
