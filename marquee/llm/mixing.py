@@ -8,6 +8,8 @@ times a source's size takes every document twice and some once more.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,13 +104,15 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_epochs: float = 3.0, id
     Size is the number of words.  ``weights`` (source, weight) must name every
     source, a null one included; a source that it doesn't name is left out.  The choice depends on ids and ``seed``
     only, so reruns agree.  A source without words has target 0 and no copies.
+    Input columns stay, but for those named like a new one in any case.
     """
-    taken = ["source", "size", "place", "source_size", "target", "whole", "cut", "closer", "copies"]
+    added = ["size", "source_size", "target", "copies"]
     row = F.struct(*[F.col(c) for c in docs.columns]).alias("row")
     rows = docs.select(row, F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
                        _place(id_col, seed).alias("place"))
     plan = plan_mix(materialize(rows.select("source", "size", "place")), weights, max_epochs)
     again = F.coalesce(_before("place", "cut"), F.lit(False)) | F.coalesce(F.col("place") == F.col("closer"), F.lit(False))
-    mixed = _with_plan(rows, plan).withColumn("copies", F.col("whole") + again.cast("long"))
-    kept = [c for c in docs.columns if c not in taken or c == source_col]
-    return mixed.select(*[F.col(f"row.`{c}`").alias(c) for c in kept], "size", "source_size", "target", "copies")
+    # A document without words costs nothing at any place, so the limit is kept for it here.
+    copies = F.least(F.col("whole") + again.cast("long"), F.lit(math.ceil(max_epochs)).cast("long"))
+    kept = [c for c in docs.columns if c.lower() not in added]
+    return _with_plan(rows, plan).withColumn("copies", copies).select(*[F.col(f"row.`{c}`").alias(c) for c in kept], *added)
