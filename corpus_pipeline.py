@@ -54,12 +54,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A text in which nothing repeats stays as it is.
     """
-    cut = repeats.remove_repeats(docs).where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
+    own = {c: unused_name(docs, f"given_{c}") for c in docs.columns if c.lower() in ("n_words", "n_removed", "kept_text")}
+    cut = repeats.remove_repeats(docs.withColumnsRenamed(own)).where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     changed = F.col("n_removed") > 0
     return cut.withColumns({
         "text": F.when(changed, F.col("kept_text")).otherwise(F.col("text")),
         "n_chars": F.when(changed, F.length("kept_text").cast("long")).otherwise(F.col("n_chars")),
-    }).select(docs.columns)
+    }).select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
