@@ -9,7 +9,6 @@ tables live in a fresh folder below ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from marquee.operators import catalog as C
 from marquee.operators import landing as L
 from marquee.operators import sessions as N
-from marquee.session import SESSION_DEFAULTS, materialize, new_run_dir, table_path, use_utc
+from marquee.session import materialize, new_run_dir, stream_settings, table_path, use_utc
 from marquee.sources.registry import load_subjects
 from marquee.sources.sinks import is_folder
 from marquee.sources.tables import read_table, schema_registry, topic_messages
@@ -46,32 +45,6 @@ def table_source(spark: SparkSession, root: str):
     return lambda topics: topic_stream(spark, topics, path=root, glob=TOPIC_FILE)
 
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-
-
-@contextmanager
-def stream_settings(spark: SparkSession, state_partitions: int | None = None):
-    """Settings a stateful stream fixes at its first start: state partitions and store.
-
-    State partitions default to the cluster's parallelism (pass a number
-    sized to the production rate instead); the state store is RocksDB.  The
-    session's own values are restored afterwards.
-    """
-    wanted = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
-              STATE_PROVIDER: SESSION_DEFAULTS[STATE_PROVIDER]}
-    before = {k: spark.conf.get(k, None) for k in wanted}
-    for k, v in wanted.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
 def _run(rows: DataFrame, table: str, checkpoint: str, mode: str, name: str,
          trigger: dict | None = None, state_partitions: int | None = None) -> None:
     spark = rows.sparkSession

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.avro import SubjectSchemas
 from marquee.operators import landing as L
+from marquee.session import stream_settings
 from marquee.streaming.erasure import without_erased
 from marquee.streaming.sinks import batch_partition, idempotent_writer, read_batches
 
@@ -89,7 +90,8 @@ def start_routes(spark: SparkSession, source, subjects: dict[str, SubjectSchemas
                   .option("checkpointLocation", checkpoint)
                   .queryName(f"ingest_{route.topic}"))
         writer = writer.trigger(**(trigger or {"processingTime": "1 second"}))
-        queries.append(writer.start())
+        with stream_settings(spark):
+            queries.append(writer.start())
     return queries
 
 

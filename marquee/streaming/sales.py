@@ -66,7 +66,7 @@ def sales_writer(spark: SparkSession, run_dir: str, latest: DataFrame) -> Callab
         arrived_path, matches_path = f"{run_dir}/arrived", f"{run_dir}/matches"
         batch = batch.persist()
         try:
-            arrived = unseen_rows(batch.where("cart is null").drop("cart"), arrived_path, batch_id, RECORD)
+            arrived = unseen_rows(batch.where("cart is null").drop("cart").dropDuplicates(RECORD), arrived_path, batch_id, RECORD)
             arrived.write.mode("overwrite").parquet(batch_partition(arrived_path, batch_id))
             known = read_batches(spark, matches_path)
             better = _better_matches(batch.where("cart is not null"),

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from marquee.plans.streams import table_source
+from marquee.sources.registry import load_subjects
+from marquee.sources.tables import schema_registry
+from marquee.streaming import ingest
 from marquee.streaming.sinks import idempotent_writer, latest_per_key, read_batches
 
 
@@ -28,3 +32,18 @@ def test_latest_row_per_key(spark, scratch):
 
 def test_missing_table_reads_as_none(spark, scratch):
     assert read_batches(spark, f"{scratch}/never-written") is None
+
+
+def test_micro_batches_are_shuffled_in_few_partitions(spark, sf, scratch):
+    """A topic load starts with as many partitions as the cluster has cores, and leaves the session's own number alone."""
+    usual, seen = spark.conf.get("spark.sql.shuffle.partitions"), []
+    route = ingest.ROUTES[0]
+    subjects = load_subjects(schema_registry(spark, sf), [route.topic])
+    spark.conf.set("spark.sql.shuffle.partitions", "77")
+    try:
+        ingest.await_all(ingest.start_routes(
+            spark, table_source(spark, sf), subjects, scratch, {"availableNow": True}, [route],
+            batch_writer=lambda table: lambda batch, _: seen.append(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        assert (seen, spark.conf.get("spark.sql.shuffle.partitions")) == ([str(spark.sparkContext.defaultParallelism)], "77")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
