@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from marquee.operators.lateness import WATERMARK_DELAY_SECONDS, minute_batch_watermarks
 from marquee.operators.windows import HOUR, QUARTER, SLIDING, TUMBLING
+from marquee.session import stream_settings
 from marquee.streaming.sinks import batch_partition, unseen_rows
 
 OPEN_SCHEMA = T.StructType([
@@ -101,7 +102,7 @@ def _next_mark(rows: DataFrame, mark: tuple) -> tuple:
     return latest(seen, newest), minute, seen_before
 
 
-def minute_rule_writer(spark: SparkSession, state: str, output: str, windows: list[tuple],
+def minute_rule_writer(state: str, output: str, windows: list[tuple],
                        emit_closed_only: bool, key: str | None = None, value: str | None = None,
                        delay_seconds: int = WATERMARK_DELAY_SECONDS):
     """A ``foreachBatch`` function applying the minute rule and carrying open windows.
@@ -116,8 +117,10 @@ def minute_rule_writer(spark: SparkSession, state: str, output: str, windows: li
     records, late = f"{state}/records", f"{state}/refused"
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession      # the stream's own session, with its number of partitions
         # A record delivered twice counts once, also when its copy comes in a later batch.
-        rows = unseen_rows(batch.where(F.col("event_ts").isNotNull()), records, batch_id, ["partition", "offset"]).persist()
+        arrived = batch.where(F.col("event_ts").isNotNull()).dropDuplicates(["partition", "offset"]).persist()
+        rows = unseen_rows(arrived, records, batch_id, ["partition", "offset"]).persist()
         try:
             rows.select("partition", "offset").write.mode("overwrite").parquet(batch_partition(records, batch_id))
             previous, mark = _read_state(spark, state, batch_id)
@@ -144,6 +147,7 @@ def minute_rule_writer(spark: SparkSession, state: str, output: str, windows: li
             placed.unpersist()
         finally:
             rows.unpersist()
+            arrived.unpersist()
     return step
 
 
@@ -178,10 +182,11 @@ def start_minute_rule_stream(spark: SparkSession, rows: DataFrame, run_dir: str,
     Output goes to ``<run_dir>/output`` and state to ``<run_dir>/state``, both
     per batch id; ``writer`` can wrap the ``foreachBatch`` function.
     """
-    step = minute_rule_writer(spark, f"{run_dir}/state", f"{run_dir}/output", windows,
+    step = minute_rule_writer(f"{run_dir}/state", f"{run_dir}/output", windows,
                               emit_closed_only, key, value)
     if writer is not None:
         step = writer(step)
-    return (rows.writeStream.foreachBatch(step)
-            .option("checkpointLocation", f"{run_dir}/checkpoint")
-            .trigger(**(trigger or {"processingTime": "1 minute"})).start())
+    with stream_settings(spark):
+        return (rows.writeStream.foreachBatch(step)
+                .option("checkpointLocation", f"{run_dir}/checkpoint")
+                .trigger(**(trigger or {"processingTime": "1 minute"})).start())

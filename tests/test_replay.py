@@ -118,3 +118,23 @@ def test_a_copy_in_a_later_batch_counts_once_and_late_rows_are_kept(spark, scrat
     assert counts == {9: 2, 12: 1, 13: 1}
     refused = [(r["offset"], r["window_start"], r["watermark"]) for r in replay.refused_rows(spark, f"{scratch}/run").collect()]
     assert refused == [(3, at(9, 0), at(11, 50))]
+
+
+def test_micro_batches_use_the_partitions_of_the_stream(spark, sf, scratch):
+    """The open windows of a batch lie in at most as many files as the cluster has cores, whatever the session's number."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "77")
+    seen = []
+    try:
+        rows = ingest.land_stream(topic_stream(spark, [TOPIC], path=sf, glob="topic_messages.parquet"),
+                                  load_subjects(schema_registry(spark, sf), [TOPIC]), TOPIC, extra=("timestamp",))
+
+        def note(step):
+            return lambda batch, batch_id: (step(batch, batch_id), seen.append(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        replay.start_minute_rule_stream(spark, rows, scratch, replay.REGISTRATION_WINDOWS, True,
+                                        trigger={"availableNow": True}, writer=note).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    files = [f for f in os.listdir(f"{scratch}/state/open/batch_id=0") if f.startswith("part-")]
+    assert seen == [str(spark.sparkContext.defaultParallelism)]
+    assert len(files) <= spark.sparkContext.defaultParallelism
