@@ -1,12 +1,12 @@
 """Sign-in sessions and their metrics, kept current as events stream in.
 
-The state store keeps each user's events by the hour.  An event changes only
-the sessions around it: from the last hour before it that ended signed out to
-the next hour with a sign-out.  Those hours are paired again, and what differs
+The state store keeps each user's events by the day.  An event changes only
+the sessions around it: from the last day before it that ended signed out to
+the next day with a sign-out.  Those days are paired again, and what differs
 is passed on as sessions that go and sessions that come.  So an event that
 arrives late, however late, corrects its sessions; the result depends neither
 on the order of events nor on batch sizes, and no batch reads older data than
-the hours it changes.
+the days it changes.
 
 Each micro-batch writes its changes, to the sessions and to the reporting
 instants, under its batch id: a batch that is replayed after a stop replaces
@@ -19,6 +19,7 @@ from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ from marquee.operators.sessions import REPORT_EVERY_SECONDS, SIGN_IN, SIGN_OUT,
 from marquee.streaming.sinks import batch_partition
 
 HOUR_MICROS = 3_600_000_000
+DAY_MICROS = 24 * HOUR_MICROS
+# Users share a call of the processor with others of their group; most have few events, and a call of their own costs more.
+USER_GROUPS = 1024
+EVENTS_AT_ONCE = 1_000_000
+FEW_EVENTS = 1000
 CHANGES = "user_id long, session_start long, session_end long, sessions int"
 
 
@@ -44,23 +50,11 @@ def paired(events: list[int]) -> list[tuple[int, int | None]]:
     return found + ([(start, None)] if start is not None else [])
 
 
-class SessionChanges(StatefulProcessor):
-    """Turns a user's new events into the sessions they end (-1) and begin (1)."""
+class SessionChanges:
+    """Turns a user's new events into the sessions they end (-1) and begin (1).
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.hours = handle.getMapState("hours", "hour long", "events array<long>")
-        self.index = handle.getValueState("index", "hours array<long>")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        for part in rows:        # a very active user's events come in several parts
-            new = defaultdict(set)
-            for at, kind in zip(part["micros"].tolist(), part["kind"].tolist()):
-                new[at // HOUR_MICROS].add(2 * at + kind)
-            changed = self.changes(new)
-            if changed:
-                yield pd.DataFrame([(key[0], start, end, n) for (start, end), n in changed.items()],
-                                   columns=["user_id", "session_start", "session_end", "sessions"]).astype(
-                    {"session_end": "Int64"})
+    ``hours`` has the user's events by hour, or by another stretch of time, and ``index`` those with any.
+    """
 
     def changes(self, new: dict[int, set[int]]) -> Counter:
         known = list(self.index.get()[0]) if self.index.exists() else []
@@ -96,14 +90,93 @@ class SessionChanges(StatefulProcessor):
             self.index.update((known,))
         return Counter({session: n for session, n in changed.items() if n})
 
+
+class UserEvents:
+    """A user's events by day: all in one entry of the state while they are few, later an entry a day.
+
+    Has the calls of both states of ``SessionChanges``; ``save`` writes what changed.
+    """
+
+    def __init__(self, users, days, user_id: int) -> None:
+        self.users, self.days, self.user_id = users, days, user_id
+        known, events = users.getValue((user_id,)) or ((), ())
+        self.known, self.written = list(known), {}
+        self.together = defaultdict(list) if len(events) or not self.known else None
+        for event in events:
+            self.together[event // (2 * DAY_MICROS)].append(event)
+
+    def exists(self) -> bool:
+        return bool(self.known)
+
+    def get(self) -> tuple:
+        return (self.known,)
+
+    def update(self, value: tuple) -> None:
+        self.known = value[0]
+
+    def getValue(self, key: tuple) -> tuple:
+        return self.days.getValue((self.user_id, *key)) if self.together is None else (self.together[key[0]],)
+
+    def updateValue(self, key: tuple, value: tuple) -> None:
+        self.written[key[0]] = value[0]
+
+    def save(self) -> None:
+        if not self.written:
+            return
+        events = []
+        if self.together is not None:
+            self.written = self.together | self.written
+            if sum(map(len, self.written.values())) <= FEW_EVENTS:
+                events, self.written = [e for day in self.known for e in self.written[day]], {}
+        for day, own in self.written.items():
+            self.days.updateValue((self.user_id, day), (own,))
+        self.users.updateValue((self.user_id,), (self.known, events))
+
+
+class SessionProcessor(StatefulProcessor):
+    """Applies the new events of a group of users, one user after another."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.days = handle.getMapState("days", "user_id long, day long", "events array<long>")
+        self.users = handle.getMapState("users", "user_id long", "days array<long>, events array<long>")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        # Rows come in small parts and in any order: together, a day is read and written once for many of them.
+        parts, size = [], 0
+        for part in rows:
+            parts.append(part[["user_id", "event"]].to_numpy("int64"))
+            size += len(part)
+            if size >= EVENTS_AT_ONCE:
+                yield from self.changed(np.concatenate(parts))
+                parts, size = [], 0
+        if parts:
+            yield from self.changed(np.concatenate(parts))
+
+    def changed(self, events: np.ndarray) -> Iterator[pd.DataFrame]:
+        events = events[np.argsort(events[:, 0], kind="stable")]
+        users, starts = np.unique(events[:, 0], return_index=True)
+        found = []
+        for user_id, own in zip(users.tolist(), np.split(events[:, 1], starts[1:])):
+            new = defaultdict(set)
+            for event in own.tolist():
+                new[event // (2 * DAY_MICROS)].add(event)
+            user = SessionChanges()
+            user.hours = user.index = stored = UserEvents(self.users, self.days, user_id)
+            found += [(user_id, start, end, n) for (start, end), n in user.changes(new).items()]
+            stored.save()
+        if found:
+            yield pd.DataFrame(found, columns=["user_id", "session_start", "session_end", "sessions"]).astype({"session_end": "Int64"})
+
     def close(self) -> None:
         """Nothing to release."""
 
 
 def session_changes(events: DataFrame) -> DataFrame:
     """The changes to sessions from a stream of (user_id, event_ts, kind)."""
-    return events.select("user_id", F.unix_micros("event_ts").alias("micros"), "kind").groupBy("user_id").transformWithStateInPandas(
-        statefulProcessor=SessionChanges(), outputStructType=CHANGES, outputMode="Update", timeMode="None").select(
+    group = F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).alias("users")
+    event = (2 * F.unix_micros("event_ts") + F.col("kind")).alias("event")
+    return events.select(group, "user_id", event).groupBy("users").transformWithStateInPandas(
+        statefulProcessor=SessionProcessor(), outputStructType=CHANGES, outputMode="Update", timeMode="None").select(
         "user_id", *(F.timestamp_micros(c).alias(c) for c in ("session_start", "session_end")), "sessions")
 
 

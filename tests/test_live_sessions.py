@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 import streams as S
@@ -15,7 +16,8 @@ from marquee.operators import landing as L
 from marquee.plans import sessions, streams
 from marquee.sources.tables import topic_messages
 from marquee.sources.topics import topic_stream
-from marquee.streaming.sessions import HOUR_MICROS, SessionChanges, paired
+from marquee.streaming import sessions as session_state
+from marquee.streaming.sessions import HOUR_MICROS, SessionChanges, SessionProcessor, paired
 
 
 class MemoryState:
@@ -57,6 +59,40 @@ def test_changes_add_up_to_the_sessions_of_all_events():
             assert +current == Counter(paired(sorted(known))) and min(current.values(), default=0) >= 0
 
 
+class CountedMap(MemoryState):
+    """A map state that counts its calls; a missing key has no value."""
+
+    calls = 0
+
+    def getValue(self, key):
+        self.calls += 1
+        return self.values.get(key)
+
+    def updateValue(self, key, value):
+        self.calls += 1
+        self.values[key] = value
+
+
+def test_users_share_calls_and_outgrow_their_one_entry(monkeypatch):
+    """Made-up events of 40 users in parts: two state calls a user and batch while events are few, and the same sessions after."""
+    for few in (1000, 8):
+        monkeypatch.setattr(session_state, "FEW_EVENTS", few)
+        choose, processor = random.Random(few), SessionProcessor()
+        processor.users, processor.days = CountedMap(), CountedMap()
+        current, known = Counter(), {user: set() for user in range(40)}
+        for batch in range(1, 5):
+            events = [(choose.randrange(40), choose.randrange(0, 40 * 24 * HOUR_MICROS, HOUR_MICROS)) for _ in range(200)]
+            parts = [pd.DataFrame(events[i:i + 50], columns=["user_id", "event"]) for i in range(0, 200, 50)]
+            for changes in processor.handleInputRows((0,), iter(parts), None):
+                for user, start, end, n in changes.astype(object).itertuples(index=False):
+                    current[user, start, None if pd.isna(end) else end] += n
+            for user, event in events:
+                known[user].add(event)
+            assert +current == Counter((user, *session) for user, own in known.items() for session in paired(sorted(own)))
+            assert few == 8 or (processor.users.calls <= 80 * batch and processor.days.calls == 0)
+        assert few == 1000 or processor.days.calls > 0
+
+
 def test_a_late_sign_out_shortens_a_session(spark, scratch):
     S.registry_table(scratch)
     os.makedirs(f"{scratch}/topic")
