@@ -1,7 +1,7 @@
 """Sign-in sessions and their metrics, kept current as events stream in.
 
-The state store keeps each user's events by the day.  An event changes only
-the sessions around it: from the last day before it that ended signed out to
+The state store keeps each user's events, by the day where they are many.
+There an event changes only the sessions around it: from the last day before it that ended signed out to
 the next day with a sign-out.  Those days are paired again, and what differs
 is passed on as sessions that go and sessions that come.  So an event that
 arrives late, however late, corrects its sessions; the result depends neither
@@ -30,10 +30,14 @@ from marquee.streaming.sinks import batch_partition
 
 HOUR_MICROS = 3_600_000_000
 DAY_MICROS = 24 * HOUR_MICROS
-# Users share a call of the processor with others of their group; most have few events, and a call of their own costs more.
+# Users share a call of the processor with others of their group, and an entry of the state with others of their part
+# of it; most have few events, and calls of their own cost more.
 USER_GROUPS = 1024
+USER_PARTS = 16
 EVENTS_AT_ONCE = 1_000_000
 FEW_EVENTS = 1000
+# The end of an open session, and the entry that lists a user's days.
+OPEN = INDEX = -2**63
 CHANGES = "user_id long, session_start long, session_end long, sessions int"
 
 
@@ -91,57 +95,76 @@ class SessionChanges:
         return Counter({session: n for session, n in changed.items() if n})
 
 
-class UserEvents:
-    """A user's events by day: all in one entry of the state while they are few, later an entry a day.
+def paired_of_all(events: np.ndarray) -> np.ndarray:
+    """``paired`` for the rows (user_id, event), in order, of many users: rows (user_id, start, end), ``OPEN`` without an end."""
+    user, kind = events[:, 0], events[:, 1] % 2
+    signed_in = np.zeros(len(events), bool)      # whether the user's event before was a sign-in
+    signed_in[1:] = (user[1:] == user[:-1]) & (kind[:-1] == SIGN_IN)
+    marks = events[(kind == SIGN_IN) != signed_in]      # starts and ends take turns
+    starts = np.flatnonzero(marks[:, 1] % 2 == SIGN_IN)
+    after = np.minimum(starts + 1, len(marks) - 1)
+    ended = (marks[after, 0] == marks[starts, 0]) & (after > starts)
+    return np.column_stack([marks[starts, 0], marks[starts, 1] // 2, np.where(ended, marks[after, 1] // 2, OPEN)])
+
+
+def distinct(events: np.ndarray) -> np.ndarray:
+    """The different rows (user_id, event), in order."""
+    events = events[np.lexsort((events[:, 1], events[:, 0]))]
+    return events[np.insert((events[1:] != events[:-1]).any(axis=1), 0, True)] if len(events) else events
+
+
+def changed_sessions(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Rows (user_id, start, end, 1 or -1) that turn the sessions of the events ``before`` into those ``after``."""
+    rows = np.concatenate([np.insert(paired_of_all(events), 3, n, axis=1) for events, n in ((before, -1), (after, 1))])
+    rows = rows[np.lexsort(rows.T[2::-1])]
+    same = (rows[1:, :3] == rows[:-1, :3]).all(axis=1)      # a session of both comes twice
+    return rows[~(np.append(same, False) | np.insert(same, 0, False))] if len(rows) else rows
 
-    Has the calls of both states of ``SessionChanges``; ``save`` writes what changed.
-    """
 
-    def __init__(self, users, days, user_id: int) -> None:
-        self.users, self.days, self.user_id = users, days, user_id
-        known, events = users.getValue((user_id,)) or ((), ())
-        self.known, self.written = list(known), {}
-        self.together = defaultdict(list) if len(events) or not self.known else None
-        for event in events:
-            self.together[event // (2 * DAY_MICROS)].append(event)
+class UserDays:
+    """The events of a user with many, an entry a day; has the calls of both states of ``SessionChanges``."""
+
+    def __init__(self, days, user_id: int) -> None:
+        self.days, self.user_id = days, user_id
 
     def exists(self) -> bool:
-        return bool(self.known)
+        return True
 
     def get(self) -> tuple:
-        return (self.known,)
+        return self.days.getValue((self.user_id, INDEX)) or ((),)
 
     def update(self, value: tuple) -> None:
-        self.known = value[0]
+        self.days.updateValue((self.user_id, INDEX), value)
 
     def getValue(self, key: tuple) -> tuple:
-        return self.days.getValue((self.user_id, *key)) if self.together is None else (self.together[key[0]],)
+        return self.days.getValue((self.user_id, *key))
 
     def updateValue(self, key: tuple, value: tuple) -> None:
-        self.written[key[0]] = value[0]
+        self.days.updateValue((self.user_id, *key), value)
+
 
-    def save(self) -> None:
-        if not self.written:
-            return
-        events = []
-        if self.together is not None:
-            self.written = self.together | self.written
-            if sum(map(len, self.written.values())) <= FEW_EVENTS:
-                events, self.written = [e for day in self.known for e in self.written[day]], {}
-        for day, own in self.written.items():
-            self.days.updateValue((self.user_id, day), (own,))
-        self.users.updateValue((self.user_id,), (self.known, events))
+def by_day(events: np.ndarray) -> dict[int, set[int]]:
+    found = defaultdict(set)
+    for event in events.tolist():
+        found[event // (2 * DAY_MICROS)].add(event)
+    return found
 
 
 class SessionProcessor(StatefulProcessor):
-    """Applies the new events of a group of users, one user after another."""
+    """Applies the new events of a group of users.
+
+    Users with few events share an entry of the state with others of their
+    part of the group, and are handled together.  A user with many has an
+    entry a day, and is handled alone.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.days = handle.getMapState("days", "user_id long, day long", "events array<long>")
-        self.users = handle.getMapState("users", "user_id long", "days array<long>, events array<long>")
+        # Rows (user_id, event) of the users with few events, and the ids of those with many, as 64-bit numbers.
+        self.users = handle.getMapState("users", "part long", "few binary, many binary")
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        # Rows come in small parts and in any order: together, a day is read and written once for many of them.
+        # Rows come in small parts and in any order: together, an entry is read and written once for many of them.
         parts, size = [], 0
         for part in rows:
             parts.append(part[["user_id", "event"]].to_numpy("int64"))
@@ -153,19 +176,46 @@ class SessionProcessor(StatefulProcessor):
             yield from self.changed(np.concatenate(parts))
 
     def changed(self, events: np.ndarray) -> Iterator[pd.DataFrame]:
+        parts = np.unique(events[:, 0] % USER_PARTS).tolist()
+        stored = [self.users.getValue((part,)) or (b"", b"") for part in parts]
+        known, many = (np.frombuffer(b"".join(bytes(entry[i]) for entry in stored), "int64") for i in (0, 1))
+        known = known.reshape(-1, 2)
+        alone = np.isin(events[:, 0], many)
+        found = self.changed_alone(events[alone])
+        together = distinct(np.concatenate([known, events[~alone]]))
+        touched = np.unique(events[~alone, 0])
+        found.append(changed_sessions(known[np.isin(known[:, 0], touched)], together[np.isin(together[:, 0], touched)]))
+
+        users, sizes = np.unique(together[:, 0], return_counts=True)
+        grown = users[sizes > FEW_EVENTS]
+        if len(grown):
+            leaving = np.isin(together[:, 0], grown)
+            self.changed_alone(together[leaving])      # their sessions are known, only their place is new
+            together, many = together[~leaving], np.concatenate([many, grown])
+        if len(grown) or len(together) > len(known):
+            few_part, many_part = together[:, 0] % USER_PARTS, many % USER_PARTS
+            order = np.argsort(few_part, kind="stable")
+            together, bounds = together[order], np.searchsorted(few_part[order], [*parts, USER_PARTS])
+            for place, part in enumerate(parts):
+                entry = together[bounds[place]:bounds[place + 1]].tobytes(), many[many_part == part].tobytes()
+                if entry != tuple(map(bytes, stored[place])):
+                    self.users.updateValue((part,), entry)
+        found = np.concatenate(found)
+        if len(found):
+            ends = pd.Series(found[:, 2], dtype="Int64").mask(found[:, 2] == OPEN)
+            yield pd.DataFrame({"user_id": found[:, 0], "session_start": found[:, 1], "session_end": ends, "sessions": found[:, 3]})
+
+    def changed_alone(self, events: np.ndarray) -> list[np.ndarray]:
+        """The changes of users with many events, one after another."""
         events = events[np.argsort(events[:, 0], kind="stable")]
         users, starts = np.unique(events[:, 0], return_index=True)
-        found = []
+        found = [np.empty((0, 4), "int64")]
         for user_id, own in zip(users.tolist(), np.split(events[:, 1], starts[1:])):
-            new = defaultdict(set)
-            for event in own.tolist():
-                new[event // (2 * DAY_MICROS)].add(event)
             user = SessionChanges()
-            user.hours = user.index = stored = UserEvents(self.users, self.days, user_id)
-            found += [(user_id, start, end, n) for (start, end), n in user.changes(new).items()]
-            stored.save()
-        if found:
-            yield pd.DataFrame(found, columns=["user_id", "session_start", "session_end", "sessions"]).astype({"session_end": "Int64"})
+            user.hours = user.index = UserDays(self.days, user_id)
+            rows = [(user_id, start, OPEN if end is None else end, n) for (start, end), n in user.changes(by_day(own)).items()]
+            found.append(np.array(rows, "int64").reshape(-1, 4))
+        return found
 
     def close(self) -> None:
         """Nothing to release."""

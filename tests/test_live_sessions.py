@@ -93,6 +93,19 @@ def test_users_share_calls_and_outgrow_their_one_entry(monkeypatch):
         assert few == 1000 or processor.days.calls > 0
 
 
+def test_many_users_take_few_state_calls():
+    """Made-up events of 5,000 users: the state is read and written by the part, not by the user."""
+    choose, processor = random.Random(5), SessionProcessor()
+    processor.users, processor.days = CountedMap(), CountedMap()
+    events = [(choose.randrange(5000), choose.randrange(0, 40 * 24 * HOUR_MICROS, HOUR_MICROS)) for _ in range(20_000)]
+    (changes,) = processor.handleInputRows((0,), iter([pd.DataFrame(events, columns=["user_id", "event"])]), None)
+    assert processor.users.calls <= 2 * session_state.USER_PARTS and processor.days.calls == 0
+    known = {}
+    for user, event in events:
+        known.setdefault(user, set()).add(event)
+    assert len(changes) == sum(len(paired(sorted(own))) for own in known.values())
+
+
 def test_a_late_sign_out_shortens_a_session(spark, scratch):
     S.registry_table(scratch)
     os.makedirs(f"{scratch}/topic")
