@@ -50,23 +50,24 @@ def late_events(rows: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
                        lateness.cast("double").alias("lateness_seconds"))
 
 
-def minute_batch_watermarks(rows: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
-                            seen_before: dt.datetime | None = None) -> DataFrame:
-    """Add ``batch`` (broker minute) and ``wm_before`` (watermark in force for that batch).
+def minute_marks(rows: DataFrame, seen_before: dt.datetime | None = None) -> DataFrame:
+    """Per broker minute (``batch``): its ``newest`` event time and the largest one of the minutes before (``seen``).
 
     ``seen_before`` is the largest event time of records that arrived before
-    these rows (for a replay that continues from saved state).  The
-    per-minute table has one row per broker minute holding records, so its
-    running maximum is a small global window.
+    these rows (for a replay that continues from saved state).  The table has
+    one row per broker minute holding records, so its running maximum is a
+    small global window.
     """
-    batched = rows.withColumn("batch", F.date_trunc("minute", "broker_timestamp"))
-    per_batch = batched.groupBy("batch").agg(F.max("event_ts").alias("_bmax"))
+    per_batch = rows.groupBy(F.date_trunc("minute", "broker_timestamp").alias("batch")).agg(F.max("event_ts").alias("newest"))
     w = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.max("_bmax").over(w)
-    if seen_before is not None:
-        seen = F.greatest(seen, F.lit(seen_before))
-    marks = per_batch.select("batch", _minus_delay(seen, delay_seconds).alias("wm_before"))
-    return batched.join(marks, "batch", "left")
+    seen = F.max("newest").over(w)
+    return per_batch.withColumn("seen", seen if seen_before is None else F.greatest(seen, F.lit(seen_before)))
+
+
+def minute_batch_watermarks(rows: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """Add ``batch`` (broker minute) and ``wm_before`` (watermark in force for that batch)."""
+    marks = minute_marks(rows).select("batch", _minus_delay(F.col("seen"), delay_seconds).alias("wm_before"))
+    return rows.withColumn("batch", F.date_trunc("minute", "broker_timestamp")).join(marks, "batch", "left")
 
 
 def final_watermark(rows: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS):

@@ -21,13 +21,14 @@ from the last committed batch.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.operators.lateness import WATERMARK_DELAY_SECONDS, minute_batch_watermarks
+from marquee.operators.lateness import WATERMARK_DELAY_SECONDS, minute_marks
 from marquee.operators.windows import HOUR, QUARTER, SLIDING, TUMBLING
 from marquee.session import stream_settings
 from marquee.streaming.sinks import batch_partition, unseen_rows
@@ -36,6 +37,11 @@ OPEN_SCHEMA = T.StructType([
     T.StructField("window_type", T.StringType()), T.StructField("key", T.StringType()),
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
     T.StructField("value", T.DoubleType()), T.StructField("n", T.LongType())])
+# A record with the watermark it met.
+RECORD_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("event_ts", T.TimestampType()), T.StructField("key", T.StringType()),
+    T.StructField("value", T.DoubleType()), T.StructField("watermark", T.TimestampType())])
 # The largest event time so far, the last broker minute, and the largest event time before that minute.
 MARK_SCHEMA = T.StructType([T.StructField(c, T.TimestampType()) for c in ("seen", "minute", "seen_before")])
 NO_MARK = (None, None, None)
@@ -56,50 +62,38 @@ def _write_state(spark: SparkSession, state: str, batch_id: int, open_windows: D
                  mark: tuple) -> None:
     open_windows.select(*OPEN_SCHEMA.names).write.mode("overwrite").parquet(
         batch_partition(f"{state}/open", batch_id))
-    spark.createDataFrame([mark], MARK_SCHEMA).write.mode("overwrite").parquet(
-        batch_partition(f"{state}/mark", batch_id))
+    times = [F.lit(at).cast("timestamp").alias(name) for at, name in zip(mark, MARK_SCHEMA.names)]
+    spark.range(0, 1, 1, 1).select(*times).write.mode("overwrite").parquet(batch_partition(f"{state}/mark", batch_id))
 
 
-def _in_windows(rows: DataFrame, mark: tuple, windows: list[tuple], delay_seconds: int,
-                key: str | None, value: str | None) -> DataFrame:
-    """Every row in each of its windows, with the watermark it met (``wm_before``) and whether the window was closed."""
+def _next_mark(minutes: DataFrame, mark: tuple) -> tuple:
+    """The saved times after a batch with these ``minute_marks``."""
     seen, minute, seen_before = mark
-    marked = minute_batch_watermarks(rows, delay_seconds, seen_before=seen)
-    if minute is not None:   # the rest of a minute meets the watermark that its start met
-        then = None if seen_before is None else seen_before - dt.timedelta(seconds=delay_seconds)
-        marked = marked.withColumn("wm_before", F.when(F.col("batch") == F.lit(minute), F.lit(then).cast("timestamp"))
-                                   .otherwise(F.col("wm_before")))
-    parts = []
-    for window_type, size, slide in windows:
-        win = F.window("event_ts", size, slide) if slide else F.window("event_ts", size)
-        parts.append(marked.select(
-            F.lit(window_type).alias("window_type"),
-            (F.col(key).cast("string") if key else F.lit("")).alias("key"),
-            win.alias("w"), "wm_before", "partition", "offset", "event_ts",
-            (F.col(value).cast("double") if value else F.lit(0.0)).alias("_v")))
-    expanded = parts[0]
-    for p in parts[1:]:
-        expanded = expanded.unionByName(p)
-    return expanded.withColumn("refused", F.coalesce(F.col("w.end") <= F.col("wm_before"), F.lit(False)))
+    last, newest, earlier = minutes.agg(F.max("batch"), F.max("newest"), F.max_by("seen", "batch")).first()
+    if last is not None and (minute is None or last > minute):
+        minute, seen_before = last, earlier
+    return max((t for t in (seen, newest) if t is not None), default=None), minute, seen_before
 
 
-def _counted(placed: DataFrame) -> DataFrame:
-    """Per (window type, key, window): sum and count of the rows that came in time."""
-    return (placed.where(~F.col("refused")).groupBy("window_type", "key", F.col("w.start").alias("window_start"),
-                         F.col("w.end").alias("window_end"))
-            .agg(F.sum("_v").alias("value"), F.count(F.lit(1)).alias("n")))
+def _watermarks(minutes: DataFrame, mark: tuple, delay_seconds: int) -> DataFrame:
+    """The watermark that the records of each broker minute met."""
+    _, minute, seen_before = mark
+    seen = F.col("seen")
+    if minute is not None:   # the rest of a minute meets the watermark that its start met
+        seen = F.when(F.col("batch") == F.lit(minute), F.lit(seen_before).cast("timestamp")).otherwise(seen)
+    return minutes.select("batch", (seen - F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("watermark"))
 
 
-def _next_mark(rows: DataFrame, mark: tuple) -> tuple:
-    """The saved times after a batch of ``rows``."""
-    latest = lambda *times: max((t for t in times if t is not None), default=None)
-    seen, minute, seen_before = mark
-    broker_minute = F.date_trunc("minute", "broker_timestamp")
-    last, newest = rows.agg(F.max(broker_minute), F.max("event_ts")).first()
-    if last is not None and (minute is None or last > minute):
-        earlier = rows.where(broker_minute < F.lit(last)).agg(F.max("event_ts")).first()[0]
-        minute, seen_before = last, latest(seen, earlier)
-    return latest(seen, newest), minute, seen_before
+def _in_windows(records: DataFrame, windows: list[tuple]) -> DataFrame:
+    """Every record in each of its windows, and whether the window had closed before the record came."""
+    parts = []
+    for window_type, size, slide in windows:
+        win = F.window("event_ts", size, slide) if slide else F.window("event_ts", size)
+        parts.append(records.withColumn("w", win).select(
+            F.lit(window_type).alias("window_type"), "key", F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"), "partition", "offset", "event_ts", "watermark", "value"))
+    refused = F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False))
+    return reduce(DataFrame.unionByName, parts).withColumn("refused", refused)
 
 
 def minute_rule_writer(state: str, output: str, windows: list[tuple],
@@ -115,39 +109,41 @@ def minute_rule_writer(state: str, output: str, windows: list[tuple],
     state, one for each such window, with the watermark they met.
     """
     records, late = f"{state}/records", f"{state}/refused"
+    keys = ["window_type", "key", "window_start", "window_end"]
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession      # the stream's own session, with its number of partitions
         # A record delivered twice counts once, also when its copy comes in a later batch.
-        arrived = batch.where(F.col("event_ts").isNotNull()).dropDuplicates(["partition", "offset"]).persist()
-        rows = unseen_rows(arrived, records, batch_id, ["partition", "offset"]).persist()
+        arrived = batch.where(F.col("event_ts").isNotNull()).select(
+            "partition", "offset", "event_ts", "broker_timestamp",
+            (F.col(key).cast("string") if key else F.lit("")).alias("key"),
+            (F.col(value).cast("double") if value else F.lit(0.0)).alias("value")).dropDuplicates(["partition", "offset"]).persist()
+        previous, mark = _read_state(spark, state, batch_id)
+        # A copy of an earlier record changes no mark: its minute and its event time have been seen.
+        minutes = minute_marks(arrived, mark[0]).persist()
+        merged = None
         try:
-            rows.select("partition", "offset").write.mode("overwrite").parquet(batch_partition(records, batch_id))
-            previous, mark = _read_state(spark, state, batch_id)
-            now = _next_mark(rows, mark)
-            placed = _in_windows(rows, mark, windows, delay_seconds, key, value).persist()
-            new = _counted(placed)
-            (placed.where("refused").select("partition", "offset", "event_ts", "window_type", F.col("w.start").alias("window_start"),
-                                            F.col("w.end").alias("window_end"), F.col("wm_before").alias("watermark"))
+            now = _next_mark(minutes, mark)
+            (unseen_rows(arrived, records, batch_id, ["partition", "offset"])
+             .withColumn("batch", F.date_trunc("minute", "broker_timestamp"))
+             .join(F.broadcast(_watermarks(minutes, mark, delay_seconds)), "batch", "left")
+             .select(*RECORD_SCHEMA.names).write.mode("overwrite").parquet(batch_partition(records, batch_id)))
+            placed = _in_windows(spark.read.schema(RECORD_SCHEMA).parquet(batch_partition(records, batch_id)), windows)
+            (placed.where("refused").select("partition", "offset", "event_ts", "window_type", "window_start", "window_end", "watermark")
              .write.mode("overwrite").parquet(batch_partition(late, batch_id)))
-            keys = ["window_type", "key", "window_start", "window_end"]
-            merged = (previous.withColumnRenamed("value", "_pv").withColumnRenamed("n", "_pn")
-                      .join(new, keys, "full")
-                      .select(*keys,
-                              (F.coalesce("_pv", F.lit(0.0)) + F.coalesce("value", F.lit(0.0))).alias("value"),
-                              (F.coalesce("_pn", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("n"),
-                              F.col("n").isNotNull().alias("_changed"))).persist()
+            new = placed.where("not refused").select(*keys, "value", F.lit(1).cast("bigint").alias("n"), F.lit(True).alias("_changed"))
+            merged = (previous.select(*keys, "value", "n", F.lit(False).alias("_changed")).unionByName(new).groupBy(*keys)
+                      .agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"), F.sum("n").alias("n"), F.max("_changed").alias("_changed"))).persist()
             closed, settled = (
                 F.lit(False) if seen is None else F.col("window_end") <= F.lit(seen - dt.timedelta(seconds=delay_seconds))
                 for seen in (now[0], now[2]))
             emitted = merged.where(closed) if emit_closed_only else merged.where("_changed")
             emitted.drop("_changed").write.mode("overwrite").parquet(batch_partition(output, batch_id))
-            _write_state(spark, state, batch_id, merged.where(~settled).drop("_changed"), now)
-            merged.unpersist()
-            placed.unpersist()
+            _write_state(spark, state, batch_id, merged.where(~settled), now)
         finally:
-            rows.unpersist()
-            arrived.unpersist()
+            for kept in (merged, minutes, arrived):
+                if kept is not None:
+                    kept.unpersist()
     return step
 
 

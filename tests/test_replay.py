@@ -138,3 +138,20 @@ def test_micro_batches_use_the_partitions_of_the_stream(spark, sf, scratch):
     files = [f for f in os.listdir(f"{scratch}/state/open/batch_id=0") if f.startswith("part-")]
     assert seen == [str(spark.sparkContext.defaultParallelism)]
     assert len(files) <= spark.sparkContext.defaultParallelism
+
+
+def test_micro_batches_run_few_jobs(spark, sf, scratch):
+    """A small batch takes few Spark jobs, as each costs more time than its data."""
+    rows = ingest.land_stream(topic_stream(spark, [TOPIC], path=sf, glob="topic_messages.parquet"),
+                              load_subjects(schema_registry(spark, sf), [TOPIC]), TOPIC, extra=("timestamp",))
+    jobs = []
+
+    def note(step):
+        def run(batch, batch_id):
+            step(batch, batch_id)
+            group = spark.sparkContext.getLocalProperty("spark.jobGroup.id")
+            jobs.extend(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        return run
+    replay.start_minute_rule_stream(spark, rows, scratch, replay.REGISTRATION_WINDOWS, True,
+                                    trigger={"availableNow": True}, writer=note).awaitTermination()
+    assert 0 < len(jobs) <= 12
