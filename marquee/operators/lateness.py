@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.ordered import running_max
@@ -50,15 +50,15 @@ def late_events(rows: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
                        lateness.cast("double").alias("lateness_seconds"))
 
 
-def minute_marks(rows: DataFrame, seen_before: dt.datetime | None = None) -> DataFrame:
+def minute_marks(rows: DataFrame, seen_before: dt.datetime | None = None, *more: Column) -> DataFrame:
     """Per broker minute (``batch``): its ``newest`` event time and the largest one of the minutes before (``seen``).
 
     ``seen_before`` is the largest event time of records that arrived before
-    these rows (for a replay that continues from saved state).  The table has
-    one row per broker minute holding records, so its running maximum is a
-    small global window.
+    these rows (for a replay that continues from saved state); ``more`` are
+    further aggregates of each minute.  The table has one row per broker minute
+    holding records, so its running maximum is a small global window.
     """
-    per_batch = rows.groupBy(F.date_trunc("minute", "broker_timestamp").alias("batch")).agg(F.max("event_ts").alias("newest"))
+    per_batch = rows.groupBy(F.date_trunc("minute", "broker_timestamp").alias("batch")).agg(F.max("event_ts").alias("newest"), *more)
     w = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     seen = F.max("newest").over(w)
     return per_batch.withColumn("seen", seen if seen_before is None else F.greatest(seen, F.lit(seen_before)))

@@ -21,6 +21,7 @@ from the last committed batch.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -31,7 +32,7 @@ from pyspark.sql import types as T
 from marquee.operators.lateness import WATERMARK_DELAY_SECONDS, minute_marks
 from marquee.operators.windows import HOUR, QUARTER, SLIDING, TUMBLING
 from marquee.session import stream_settings
-from marquee.streaming.sinks import batch_partition, unseen_rows
+from marquee.streaming.sinks import batch_partition, data_bytes, side_by_side, unseen_rows
 
 OPEN_SCHEMA = T.StructType([
     T.StructField("window_type", T.StringType()), T.StructField("key", T.StringType()),
@@ -45,34 +46,37 @@ RECORD_SCHEMA = T.StructType([
 # The largest event time so far, the last broker minute, and the largest event time before that minute.
 MARK_SCHEMA = T.StructType([T.StructField(c, T.TimestampType()) for c in ("seen", "minute", "seen_before")])
 NO_MARK = (None, None, None)
+# A small batch is written by few tasks, as starting one takes longer than its rows.  The open
+# windows that it carries on count as well, by the size of their files.
+ROWS_PER_TASK = 50_000
+STATE_BYTES_PER_TASK = 2_000_000
 
 
-def _read_state(spark: SparkSession, state: str, batch_id: int):
+def _read_state(spark: SparkSession, state: str, batch_id: int, mark: tuple | None):
+    """The open windows and the times that the batch before saved; ``mark`` has the times if they are still known."""
     if batch_id == 0:
         return spark.createDataFrame([], OPEN_SCHEMA), NO_MARK
     try:
         open_windows = spark.read.schema(OPEN_SCHEMA).parquet(batch_partition(f"{state}/open", batch_id - 1))
-        seen = spark.read.schema(MARK_SCHEMA).parquet(batch_partition(f"{state}/mark", batch_id - 1))
+        if mark is None:
+            mark = tuple(spark.read.schema(MARK_SCHEMA).parquet(batch_partition(f"{state}/mark", batch_id - 1)).first() or NO_MARK)
     except AnalysisException as exc:
         raise RuntimeError(f"no saved state for batch {batch_id - 1} in {state}") from exc
-    return open_windows, tuple(seen.first() or NO_MARK)
+    return open_windows, mark
 
 
-def _write_state(spark: SparkSession, state: str, batch_id: int, open_windows: DataFrame,
-                 mark: tuple) -> None:
-    open_windows.select(*OPEN_SCHEMA.names).write.mode("overwrite").parquet(
-        batch_partition(f"{state}/open", batch_id))
-    times = [F.lit(at).cast("timestamp").alias(name) for at, name in zip(mark, MARK_SCHEMA.names)]
-    spark.range(0, 1, 1, 1).select(*times).write.mode("overwrite").parquet(batch_partition(f"{state}/mark", batch_id))
+def _mark_row(spark: SparkSession, mark: tuple) -> DataFrame:
+    return spark.range(0, 1, 1, 1).select(*(F.lit(at).cast("timestamp").alias(name) for at, name in zip(mark, MARK_SCHEMA.names)))
 
 
 def _next_mark(minutes: DataFrame, mark: tuple) -> tuple:
-    """The saved times after a batch with these ``minute_marks``."""
+    """The saved times after a batch with these ``minute_marks``, and the batch's size, lowest and highest offset."""
     seen, minute, seen_before = mark
-    last, newest, earlier = minutes.agg(F.max("batch"), F.max("newest"), F.max_by("seen", "batch")).first()
+    last, newest, earlier, size, low, high = minutes.agg(
+        F.max("batch"), F.max("newest"), F.max_by("seen", "batch"), F.sum("size"), F.min("low"), F.max("high")).first()
     if last is not None and (minute is None or last > minute):
         minute, seen_before = last, earlier
-    return max((t for t in (seen, newest) if t is not None), default=None), minute, seen_before
+    return (max((t for t in (seen, newest) if t is not None), default=None), minute, seen_before), size or 0, (low, high)
 
 
 def _watermarks(minutes: DataFrame, mark: tuple, delay_seconds: int) -> DataFrame:
@@ -110,6 +114,7 @@ def minute_rule_writer(state: str, output: str, windows: list[tuple],
     """
     records, late = f"{state}/records", f"{state}/refused"
     keys = ["window_type", "key", "window_start", "window_end"]
+    marks = {}      # of the latest batch, so that only the first one after a start has to read them
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession      # the stream's own session, with its number of partitions
@@ -118,19 +123,24 @@ def minute_rule_writer(state: str, output: str, windows: list[tuple],
             "partition", "offset", "event_ts", "broker_timestamp",
             (F.col(key).cast("string") if key else F.lit("")).alias("key"),
             (F.col(value).cast("double") if value else F.lit(0.0)).alias("value")).dropDuplicates(["partition", "offset"]).persist()
-        previous, mark = _read_state(spark, state, batch_id)
+        previous, mark = _read_state(spark, state, batch_id, marks.get(batch_id - 1))
         # A copy of an earlier record changes no mark: its minute and its event time have been seen.
-        minutes = minute_marks(arrived, mark[0]).persist()
+        minutes = minute_marks(arrived, mark[0], F.count("*").alias("size"), F.min("offset").alias("low"),
+                               F.max("offset").alias("high")).persist()
         merged = None
         try:
-            now = _next_mark(minutes, mark)
-            (unseen_rows(arrived, records, batch_id, ["partition", "offset"])
-             .withColumn("batch", F.date_trunc("minute", "broker_timestamp"))
-             .join(F.broadcast(_watermarks(minutes, mark, delay_seconds)), "batch", "left")
-             .select(*RECORD_SCHEMA.names).write.mode("overwrite").parquet(batch_partition(records, batch_id)))
+            now, size, offsets = _next_mark(minutes, mark)
+            tasks = math.ceil(size / ROWS_PER_TASK + sum(data_bytes(spark, previous).values()) / STATE_BYTES_PER_TASK) or 1
+
+            def write(rows: DataFrame, table: str):
+                return lambda: rows.coalesce(tasks).write.mode("overwrite").parquet(batch_partition(table, batch_id))
+
+            write(unseen_rows(arrived, records, batch_id, ["partition", "offset"], offsets)
+                  .withColumn("batch", F.date_trunc("minute", "broker_timestamp"))
+                  .join(F.broadcast(_watermarks(minutes, mark, delay_seconds)), "batch", "left")
+                  .select(*RECORD_SCHEMA.names), records)()
             placed = _in_windows(spark.read.schema(RECORD_SCHEMA).parquet(batch_partition(records, batch_id)), windows)
-            (placed.where("refused").select("partition", "offset", "event_ts", "window_type", "window_start", "window_end", "watermark")
-             .write.mode("overwrite").parquet(batch_partition(late, batch_id)))
+            refused = placed.where("refused").select("partition", "offset", "event_ts", "window_type", "window_start", "window_end", "watermark")
             new = placed.where("not refused").select(*keys, "value", F.lit(1).cast("bigint").alias("n"), F.lit(True).alias("_changed"))
             merged = (previous.select(*keys, "value", "n", F.lit(False).alias("_changed")).unionByName(new).groupBy(*keys)
                       .agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"), F.sum("n").alias("n"), F.max("_changed").alias("_changed"))).persist()
@@ -138,8 +148,11 @@ def minute_rule_writer(state: str, output: str, windows: list[tuple],
                 F.lit(False) if seen is None else F.col("window_end") <= F.lit(seen - dt.timedelta(seconds=delay_seconds))
                 for seen in (now[0], now[2]))
             emitted = merged.where(closed) if emit_closed_only else merged.where("_changed")
-            emitted.drop("_changed").write.mode("overwrite").parquet(batch_partition(output, batch_id))
-            _write_state(spark, state, batch_id, merged.where(~settled), now)
+            side_by_side(spark, write(refused, late), write(emitted.drop("_changed"), output),
+                         write(merged.where(~settled).select(*OPEN_SCHEMA.names), f"{state}/open"),
+                         write(_mark_row(spark, now), f"{state}/mark"))
+            marks.clear()
+            marks[batch_id] = now
         finally:
             for kept in (merged, minutes, arrived):
                 if kept is not None:

@@ -155,3 +155,34 @@ def test_micro_batches_run_few_jobs(spark, sf, scratch):
     replay.start_minute_rule_stream(spark, rows, scratch, replay.REGISTRATION_WINDOWS, True,
                                     trigger={"availableNow": True}, writer=note).awaitTermination()
     assert 0 < len(jobs) <= 12
+
+
+def test_a_small_batch_is_written_by_one_task_and_a_large_one_by_several(spark, sf, scratch, monkeypatch):
+    """How many tasks handle a batch follows from its rows, and changes no result."""
+    subjects, files, results = load_subjects(schema_registry(spark, sf), [TOPIC]), {}, {}
+    for name, rows_per_task in (("small", replay.ROWS_PER_TASK), ("large", 500)):
+        monkeypatch.setattr(replay, "ROWS_PER_TASK", rows_per_task)
+        rows = ingest.land_stream(topic_stream(spark, [TOPIC], path=sf, glob="topic_messages.parquet"), subjects, TOPIC, extra=("timestamp",))
+        run = f"{scratch}/{name}"
+        replay.start_minute_rule_stream(spark, rows, run, replay.REGISTRATION_WINDOWS, True,
+                                        trigger={"availableNow": True}).awaitTermination()
+        files[name] = [sum(f.startswith("part-") for f in os.listdir(f"{run}/{table}/batch_id=0"))
+                       for table in ("state/records", "output")]
+        results[name] = spark_rows(replay.window_count_rows(spark.read.parquet(f"{run}/output")))
+    assert files["small"] == [1, 1]
+    assert min(files["large"]) > 1
+    assert_same_rows(results["large"], results["small"])
+
+
+def test_a_small_batch_after_many_open_windows_is_written_by_several_tasks(spark, scratch, monkeypatch):
+    """The open windows are written again with every batch, however few rows it has."""
+    monkeypatch.setattr(replay, "STATE_BYTES_PER_TASK", 500)
+    step = replay.minute_rule_writer(f"{scratch}/state", f"{scratch}/output", [("day", "1 day", None)], False, key="movie")
+    at = dt.datetime(2024, 1, 1, 12)
+    columns = "partition int, offset long, event_ts timestamp, broker_timestamp timestamp, movie string"
+    step(spark.createDataFrame([(0, i, at, at, f"m{i}") for i in range(2000)], columns), 0)
+    step(spark.createDataFrame([(0, 2000, at, at, "m0")], columns), 1)
+    parts = [f for f in os.listdir(f"{scratch}/state/open/batch_id=1") if f.startswith("part-")]
+    assert len(parts) > 1
+    totals = spark.read.parquet(f"{scratch}/state/open/batch_id=1")
+    assert {r["key"]: r["n"] for r in totals.collect()} == {f"m{i}": 2 if i == 0 else 1 for i in range(2000)}

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
 from marquee.plans.streams import table_source
 from marquee.sources.registry import load_subjects
 from marquee.sources.tables import schema_registry
 from marquee.streaming import ingest
-from marquee.streaming.sinks import idempotent_writer, latest_per_key, read_batches
+from marquee.streaming.sinks import idempotent_writer, latest_per_key, read_batches, side_by_side
 
 
 def test_replayed_batch_is_written_once(spark, scratch):
@@ -47,3 +49,11 @@ def test_micro_batches_are_shuffled_in_few_partitions(spark, sf, scratch):
         assert (seen, spark.conf.get("spark.sql.shuffle.partitions")) == ([str(spark.sparkContext.defaultParallelism)], "77")
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_a_failed_step_is_raised_after_the_others_ended(spark, scratch):
+    def fail():
+        raise OSError("no space")
+    with pytest.raises(OSError, match="no space"):
+        side_by_side(spark, fail, lambda: spark.range(5).write.parquet(f"{scratch}/rows"))
+    assert spark.read.parquet(f"{scratch}/rows").count() == 5
